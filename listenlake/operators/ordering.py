@@ -71,7 +71,9 @@ def dense_rank(column: str) -> Measure:
         return _or_zero(ranks_before) + F.sum(is_new.cast("int")).over(so_far)
 
     summary = F.struct(
-        F.count_distinct(value).alias("values"), F.min(value).alias("first"), F.max(value).alias("last")
+        F.count_distinct(value).alias("values"),
+        F.min_by(value, "_place").alias("first"),
+        F.max_by(value, "_place").alias("last"),
     )
     return Measure(summary, carry, finish)
 

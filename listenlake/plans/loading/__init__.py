@@ -1 +1,4 @@
-"""Getting rows in and out: delivered files, operational databases and bulk-load exports."""
+"""Getting rows in and out: delivered files, operational databases and bulk-load exports.
+
+The loads read the CSV and JSON files in `files_dir`, or without one the raw records in `load_records`.
+"""

@@ -21,7 +21,8 @@ from listenlake.plans.warehouse.mart import mart_daily_listens
 from listenlake.schemas import EXPORT_TIME, TableSchema
 from listenlake.session import materialize, run_together
 from listenlake.sources.delivery import ITEM_ID, accepted, as_table, delivered_items, item_position, rejected, stage
-from listenlake.sources.lake import Lake, read_table
+from listenlake.sources.files import open_delivery
+from listenlake.sources.lake import Lake
 from listenlake.sources.lease import exclusive_run
 
 # Each generation points only to earlier ones, so its tables can be loaded side by side.
@@ -38,39 +39,47 @@ _REJECTIONS = ("unreadable", "invalid", "superseded", "orphaned")
 
 
 def ingest_seed_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, load_time: datetime = EXPORT_TIME
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_dir: str | None = None,
+    load_time: datetime = EXPORT_TIME,
 ) -> DataFrame:
-    """Load `load_records` into ten emptied tables and rebuild the partitioned copies; see `ingest`."""
-    return ingest(read_table(spark, data_dir, "load_records"), Lake(spark, out_dir), load_time)
+    """Load the delivery into ten emptied tables and rebuild the partitioned copies, one run at a time.
+
+    Returns each table's count per outcome; see `load_tables`.
+    """
+    lake = Lake(spark, out_dir)
+    with exclusive_run(lake, "ingest"):
+        outcomes = load_tables(open_delivery(spark, data_dir, files_dir), lake, load_time)
+        run_together(
+            spark,
+            partial(partition_listens_by_year, spark, lake.root, lake.root),
+            partial(partition_tracks_by_genre, spark, lake.root, lake.root),
+            partial(partition_likes_by_user, spark, lake.root, lake.root, load_time=load_time),
+        )
+    return outcomes
 
 
 def files_to_daily_mart(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, load_time: datetime = EXPORT_TIME
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_dir: str | None = None,
+    load_time: datetime = EXPORT_TIME,
 ) -> DataFrame:
-    """Load `load_records`, then build the star schema and the daily mart from the tables just written.
+    """Load the delivery, then build the star schema and the daily mart from the tables just written.
 
     Every stage replaces its tables whole, so after a stop at any stage a rerun gives the same tables.
     """
     lake = Lake(spark, out_dir)
     with exclusive_run(lake, "ingest"):
-        load_tables(read_table(spark, data_dir, "load_records"), lake, load_time)
+        load_tables(open_delivery(spark, data_dir, files_dir), lake, load_time)
         return mart_daily_listens(spark, lake.root, lake.root)
 
 
-def ingest(delivery: DataFrame, lake: Lake, load_time: datetime) -> DataFrame:
-    """Load a delivery and rebuild the partitioned copies, one run at a time. Returns the outcome counts."""
-    spark, root = lake.spark, lake.root
-    with exclusive_run(lake, "ingest"):
-        outcomes = load_tables(delivery, lake, load_time)
-        run_together(
-            spark,
-            partial(partition_listens_by_year, spark, root, root),
-            partial(partition_tracks_by_genre, spark, root, root),
-            partial(partition_likes_by_user, spark, root, root, load_time=load_time),
-        )
-    return outcomes
-
-
 def load_tables(delivery: DataFrame, lake: Lake, load_time: datetime) -> DataFrame:
     """Replace the operational tables with a delivery's items. Returns `load_summary`.
 

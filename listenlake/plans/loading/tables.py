@@ -12,11 +12,12 @@ from listenlake.operators.merge import latest_per_key, upsert
 from listenlake.schemas import EXPORT_TIME, LISTENING_HISTORY, PLAYLISTS, TRACKS
 from listenlake.session import materialize
 from listenlake.sources.delivery import accepted, as_table, csv_items, item_position, json_items, rejected, stage
-from listenlake.sources.lake import Lake, read_table, read_tables
+from listenlake.sources.files import open_delivery
+from listenlake.sources.lake import Lake, read_table
 
 
 def load_listens_csv(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Stage the delivered listen CSV files as typed rows in `staging/listening_history`.
 
@@ -24,7 +25,7 @@ def load_listens_csv(
     first one fails the job before anything is written.
     """
     lake = Lake(spark, out_dir)
-    items = csv_items(read_table(spark, data_dir, "load_records"))
+    items = csv_items(open_delivery(spark, data_dir, files_dir))
     staged = materialize(stage(items, LISTENING_HISTORY, EXPORT_TIME))
     if strict:
         fail_on_any(rejected(staged).drop("raw"), "listen records")
@@ -36,11 +37,11 @@ def load_listens_csv(
 
 
 def load_playlists_json(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, load_time: datetime = EXPORT_TIME
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_dir: str | None = None, load_time: datetime = EXPORT_TIME
 ) -> DataFrame:
     """Replace `playlists` with the delivered JSON files' objects. Of a repeated id the last sound one counts."""
     lake = Lake(spark, out_dir)
-    staged = staged_playlists(read_table(spark, data_dir, "load_records"), load_time)
+    staged = staged_playlists(open_delivery(spark, data_dir, files_dir), load_time)
     lake.quarantine("playlists").replace(rejected(staged))
     return lake.table("playlists").replace(latest_playlists(staged)).read()
 
@@ -53,14 +54,14 @@ def latest_playlists(staged: DataFrame) -> DataFrame:
     return as_table(latest_per_key(accepted(staged).drop("raw", "columns"), ["id"], item_position()), PLAYLISTS)
 
 
-def upsert_tracks_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def upsert_tracks_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_dir: str | None = None) -> DataFrame:
     """Merge the delivered track CSV files into `tracks`, changing only the columns that each file has.
 
     Records that are unreadable, or that would break a rule as a new row, are set aside. Returns the merged
     tracks with what happened to each.
     """
     lake = Lake(spark, out_dir)
-    tracks, delivery = read_tables(spark, data_dir, "tracks", "load_records")
+    tracks, delivery = read_table(spark, data_dir, "tracks"), open_delivery(spark, data_dir, files_dir)
     staged = lake.table("staging/tracks").replace(stage(csv_items(delivery), TRACKS, EXPORT_TIME)).read()
     lake.quarantine("staging/tracks").replace(rejected(staged))
     batch = accepted(staged)
@@ -71,10 +72,10 @@ def upsert_tracks_from_files(spark: SparkSession, data_dir: str, out_dir: str |
     return merged.drop("lyrics", "tags", "metadata")
 
 
-def reconcile_track_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def reconcile_track_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_dir: str | None = None) -> DataFrame:
     """Compare `tracks` with the last readable CSV record of each id, in the columns that the record has."""
     lake = Lake(spark, out_dir)
-    tracks, delivery = read_tables(spark, data_dir, "tracks", "load_records")
+    tracks, delivery = read_table(spark, data_dir, "tracks"), open_delivery(spark, data_dir, files_dir)
     compared = ("title", "duration_seconds", "genre_id", "mood")
     staged = stage(csv_items(delivery), TRACKS, EXPORT_TIME).select("id", "record_id", "outcome", "columns", *compared)
     readable = materialize(staged).where(~F.col("outcome").eqNullSafe("unreadable") & F.col("id").isNotNull())

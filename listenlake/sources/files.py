@@ -15,11 +15,17 @@ from listenlake.operators.joins import look_up, required
 from listenlake.operators.merge import union_all
 from listenlake.operators.ordering import group_size, row_number, running_sum, with_ordered
 from listenlake.session import materialize
+from listenlake.sources.lake import read_table
 
 # A file is named after its table, optionally with a number: tracks.csv, tracks_0002.csv, genres.json.
 _TABLE_OF_FILE = r"^(.*?)(?:_[0-9]+)?\.(?:csv|json)$"
 
 
+def open_delivery(spark: SparkSession, data_dir: str, files_dir: str | None) -> DataFrame:
+    """The files in `files_dir` or, without one, the delivery that has been landed as the table `load_records`."""
+    return read_delivery(spark, files_dir) if files_dir else read_table(spark, data_dir, "load_records")
+
+
 def read_delivery(spark: SparkSession, folder: str, max_record_lines: int = 10_000) -> DataFrame:
     """The folder's headed UTF-8 CSV files and JSON array files, in the shape of `load_records`.
 

@@ -26,7 +26,7 @@ _REST = "_rest"
 _REST_COLUMNS = [field.name for field in USERS.fields if field.name not in ("id", *USER_FIELDS)]
 
 
-def replicate_users(lake: Lake, users: DataFrame, log_feed: DataFrame, every: str | None = None) -> StreamingQuery:
+def replicate_users(lake: Lake, log_feed: DataFrame, users: DataFrame, every: str | None = None) -> StreamingQuery:
     """Copy `users` unless that has been done, then follow the change log. Read with `user_replica`.
 
     The replica remembers the `seq` behind each value, and keeps a trace of deleted rows. Folding a batch
