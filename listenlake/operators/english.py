@@ -1,7 +1,8 @@
 """English lexemes, as the `english` full-text configuration of PostgreSQL produces them.
 
-Texts are split into tokens by pattern. Stemming, the costly part, runs once per distinct token of the whole
-corpus and is joined back. It follows M. F. Porter's published description of the English (Porter2) stemmer.
+Texts are only cut at white space. Finding the tokens in such a chunk and stemming them, the costly parts, run
+once per distinct chunk of the whole corpus and are joined back. Stemming follows M. F. Porter's published
+description of the English (Porter2) stemmer.
 """
 
 from __future__ import annotations
@@ -27,8 +28,9 @@ STOP_WORDS = """
 # Longer tokens aren't indexed.
 _MAX_TOKEN_BYTES = 2046
 
-# The kinds of token, in the order in which they are tried. Markup is matched only to be skipped.
-_MARKUP = r"</?[A-Za-z][^<>]*+>|&#?[A-Za-z0-9]++;|[A-Za-z]++://"
+# The kinds of token, in the order in which they are tried. Tags, entities and URL schemes are skipped.
+_TAG = r"</?[A-Za-z][^<>]*+>"
+_SKIPPED = r"&#?[A-Za-z0-9]++;|[A-Za-z]++://"
 _DOTTED = r"[A-Za-z0-9]++(?:[._-][A-Za-z0-9]++)*+"
 _HOST = _DOTTED + r"(?<=\.[A-Za-z]{2,24})(?::[0-9]++)?"
 _EMAIL = f"{_DOTTED}@{_HOST}"
@@ -38,8 +40,7 @@ _DECIMAL = r"[-+]?[0-9]++(?:(?:\.[0-9]++)?[eE][-+]?[0-9]++|(?:\.[0-9]++)++)"
 _WORD = r"[0-9]*+\p{L}[\p{L}\p{M}0-9]*+"
 _COMPOUND = f"{_WORD}(?:-{_WORD})++"
 _INTEGER = r"[-+]?[0-9]++"
-_LONE_WORD = _WORD + r"(?![-._@/]\S)"
-_TOKEN = f"{_MARKUP}|({'|'.join([_LONE_WORD, _EMAIL, _URL, _PATH, _DECIMAL, _COMPOUND, _WORD, _INTEGER])})"
+_TOKEN = f"{_SKIPPED}|({'|'.join([_EMAIL, _URL, _PATH, _DECIMAL, _COMPOUND, _WORD, _INTEGER])})"
 
 # The stemmer's irregular words, the words it leaves alone, and those it leaves alone once they are singular.
 _IRREGULAR = {
@@ -111,14 +112,15 @@ _ENDS_SHORT = "(^[aeiouy][^aeiouy]|[^aeiouy][aeiouy][^aeiouywxY])$"
 
 def english_lexemes(texts: DataFrame, *, keys: Sequence[str], text: str, name: str) -> DataFrame:
     """(keys, name): each row's distinct lexemes, sorted by code point, or null where its text is null."""
-    tokens = materialize(
-        texts.select(*keys, F.col(text).isNotNull().alias("_has_text"), english_tokens(F.col(text)).alias("_tokens"))
-    ).select(*keys, "_has_text", F.explode_outer("_tokens").alias("token"))
-    vocabulary = materialize(with_lexeme(tokens.select("token").dropna().distinct()))
+    chunked = F.array_distinct(F.split(F.regexp_replace(text, rf"{_TAG}|[\t\n\r]", " "), " "))
+    chunks = texts.select(*keys, F.explode_outer(chunked).alias("chunk"))
+    tokens = chunks.select("chunk").distinct().withColumn("token", F.explode(english_tokens(F.col("chunk"))))
+    vocabulary = materialize(with_lexeme(tokens).groupBy("chunk").agg(F.collect_list("lexeme").alias("lexemes")))
+    lexemes = F.sort_array(F.array_distinct(F.flatten(F.collect_list("lexemes"))))
     return (
-        look_up(tokens, optional(vocabulary, "token"), row_id=keys)
+        look_up(chunks, optional(vocabulary, "chunk"), row_id=keys)
         .groupBy(*keys)
-        .agg(F.when(F.bool_or("_has_text"), F.sort_array(F.collect_set("lexeme"))).alias(name))
+        .agg(F.when(F.count("chunk") > 0, lexemes).alias(name))
     )
 
 
@@ -139,7 +141,7 @@ def english_tokens(text: Column) -> Column:
 
 
 def with_lexeme(vocabulary: DataFrame) -> DataFrame:
-    """(token, lexeme): words are stemmed, while numbers, addresses and the like stand for themselves."""
+    """Add each `token`'s `lexeme`: words are stemmed, while numbers, addresses and the like stand for themselves."""
     token, stem, singular = F.col("token"), F.col("stem"), F.col("singular")
     first_region = f"^(?>gener|commun|arsen|{_SYLLABLE})"
     words = (
@@ -158,7 +160,7 @@ def with_lexeme(vocabulary: DataFrame) -> DataFrame:
         F.when(singular.isin(*_INVARIANT_SINGULARS), singular),
         F.translate(_without_silent_letter(stem), "Y", "y"),
     )
-    return words.select(token, F.when(F.octet_length(token) <= _MAX_TOKEN_BYTES, lexeme).alias("lexeme"))
+    return words.select(*vocabulary.columns, F.when(F.octet_length(token) <= _MAX_TOKEN_BYTES, lexeme).alias("lexeme"))
 
 
 def _start_after(prefix: str) -> Column:

@@ -65,18 +65,17 @@ def look_up(
 
     Measuring reads `rows` a second time. With `costly`, they are stored first instead of computed twice.
     """
-    small = [fits_broadcast(lookup.table) for lookup in lookups]
-    shuffled = {index: lookup.keys for index, lookup in enumerate(lookups) if not small[index]}
+    strategies = [_join_strategy(lookup.table) for lookup in lookups]
+    shuffled = {index: lookup.keys for index, lookup in enumerate(lookups) if strategies[index] != "broadcast"}
     if shuffled and costly:
         rows = materialize(rows)
     frequent = _frequent_keys(rows, shuffled) if shuffled else {}
     id_columns = [row_id] if isinstance(row_id, str) else row_id
-    for index, lookup in enumerate(lookups):
+    for index, (table, keys, how) in enumerate(lookups):
         if index in frequent:
-            rows = _salted_join(rows, lookup, frequent[index], id_columns)
-        else:
-            table = F.broadcast(lookup.table) if small[index] else lookup.table
-            rows = rows.join(table, list(lookup.keys), lookup.how)
+            rows, table = _salted(rows, table, keys, frequent[index], id_columns)
+            keys = [*keys, "_salt"]
+        rows = rows.join(table.hint(strategies[index]), list(keys), how).drop("_salt")
     return rows
 
 
@@ -95,17 +94,22 @@ def with_count(parents: DataFrame, children: DataFrame, key: str, name: str) ->
     return parents.join(counts, key, "left").fillna(0, [name])
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within `spark.sql.autoBroadcastJoinThreshold`.
+def _join_strategy(table: DataFrame) -> str:
+    """The join hint that the table's size allows, measured against `spark.sql.autoBroadcastJoinThreshold`.
 
-    Spark sizes a join as the product of its sides. A lookup table has one row per key and doesn't multiply
-    its inputs, so the bytes that it reads are taken where they are fewer.
+    If all of it fits, it is broadcast. If each partition does, it is hashed, which spares sorting the rows.
+    Otherwise both sides are sorted, which can spill. Spark sizes a join as the product of its sides, but a
+    lookup table doesn't multiply its inputs, so the bytes that it reads are taken where they are fewer.
     """
+    spark = table.sparkSession
     plan = table._jdf.queryExecution().optimizedPlan()
     scans = plan.collectLeaves()
     bytes_read = sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return min(bytes_read, plan.stats().sizeInBytes()) <= limit
+    size = min(bytes_read, plan.stats().sizeInBytes())
+    limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if size <= limit:
+        return "broadcast"
+    return "shuffle_hash" if size <= limit * shuffle_partitions(spark) else "merge"
 
 
 def _frequent_keys(rows: DataFrame, keys: dict[int, Sequence[str]]) -> dict[int, dict[int, list[int]]]:
@@ -130,12 +134,13 @@ def _frequent_keys(rows: DataFrame, keys: dict[int, Sequence[str]]) -> dict[int,
     return frequent
 
 
-def _salted_join(
-    rows: DataFrame, lookup: Lookup, frequent: dict[int, list[int]], id_columns: Sequence[str]
-) -> DataFrame:
+def _salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], frequent: dict[int, list[int]], row_id: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
     # Equal values of different types hash differently, so both sides hash the type that was measured.
-    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in lookup.keys])
+    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
     pieces = F.coalesce(*[F.when(key_hash.isin(hashes), n) for n, hashes in frequent.items()], F.lit(1))
-    spread = rows.withColumn("_salt", F.pmod(F.xxhash64(*id_columns), pieces).cast("int"))
-    repeated = lookup.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return spread.join(repeated, [*lookup.keys, "_salt"], lookup.how).drop("_salt")
+    return (
+        rows.withColumn("_salt", F.pmod(F.xxhash64(*row_id), pieces).cast("int")),
+        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1))),
+    )

@@ -47,7 +47,7 @@ def row_number() -> Measure:
     return Measure(F.count("*"), _sum_before, lambda carry, rows: _or_zero(carry) + F.row_number().over(rows))
 
 
-def running_sum(column: str) -> Measure:
+def running_sum(column: Column | str) -> Measure:
     """The sum up to and including the row, 0 before the first value."""
 
     def finish(carry: Column, rows: WindowSpec) -> Column:
@@ -129,27 +129,18 @@ def with_ordered(
     group = F.xxhash64(*by) if by else F.lit(0).cast("bigint")
     sort_keys = [F.col(key) if isinstance(key, str) else key for key in order]
     place = F.struct(group.alias("group"), *[key.alias(f"key{i}") for i, key in enumerate(sort_keys)])
-    places = (rows if profile is None else profile).select(place.alias("_place"))
-    bounds = _block_bounds(places)
+    bounds = _block_bounds((rows if profile is None else profile).select(place.alias("_place")))
+    is_cut = group.isin(sorted({bound.group for bound in bounds}))
 
-    block = [*by, "_block"]
-    blocked = rows.withColumn("_place", place).withColumn("_block", _block_of(bounds, places))
-    blocks = Window.partitionBy(*by).orderBy("_block")
-    carries = (
-        blocked.where(F.col("_block").isNotNull())
-        .groupBy(*block)
-        .agg(*[measure.summary.alias(name) for name, measure in measures.items()])
-        .select(
-            F.struct(*block).alias("_carry_to"),
-            F.struct(*[m.carry(F.col(name), blocks).alias(name) for name, m in measures.items()]).alias("_carry"),
-        )
-    )
+    blocked = _with_block(rows.withColumn("_place", place), bounds)
+    carries = _carries(blocked.where(is_cut), by, measures)
     if bounds:
         # Every block lies next to a bound, so there are fewer than 2 * _MAX_BLOCKS carries.
-        blocked = blocked.join(F.broadcast(carries), F.struct(*block) == F.col("_carry_to"), "left")
+        same_block = [F.col(name).eqNullSafe(F.col("_carry_to")[name]) for name in (*by, "_block")]
+        blocked = blocked.join(F.broadcast(carries), same_block, "left")
     else:
         blocked = blocked.withColumn("_carry", F.lit(None).cast(carries.schema["_carry"].dataType))
-    in_block = Window.partitionBy(*(block if bounds else by)).orderBy(*sort_keys)
+    in_block = Window.partitionBy(*by, *(["_block"] if bounds else [])).orderBy(*sort_keys)
     results = [m.finish(F.col("_carry")[name], in_block).alias(name) for name, m in measures.items()]
     return blocked.select(*rows.columns, *results)
 
@@ -185,19 +176,28 @@ def _block_bounds(places: DataFrame) -> list[Row]:
     return [bound for bound in bounds if bounds_in_group[bound.group] > 1]
 
 
-def _block_of(bounds: list[Row], places: DataFrame) -> Column:
-    """How many bounds lie at or before the row, by binary search; null in the groups that aren't cut."""
-    if not bounds:
-        return F.lit(None).cast("int")
-    listed = F.lit(f"[{','.join(bound.json for bound in bounds)}]")
-    ordered = F.sort_array(F.from_json(listed, ArrayType(places.schema["_place"].dataType), _EXACT_TIMES))
-    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(len(bounds).bit_length()))])
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(ordered, passed + step - 1) <= F.col("_place"), passed + step).otherwise(passed)
+def _with_block(rows: DataFrame, bounds: list[Row]) -> DataFrame:
+    """Add `_block`, the number of bounds at or before the row's `_place`.
 
-    cut_groups = sorted({bound.group for bound in bounds})
-    return F.when(F.col("_place.group").isin(cut_groups), F.aggregate(steps, F.lit(0), advance))
+    This is a binary search with one projection per level, each adding a bit. Written with `aggregate` it
+    would be interpreted instead of compiled, and several times slower.
+    """
+    place_type = rows.schema["_place"].dataType.toNullable()
+    block = F.col("_block")
+    rows = rows.withColumns({"_place": F.col("_place").cast(place_type), "_block": F.lit(0)})
+    for bit in reversed(range(len(bounds).bit_length())):
+        pivots = ",".join(bound.json for bound in bounds[2**bit - 1 :: 2 ** (bit + 1)])
+        pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), ArrayType(place_type), _EXACT_TIMES), block)
+        rows = rows.withColumn("_block", F.when(pivot <= F.col("_place"), block * 2 + 1).otherwise(block * 2))
+    return rows
+
+
+def _carries(cut_groups: DataFrame, by: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+    """One row per block, `_carry_to`, with the `_carry` that each measure needs there."""
+    summaries = cut_groups.groupBy(*by, "_block").agg(*[m.summary.alias(name) for name, m in measures.items()])
+    blocks = Window.partitionBy(*by).orderBy("_block")
+    carried = [measure.carry(F.col(name), blocks).alias(name) for name, measure in measures.items()]
+    return summaries.select(F.struct(*by, "_block").alias("_carry_to"), F.struct(*carried).alias("_carry"))
 
 
 def _or_zero(number: Column) -> Column:

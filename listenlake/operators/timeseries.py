@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listenlake.functions.dates import MICROSECOND, floor_time, from_micros, to_micros
-from listenlake.functions.numbers import ceil_to, floor_to
+from listenlake.functions.numbers import ceil_to, floor_to, whole_quotient
 from listenlake.operators.ordering import lag, running_sum, with_ordered
 
 # A series is cut into stretches of this many windows; one window's worth of rows is copied into the next.
@@ -38,23 +38,22 @@ def centered_mean(rows: DataFrame, *, row_id: str, time: str, value: str, reach:
     a running sum `reach` before its time and leaves it `reach` after, and each row reads the sum in between.
     """
     enter, read, leave = -1, 0, 1
-    step, has_value = F.col("_step"), F.col(value).isNotNull()
+    step = F.col("_step")
+    # Each microsecond has three ticks, so that both ends of the span are included.
+    tick = (F.col("_micros") + step * (reach // MICROSECOND)) * 3 + step
     events = (
         rows.where(F.col(time).isNotNull())
-        .select(row_id, time, value, F.explode(F.lit([enter, read, leave])).alias("_step"))
-        .where(has_value | (step == read))
-        .withColumns(
-            {
-                time: F.col(time) + F.lit(reach) * step,
-                "_amount": -step * F.col(value).cast("bigint"),
-                "_weight": -step,
-            }
-        )
+        .select(row_id, value, to_micros(F.col(time)).alias("_micros"))
+        .withColumn("_step", F.explode(F.lit([enter, read, leave]).cast("array<bigint>")))
+        .where(F.col(value).isNotNull() | (step == read))
+        .select(row_id, value, step, tick.alias("_tick"))
     )
     swept = with_ordered(
-        events, order=[time, "_step", row_id], _sum=running_sum("_amount"), _count=running_sum("_weight")
+        events, order=["_tick", row_id], _sum=running_sum(-step * F.col(value)), _count=running_sum(-step)
     )
-    return swept.where(step == read).select(row_id, time, value, F.try_divide("_sum", "_count").alias(name))
+    moment = from_micros(whole_quotient(F.col("_tick"), F.lit(3)))
+    mean = F.try_divide("_sum", "_count")
+    return swept.where(step == read).select(row_id, moment.alias(time), value, mean.alias(name))
 
 
 def counter_increase(earlier: Column, later: Column) -> Column:

@@ -101,17 +101,16 @@ def stage(items: DataFrame, schema: TableSchema, load_time: datetime) -> DataFra
     lists what the file supplied.
     """
     fields = schema.scalar_fields
-    columns = F.col("columns")
     located = items.where(F.col("table_name") == schema.name).selectExpr(
         "*", *[f"int(array_position(columns, '{field.name}')) - 1 AS `_at_{field.name}`" for field in fields]
     )
     typed = located.withColumns({field.name: _value(field, load_time) for field in fields})
-    unreadable = F.coalesce(
-        F.when(F.size(F.array_distinct(columns)) < F.size(columns), "repeated_column"),
-        F.when(F.size(F.array_except(columns, F.lit([field.name for field in fields]))) > 0, "unknown_column"),
-        "fault",
-        *[F.when(_is_malformed(field), f"{field.name}_malformed") for field in fields],
-    )
+    malformed = [
+        F.when(_cell(field).isNotNull() & F.col(field.name).isNull(), f"{field.name}_malformed")
+        for field in fields
+        if field.type != "string"
+    ]
+    unreadable = F.coalesce(_header_fault(fields), "fault", _json_type_fault(fields), *malformed)
     invalid = F.concat_ws(",", *[F.when(F.expr(rule.broken_when), rule.name) for rule in schema.rules])
     judged = typed.withColumns({"_unreadable": unreadable, "_invalid": F.nullif(invalid, F.lit(""))})
     outcome = F.when(F.col("_unreadable").isNotNull(), "unreadable").when(F.col("_invalid").isNotNull(), "invalid")
@@ -142,17 +141,27 @@ def as_table(staged: DataFrame, schema: TableSchema) -> DataFrame:
 
 
 def _value(field: Field, load_time: datetime) -> Column:
-    value = typed_value(_cell("cells", field), field.type)
+    value = typed_value(_cell(field), field.type)
     if field.default is None:
         return value
     return F.when(F.col(f"_at_{field.name}") < 0, default_value(field, load_time)).otherwise(value)
 
 
-def _is_malformed(field: Field) -> Column:
-    allowed = ["null", *_JSON_TYPES.get(field.type, ["string"])]
-    not_in_form = _cell("cells", field).isNotNull() & F.col(field.name).isNull()
-    return not_in_form | ~_cell("json_types", field).isin(allowed)
+def _cell(field: Field) -> Column:
+    return F.expr(f"get(cells, `_at_{field.name}`)")
+
+
+def _header_fault(fields: list[Field]) -> Column:
+    named = F.size("columns")
+    recognised = F.expr(" + ".join(f"int(`_at_{field.name}` >= 0)" for field in fields))
+    cause = F.when(F.size(F.array_distinct("columns")) < named, "repeated_column").otherwise("unknown_column")
+    return F.when(recognised < named, cause)
+
+
+def _json_type_fault(fields: list[Field]) -> Column:
+    allowed = [f"{f.name}:{kind}" for f in fields for kind in ["null", *_JSON_TYPES.get(f.type, ["string"])]]
 
+    def fault(kind: Column, column: Column) -> Column:
+        return F.when(~F.concat_ws(":", column, kind).isin(allowed), F.concat(column, F.lit("_wrongly_typed")))
 
-def _cell(array: str, field: Field) -> Column:
-    return F.expr(f"get({array}, `_at_{field.name}`)")
+    return F.array_min(F.zip_with("json_types", "columns", fault))
