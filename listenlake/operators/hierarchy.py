@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listenlake.operators.joins import keyed, look_up, optional
+from listenlake.operators.joins import fits_broadcast, keyed, look_up, optional
 from listenlake.operators.merge import union_all
 from listenlake.session import materialize
 
@@ -41,6 +41,10 @@ def resolve_roots(nodes: DataFrame) -> DataFrame:
 
 def _jump(climbing: DataFrame, everyone: DataFrame) -> DataFrame:
     ancestors = keyed(everyone, "ancestor", next_ancestor="ancestor", more_steps="steps", next_state="state")
+    wanted = climbing.select("ancestor")
+    if fits_broadcast(wanted) and not fits_broadcast(ancestors):
+        # In the later passes few nodes are left, and the others then needn't be shuffled.
+        ancestors = ancestors.join(F.broadcast(wanted), "ancestor", "left_semi")
     return look_up(climbing, optional(ancestors, "ancestor")).select(
         "id",
         F.col("next_ancestor").alias("ancestor"),

@@ -94,6 +94,15 @@ def with_count(parents: DataFrame, children: DataFrame, key: str, name: str) ->
     return parents.join(counts, key, "left").fillna(0, [name])
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    return _join_strategy(table) == "broadcast"
+
+
+def measured(table: DataFrame) -> DataFrame:
+    """Store a lookup table that is derived from large inputs but likely small, so that its true size counts."""
+    return table if fits_broadcast(table) else materialize(table)
+
+
 def _join_strategy(table: DataFrame) -> str:
     """The join hint that the table's size allows, measured against `spark.sql.autoBroadcastJoinThreshold`.
 

@@ -20,7 +20,15 @@ from listenlake.plans.storage.partitions import (
 from listenlake.plans.warehouse.mart import mart_daily_listens
 from listenlake.schemas import EXPORT_TIME, TableSchema
 from listenlake.session import materialize, run_together
-from listenlake.sources.delivery import ITEM_ID, accepted, as_table, delivered_items, item_position, rejected, stage
+from listenlake.sources.delivery import (
+    ITEM_ID,
+    REJECT_COLUMNS,
+    accepted,
+    as_table,
+    delivered_items,
+    item_position,
+    stage,
+)
 from listenlake.sources.files import open_delivery
 from listenlake.sources.lake import Lake
 from listenlake.sources.lease import exclusive_run
@@ -36,6 +44,7 @@ _GENERATIONS = (
 )
 TARGETS = tuple(schema for generation in _GENERATIONS for schema in generation)
 _REJECTIONS = ("unreadable", "invalid", "superseded", "orphaned")
+_SUMMARY = "load_summary"
 
 
 def ingest_seed_files(
@@ -69,53 +78,72 @@ def files_to_daily_mart(
     *,
     files_dir: str | None = None,
     load_time: datetime = EXPORT_TIME,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Load the delivery, then build the star schema and the daily mart from the tables just written.
 
-    Every stage replaces its tables whole, so after a stop at any stage a rerun gives the same tables.
+    Every stage replaces its tables whole, so after a stop at any stage a rerun gives the same tables. A
+    rerun under the same `run_id` also skips the load if that had finished.
     """
     lake = Lake(spark, out_dir)
     with exclusive_run(lake, "ingest"):
-        load_tables(open_delivery(spark, data_dir, files_dir), lake, load_time)
+        if run_id is None or lake.table(_SUMMARY).notes.get("run_id") != run_id:
+            load_tables(open_delivery(spark, data_dir, files_dir), lake, load_time, run_id)
         return mart_daily_listens(spark, lake.root, lake.root)
 
 
-def load_tables(delivery: DataFrame, lake: Lake, load_time: datetime) -> DataFrame:
-    """Replace the operational tables with a delivery's items. Returns `load_summary`.
+def load_tables(delivery: DataFrame, lake: Lake, load_time: datetime, run_id: str | None = None) -> DataFrame:
+    """Replace the operational tables with a delivery's items, and return `load_summary`.
+
+    The summary has each table's count per outcome and its largest id, from which later inserts can go on.
+    Rejected items go to `quarantine/delivery`.
 
-    An item is set aside, in `quarantine/delivery`, with the first outcome that applies: unreadable; invalid;
-    superseded by a later sound item with the same unique value; orphaned, as it points to no loaded row.
-    All items are judged before any table is touched. Then the tables are emptied, children first, and
-    filled, parents first, so that no stored row ever points to a missing one. Playlists aren't part of
-    this load but belong to the old users, so they are emptied too. The summary has each table's count per
-    outcome and its largest id, from which later inserts can go on.
+    All files are written before any table is touched. Then the tables are emptied, children first, and
+    published, parents first, so that no stored row ever points to a missing one. Playlists aren't part of
+    this load but belong to the old users, so they are emptied too.
+    """
+    classified = classify_items(delivery, load_time)
+    items = union_all(
+        rows.select(F.lit(name).alias("table_name"), "id", *REJECT_COLUMNS) for name, rows in classified.items()
+    )
+    outputs = {schema.name: as_table(accepted(classified[schema.name]), schema) for schema in TARGETS}
+    outputs["quarantine/delivery"] = items.where(F.col("outcome").isNotNull()).drop("id")
+    outputs[_SUMMARY] = _count_outcomes(items)
+    tables = {name: lake.table(name) for name in outputs}
+    publishers = run_together(lake.spark, *[partial(tables[name].prepare, rows) for name, rows in outputs.items()])
+
+    lake.table(schemas.PLAYLISTS.name).empty(schemas.PLAYLISTS.ddl)
+    for name, rows in reversed(outputs.items()):
+        if tables[name].exists:
+            tables[name].empty(rows.schema.toDDL())
+    for publish in publishers:
+        publish(run_id=run_id)
+    summary = tables[_SUMMARY].read()
+    lake.report("ingest", dict(summary.select("table_name", "loaded").collect()))
+    return summary
+
+
+def classify_items(delivery: DataFrame, load_time: datetime) -> dict[str, DataFrame]:
+    """Each table's typed items with their `outcome`, which is null for those to be loaded.
+
+    The others get the first that applies: unreadable; invalid; superseded by a later sound item with the
+    same unique value; orphaned, because it points to no loaded row. So rejections cascade to children.
     """
-    spark = lake.spark
-    items = materialize(delivered_items(delivery.where(F.col("table_name").isin([t.name for t in TARGETS]))))
-    judged: dict[str, DataFrame] = {}
+    spark = delivery.sparkSession
+    wanted = delivery.where(F.col("table_name").isin([schema.name for schema in TARGETS]))
+    items = materialize(delivered_items(wanted), partition_by="table_name")
+    classified: dict[str, DataFrame] = {}
 
-    def prepare(schema: TableSchema) -> DataFrame:
+    def check_alone(schema: TableSchema) -> DataFrame:
         return _mark_superseded(materialize(stage(items, schema, load_time).drop("columns")), schema)
 
-    def judge(schema: TableSchema) -> None:
-        judged[schema.name] = materialize(_mark_orphans(prepared[schema], schema, judged))
+    def check_parents(schema: TableSchema) -> None:
+        classified[schema.name] = _mark_orphans(staged[schema], schema, classified)
 
-    def publish(schema: TableSchema) -> None:
-        lake.table(schema.name).replace(as_table(accepted(judged[schema.name]), schema))
-
-    prepared = dict(zip(TARGETS, run_together(spark, *[partial(prepare, schema) for schema in TARGETS])))
-    for generation in _GENERATIONS:
-        run_together(spark, *[partial(judge, schema) for schema in generation])
-    for schema in (schemas.PLAYLISTS, *reversed(TARGETS)):
-        lake.table(schema.name).empty(schema.ddl)
+    staged = dict(zip(TARGETS, run_together(spark, *[partial(check_alone, schema) for schema in TARGETS])))
     for generation in _GENERATIONS:
-        run_together(spark, *[partial(publish, schema) for schema in generation])
-
-    set_aside = [rejected(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in judged.items()]
-    lake.quarantine("delivery").replace(union_all(set_aside))
-    summary = lake.table("load_summary").replace(union_all(_count_outcomes(*table) for table in judged.items()))
-    lake.report("ingest", dict(summary.read().select("table_name", "loaded").collect()))
-    return summary.read()
+        run_together(spark, *[partial(check_parents, schema) for schema in generation])
+    return classified
 
 
 def _mark_superseded(staged: DataFrame, schema: TableSchema) -> DataFrame:
@@ -124,19 +152,21 @@ def _mark_superseded(staged: DataFrame, schema: TableSchema) -> DataFrame:
     def repeats(column: str) -> DataFrame:
         values = accepted(staged).where(F.col(column).isNotNull()).groupBy(column)
         last = values.agg(F.max(item_position()).alias(f"_last_{column}"), F.count("*").alias("_items"))
-        return last.where(F.col("_items") > 1).drop("_items")
+        return materialize(last.where(F.col("_items") > 1).drop("_items"))
 
     compared = look_up(staged, *[optional(repeats(column), column) for column in unique], row_id=ITEM_ID)
     reasons = [F.when(item_position() < F.col(f"_last_{column}"), f"{column}_repeated") for column in unique]
     return _reject(compared, "superseded", F.coalesce(*reasons)).select(*staged.columns)
 
 
-def _mark_orphans(staged: DataFrame, schema: TableSchema, judged: dict[str, DataFrame]) -> DataFrame:
-    parents = {key.name: accepted(judged[key.parent]) for key in schema.foreign_keys if key.parent != schema.name}
+def _mark_orphans(staged: DataFrame, schema: TableSchema, classified: dict[str, DataFrame]) -> DataFrame:
+    parents = {key.name: accepted(classified[key.parent]) for key in schema.foreign_keys if key.parent != schema.name}
+    if not parents:
+        return staged
     checked = with_dangling_keys(staged, parents, row_id=ITEM_ID)
     reason = F.concat(F.get("dangling", 0)["column_name"], F.lit("_unknown"))
     marked = _reject(checked, "orphaned", reason).drop("dangling")
-    return marked.withColumn("raw", F.when(F.col("outcome").isNotNull(), F.col("raw")))
+    return materialize(marked.withColumn("raw", F.when(F.col("outcome").isNotNull(), F.col("raw"))))
 
 
 def _reject(staged: DataFrame, outcome: str, reason: Column) -> DataFrame:
@@ -149,11 +179,12 @@ def _reject(staged: DataFrame, outcome: str, reason: Column) -> DataFrame:
     )
 
 
-def _count_outcomes(name: str, judged: DataFrame) -> DataFrame:
+def _count_outcomes(items: DataFrame) -> DataFrame:
     outcome = F.col("outcome")
-    return judged.agg(
-        F.lit(name).alias("table_name"),
+    counts = items.groupBy("table_name").agg(
         *[F.count_if(outcome == rejection).alias(rejection) for rejection in _REJECTIONS],
         F.count_if(outcome.isNull()).alias("loaded"),
         F.max(F.when(outcome.isNull(), F.col("id"))).alias("max_id"),
     )
+    every_table = items.sparkSession.tvf.explode(F.lit([schema.name for schema in TARGETS])).toDF("table_name")
+    return every_table.join(counts, "table_name", "left").fillna(0, [*_REJECTIONS, "loaded"])

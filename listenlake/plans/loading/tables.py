@@ -17,7 +17,12 @@ from listenlake.sources.lake import Lake, read_table
 
 
 def load_listens_csv(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Stage the delivered listen CSV files as typed rows in `staging/listening_history`.
 
@@ -37,7 +42,12 @@ def load_listens_csv(
 
 
 def load_playlists_json(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_dir: str | None = None, load_time: datetime = EXPORT_TIME
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_dir: str | None = None,
+    load_time: datetime = EXPORT_TIME,
 ) -> DataFrame:
     """Replace `playlists` with the delivered JSON files' objects. Of a repeated id the last sound one counts."""
     lake = Lake(spark, out_dir)
@@ -54,7 +64,9 @@ def latest_playlists(staged: DataFrame) -> DataFrame:
     return as_table(latest_per_key(accepted(staged).drop("raw", "columns"), ["id"], item_position()), PLAYLISTS)
 
 
-def upsert_tracks_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_dir: str | None = None) -> DataFrame:
+def upsert_tracks_from_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_dir: str | None = None
+) -> DataFrame:
     """Merge the delivered track CSV files into `tracks`, changing only the columns that each file has.
 
     Records that are unreadable, or that would break a rule as a new row, are set aside. Returns the merged
@@ -72,7 +84,9 @@ def upsert_tracks_from_files(spark: SparkSession, data_dir: str, out_dir: str |
     return merged.drop("lyrics", "tags", "metadata")
 
 
-def reconcile_track_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_dir: str | None = None) -> DataFrame:
+def reconcile_track_delivery(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_dir: str | None = None
+) -> DataFrame:
     """Compare `tracks` with the last readable CSV record of each id, in the columns that the record has."""
     lake = Lake(spark, out_dir)
     tracks, delivery = read_table(spark, data_dir, "tracks"), open_delivery(spark, data_dir, files_dir)

@@ -20,7 +20,8 @@ def normalize_user_attributes(spark: SparkSession, data_dir: str, out_dir: str |
 
     def move_countries() -> DataFrame:
         names = materialize(users.select("country").dropna().distinct())
-        countries = lake.table("normalized/countries").replace(with_next_ids(names, "country_id", order="country")).read()
+        numbered = with_next_ids(names, "country_id", order="country")
+        countries = lake.table("normalized/countries").replace(numbered).read()
         columns = ["country_id" if name == "country" else name for name in users.columns]
         stored = lake.table("normalized/users").replace(look_up(users, optional(countries, "country")).select(columns))
         return look_up(stored.read(), optional(countries, "country_id"))

@@ -7,10 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listenlake.functions.dates import month_start, months_before, timestamp
+from listenlake.functions.dates import month_key, month_start, months_before, timestamp
 from listenlake.schemas import EXPORT_TIME
 from listenlake.sources.lake import Lake, read_table
 
+# The partition of listens without a time. It sorts after every month, so no purge drops it.
+_UNDATED = 2**31 - 1
+
 
 def purge_old_listens(
     spark: SparkSession,
@@ -21,15 +24,24 @@ def purge_old_listens(
     keep_months: int = 24,
     keep_days: int = 0,
 ) -> DataFrame:
-    """Replace `listening_history` with the listens that aren't older than the retention period.
+    """Make `listening_history` hold only the listens that aren't older than the retention period.
 
-    A listen exactly at the cutoff stays, and so does one without a time. Returns per month how many were
-    deleted and how many the written table holds.
+    A listen exactly at the cutoff stays, and so does one without a time. The history is stored by month, so
+    a later purge in the same lake drops whole months and rewrites only the one that the cutoff falls in.
+    Returns per month how many listens were deleted and how many the written table holds.
     """
+    lake = Lake(spark, out_dir)
     listens = read_table(spark, data_dir, "listening_history")
     time = F.col("listened_at")
     cutoff = months_before(timestamp(as_of), keep_months) - F.make_dt_interval(F.lit(keep_days))
-    retained = Lake(spark, out_dir).table("listening_history").replace(listens.where(time.isNull() | (time >= cutoff)))
+    retained = lake.table("listening_history", partition_by=F.coalesce(month_key(time), F.lit(_UNDATED)))
+    if lake.holds("listening_history", data_dir) and retained.notes.get("by_month"):
+        (cutoff_month,) = spark.range(1).select(month_key(cutoff)).first()
+        next_month = F.add_months(month_start(cutoff), 1).cast("timestamp_ntz")
+        rest_of_month = listens.where((time >= cutoff) & (time < next_month))
+        retained.replace_partitions(rest_of_month, keep=lambda month: int(month) > cutoff_month)
+    else:
+        retained.replace(listens.where(time.isNull() | (time >= cutoff)), by_month=True)
     fates = (
         listens.where(time < cutoff)
         .select(time, F.lit(True).alias("deleted"))

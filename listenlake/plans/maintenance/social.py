@@ -18,8 +18,10 @@ from listenlake.sources.lake import Lake, read_table, read_tables
 def add_comments_if_absent(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the requested comments, unless the user already wrote that text under that track.
 
-    Added comments get the next ids in the order of their requests, and are what the job returns.
+    Added comments get the next ids in the order of their requests, and are what the job returns. When the
+    job runs on its own lake they are appended, and the stored comments aren't rewritten.
     """
+    lake = Lake(spark, out_dir)
     comments, log = read_tables(spark, data_dir, "track_comments", "change_log")
     requests = changes_to(log, "track_comments", "insert").select(
         "seq", "user_id", "track_id", "new_row.content", F.col("changed_at").alias("created_at")
@@ -27,7 +29,10 @@ def add_comments_if_absent(spark: SparkSession, data_dir: str, out_dir: str | No
     fresh = materialize(first_if_absent(comments, requests, ["user_id", "track_id", "content"], position="seq"))
     added = with_next_ids(fresh, "id", order="seq", after=comments)
     new_rows = added.drop("seq").withColumn("status", F.lit(TRACK_COMMENTS["status"].default))
-    Lake(spark, out_dir).table("track_comments").replace(comments.unionByName(new_rows, allowMissingColumns=True))
+    if lake.holds("track_comments", data_dir):
+        lake.table("track_comments").append(new_rows.to(comments.schema))
+    else:
+        lake.table("track_comments").replace(comments.unionByName(new_rows, allowMissingColumns=True))
     return added.select("seq", "id", "user_id", "track_id", "content", "created_at")
 
 

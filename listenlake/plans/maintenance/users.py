@@ -19,7 +19,7 @@ from listenlake.sources.lake import Lake, read_table, read_tables
 def screen_user_writes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Judge each requested user insert and update on its own against the stored users.
+    """Check each requested user insert and update on its own against the stored users.
 
     New users need a name, a free id and, if they give an email, one with an @. Usernames never change.
     With `strict`, any rejection fails the job before anything is written.

@@ -33,13 +33,14 @@ def approx_genre_listeners(spark: SparkSession, data_dir: str, out_dir: str | No
 def listeners_by_period(sketches: DataFrame) -> DataFrame:
     """Exact listens and estimated listeners per genre for each month, each year and 'all'."""
     periods = F.array(F.format_string("%04d-%02d", "year", "month"), F.format_string("%04d", "year"), F.lit("all"))
+    merged = F.hll_union_agg("listeners")
+    # A sketch that was never united with another estimates from the order of its input as well. Uniting it
+    # with itself makes the estimate depend on the set of listeners alone.
+    estimate = F.hll_sketch_estimate(F.hll_union(merged, merged))
     return (
         sketches.withColumn("period", F.explode(periods))
         .groupBy("genre_name", "period")
-        .agg(
-            F.sum("listens").alias("listens"),
-            F.hll_sketch_estimate(F.hll_union_agg("listeners")).alias("approx_listeners"),
-        )
+        .agg(F.sum("listens").alias("listens"), estimate.alias("approx_listeners"))
     )
 
 

@@ -11,8 +11,8 @@ from listenlake.functions.dates import calendar_columns, date_key
 from listenlake.functions.numbers import percentage
 from listenlake.plans.warehouse.dimensions import dim_date, dim_genre, dim_track, dim_user
 from listenlake.plans.warehouse.facts import clustered, fact_listening_monthly, fact_table, listening_facts
-from listenlake.session import run_together
-from listenlake.sources.lake import Lake, Table
+from listenlake.session import materialize, run_together
+from listenlake.sources.lake import Lake, Table, row_counts
 
 MART = "mart_daily_listens"
 _DIMENSIONS = {"dim_date": dim_date, "dim_user": dim_user, "dim_track": dim_track, "dim_genre": dim_genre}
@@ -25,15 +25,16 @@ def mart_daily_listens(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     lake = Lake(spark, out_dir)
 
-    def rebuild(name: str) -> None:
-        lake.table(name).replace(_DIMENSIONS[name](spark, data_dir))
+    def rebuild(name: str) -> DataFrame:
+        return lake.table(name).replace(_DIMENSIONS[name](spark, data_dir)).read()
 
-    rebuild_fact = partial(fact_listening_monthly, spark, data_dir, lake.root)
-    run_together(spark, rebuild_fact, *[partial(rebuild, name) for name in _DIMENSIONS])
-    fact = fact_table(lake)
-    mart = lake.table(MART).replace(daily_summary(fact.read(), lake.read("dim_date")), fact_version=fact.version)
-    lake.report(MART, lake.row_counts([*_DIMENSIONS, "fact_listening", MART]))
-    return mart.read()
+    steps = {"fact_listening": partial(fact_listening_monthly, spark, data_dir, lake.root)}
+    steps |= {name: partial(rebuild, name) for name in _DIMENSIONS}
+    stored = dict(zip(steps, run_together(spark, *steps.values())))
+    days = daily_summary(stored["fact_listening"], stored["dim_date"])
+    stored[MART] = lake.table(MART).replace(days, fact_version=fact_table(lake).version).read()
+    lake.report(MART, row_counts(stored))
+    return stored[MART]
 
 
 def daily_summary(facts: DataFrame, dates: DataFrame) -> DataFrame:
@@ -58,9 +59,8 @@ def refresh_mart(lake: Lake, listens: DataFrame, tracks: DataFrame) -> DataFrame
     fact.append(clustered(listening_facts(_not_yet_in(fact, listens), tracks)))
 
     added = fact.read(after_version=mart.notes.get("fact_version", 0))
-    gains = added.groupBy(F.col("listened_at").cast("date").alias("full_date")).agg(
-        F.count("*").alias("added_listens")
-    )
+    day = F.col("listened_at").cast("date").alias("full_date")
+    gains = materialize(added.groupBy(day).agg(F.count("*").alias("added_listens")))
     dates = gains.select(*calendar_columns(F.col("full_date")))
     # One number per calendar day. As literals they prune partitions and row groups of the fact.
     stale_days = [row.date_key for row in dates.select("date_key").collect()]
@@ -76,8 +76,9 @@ def refresh_mart(lake: Lake, listens: DataFrame, tracks: DataFrame) -> DataFrame
 
 def _not_yet_in(fact: Table, listens: DataFrame) -> DataFrame:
     """The listens whose id isn't stored, each id once. Only stored ids in their range are read."""
-    if fact.exists:
-        lowest, highest = listens.agg(F.min("id"), F.max("id")).first()
-        stored = fact.read().select(F.col("listening_id").alias("id")).where(F.col("id").between(lowest, highest))
-        return listens.dropDuplicates(["id"]).join(stored, "id", "left_anti")
-    return listens.dropDuplicates(["id"])
+    distinct = listens.dropDuplicates(["id"])
+    if not fact.exists:
+        return distinct
+    lowest, highest = listens.agg(F.min("id"), F.max("id")).first()
+    stored = fact.read().select(F.col("listening_id").alias("id")).where(F.col("id").between(lowest, highest))
+    return distinct.join(stored, "id", "left_anti")

@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every Column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream runs the same plans in every batch, and they need more than the default 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -50,7 +52,7 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once, into Parquet in the shared folder, and read them from there.
 
     This cuts the lineage, survives the loss of any executor and tells later joins the true size. The
@@ -59,8 +61,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = Folder(spark, work_folder(spark, "step"))
     folder.create_temporary()
-    rows.write.parquet(f"{folder.path}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    path = f"{folder.path}/rows"
+    rows.write.parquet(path, partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

@@ -16,10 +16,10 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,7 +49,8 @@ class _NumberedDocuments:
 class Table:
     """A stored table, at the version that was current when it was opened or last written.
 
-    `partition_by`, `sort_by`, `file_format` and `options` say how to write; readers need none of them.
+    `partition_by`, `sort_by`, `file_format` and `options` say how to write; readers need none of them. A
+    table may be partitioned by an expression, which then doesn't become one of its columns.
     `notes` are small JSON values that are published together with the rows and kept by later appends.
     """
 
@@ -58,14 +59,14 @@ class Table:
         spark: SparkSession,
         path: str,
         *,
-        partition_by: str | None = None,
+        partition_by: Column | str | None = None,
         sort_by: Sequence[str] = (),
         file_format: str = "parquet",
         options: Mapping[str, object] | None = None,
     ):
         self.spark = spark
         self.path = path
-        self._partition_by = [partition_by] if partition_by else []
+        self._partition_by = partition_by
         self._sort_by = sort_by
         self._file_format = file_format
         self._options = options or {}
@@ -95,11 +96,20 @@ class Table:
 
     def replace(self, rows: DataFrame, **notes) -> Table:
         """Make `rows` the whole table."""
-        return self._publish(rows.schema, self._write(rows), notes)
+        return self.prepare(rows)(**notes)
+
+    def prepare(self, rows: DataFrame) -> Callable[..., Table]:
+        """Write `rows` out of sight, and return the function that takes notes and makes them the whole table."""
+        return partial(self._publish, rows.schema, self._write(rows))
+
+    def replace_partitions(self, rows: DataFrame, keep: Callable[[str], bool]) -> Table:
+        """Keep, without rewriting them, the partitions whose value `keep` accepts; `rows` replace the others."""
+        kept = [folder for folder in self._listed if keep(folder.rpartition("=")[2])]
+        return self._publish(rows.schema, kept + self._write(rows), **self.notes)
 
     def append(self, rows: DataFrame, **notes) -> Table:
         """Add `rows`, creating the table if need be."""
-        return self._publish(rows.schema, self._listed + self._write(rows), self.notes | notes)
+        return self._publish(rows.schema, self._listed + self._write(rows), **(self.notes | notes))
 
     def append_new(self, rows: DataFrame, key: str | list[str]) -> Table:
         """Add those of `rows` whose key isn't stored yet, so that a rerun adds nothing."""
@@ -107,23 +117,24 @@ class Table:
 
     def empty(self, ddl: str) -> Table:
         """Make the table one without rows that has the given columns."""
-        return self._publish(StructType.fromDDL(ddl), [], {})
+        return self._publish(StructType.fromDDL(ddl), [])
 
     @property
     def _listed(self) -> list[str]:
         return self._pointer.get("folders", [])
 
     def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"write={self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        folder, column = f"write={self.version + 1:08d}-{uuid.uuid4().hex[:8]}", self._partition_by
+        if isinstance(column, Column):
+            rows, column = rows.withColumn("partition", column), "partition"
         if self._sort_by:
-            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
-        writer = rows.write.format(self._file_format).options(**self._options)
-        writer.partitionBy(*self._partition_by).save(f"{self.path}/{folder}")
-        if not self._partition_by:
+            rows = rows.sortWithinPartitions(*filter(None, [column, *self._sort_by]))
+        rows.write.save(f"{self.path}/{folder}", self._file_format, partitionBy=column, **self._options)
+        if column is None:
             return [folder]
         return [f"{folder}/{name}" for name in Folder(self.spark, f"{self.path}/{folder}").names() if "=" in name]
 
-    def _publish(self, schema: StructType, folders: list[str], notes: dict) -> Table:
+    def _publish(self, schema: StructType, folders: list[str], **notes) -> Table:
         pointer = {"format": self._file_format, "schema": schema.jsonValue(), "folders": folders, "notes": notes}
         self._pointers.publish(self.version + 1, pointer)
         self.version, self._pointer = self.version + 1, pointer
@@ -151,10 +162,9 @@ class Lake:
             return table.read()
         return self.spark.read.schema(SCHEMAS[name].ddl).parquet(f"{self.root}/{name}.parquet")
 
-    def row_counts(self, names: Iterable[str]) -> dict[str, int]:
-        """Count the rows of several tables in one job, which reads only file footers."""
-        counts = [self.read(name).agg(F.lit(name), F.count("*")) for name in names]
-        return dict(reduce(DataFrame.union, counts).collect())
+    def holds(self, name: str, data_dir: str) -> bool:
+        """Whether reading `name` from `data_dir` gives this lake's own table, which a job can then amend."""
+        return Lake(self.spark, data_dir).root == self.root and self.table(name).exists
 
     def report(self, job: str, figures: Mapping[str, object]) -> None:
         """Log a job's figures and keep them beside its tables."""
@@ -176,3 +186,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Count the rows of several stored tables in one job, which reads only file footers."""
+    named = reduce(DataFrame.union, [rows.select(F.lit(name).alias("name")) for name, rows in tables.items()])
+    return dict.fromkeys(tables, 0) | dict(named.groupBy("name").count().collect())

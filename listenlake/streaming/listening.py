@@ -19,7 +19,9 @@ SESSION_GAP = timedelta(minutes=30)
 _SESSION_KEY = ["user_id", "expires_at"]
 
 
-def maintain_daily_mart(lake: Lake, listen_feed: DataFrame, tracks: DataFrame, every: str | None = None) -> StreamingQuery:
+def maintain_daily_mart(
+    lake: Lake, listen_feed: DataFrame, tracks: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep `fact_listening` and `mart_daily_listens` current. Late listens repair their own day.
 
     A listen whose id is stored is skipped, be it delivered again or part of a batch that is offered again.

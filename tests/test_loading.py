@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -87,12 +88,16 @@ def test_files_reach_the_mart_also_after_a_stop(spark, typical, lake, tmp_path):
         completion = float(share.quantize(Decimal("0.1"), ROUND_HALF_UP))
         return day, f"{day:%A}", day.weekday() >= 5, len(listens), len(listeners), completion
 
+    run = partial(files_to_daily_mart, spark, lake.root, lake.root, files_dir=files, run_id="monday")
     with stopped_at("tracks"):
-        files_to_daily_mart(spark, lake.root, lake.root, files_dir=files)
-    assert lake.read("listening_history").isEmpty()
-    mart = files_to_daily_mart(spark, lake.root, lake.root, files_dir=files)
-
-    assert days
+        run()
+    assert not any(lake.table(name).exists for name in TABLES)
+    with stopped_at("fact_listening"):
+        run()
+    loaded_version = lake.table("tracks").version
+    mart = run()
+
+    assert days and lake.table("tracks").version == loaded_version
     assert_rows_match(mart, [summary(*day) for day in days.items()])
     assert lake.last_report("ingest") == {name: len(loaded_rows(items)) for name, items in expected.items()}
 
@@ -129,7 +134,9 @@ def test_playlist_reports(spark, awkward):
     plans = {plan["id"] for plan in exported_rows(awkward, "subscriptions")}
     owned = Counter(playlist["user_id"] for playlist in playlists)
     names = {user["id"]: user["username"] for user in users if user["subscription_id"] in plans}
-    of_subscribers = [dict(p, playlist_id=p["id"], username=names[p["user_id"]]) for p in playlists if p["user_id"] in names]
+    of_subscribers = [
+        dict(p, playlist_id=p["id"], username=names[p["user_id"]]) for p in playlists if p["user_id"] in names
+    ]
 
     assert of_subscribers
     assert_holds(subscriber_playlists(spark, awkward), of_subscribers)

@@ -131,9 +131,16 @@ def test_user_deletes_finish_after_a_stop(spark, awkward, live):
         assert_rows_match(live.read(name), [row.values() for row in rows])
 
 
-def test_added_comments_leave_the_stored_ones_alone(spark, awkward, lake):
-    added = add_comments_if_absent(spark, awkward, lake.root).drop("seq")
-    before, after = read_table(spark, awkward, "track_comments"), lake.read("track_comments")
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_added_comments_leave_the_stored_ones_alone(spark, awkward, live, is_stored):
+    before = read_table(spark, awkward, "track_comments")
+    if is_stored:
+        live.table("track_comments").replace(before)
+
+    added = add_comments_if_absent(spark, live.root, live.root).drop("seq")
+
+    after = live.read("track_comments")
+    assert len(live.table("track_comments").folders()) == 1 + is_stored
     assert_rows_match(after.join(added, "id", "left_anti"), before)
     new_rows = after.join(before, "id", "left_anti").where("status = 'visible' AND rating IS NULL")
     assert_rows_match(new_rows.select(*added.columns), added)
@@ -182,6 +189,18 @@ def test_purge_keeps_the_cutoff_and_undated_listens_and_then_finds_nothing(spark
     assert_rows_match(retained.select("id", "device"), [(0, None), (5, "tv"), (15, "tv"), (30, "tv")])
 
 
+def test_a_later_purge_rewrites_only_the_month_of_its_cutoff(spark, awkward, live):
+    purge_old_listens(spark, live.root, live.root)
+    before = set(live.table("listening_history").folders())
+
+    purge_old_listens(spark, live.root, live.root, as_of=datetime(2027, 1, 2))
+
+    written = set(live.table("listening_history").folders()) - before
+    assert [Path(folder).name for folder in written] == ["partition=202501"]
+    expected = read_table(spark, awkward, "listening_history").where("(listened_at < '2025-01-02') IS NOT TRUE")
+    assert_rows_match(live.read("listening_history"), expected)
+
+
 def test_migration_fills_defaults_sets_rows_aside_and_runs_once(spark, lake):
     lake.table("tracks").replace(frame(spark, "id bigint, duration_seconds int", [(1, -1), (2, None)]))
     with pytest.raises(RejectedRows):

@@ -54,6 +54,17 @@ def test_listener_estimates_are_close(spark, awkward, scale):
         assert row.approx_listeners == pytest.approx(len(set(listeners[row[:2]])), rel=0.05, abs=2)
 
 
+def test_listener_estimates_ignore_repeats_and_order(spark, tmp_path):
+    def estimate(folder, users):
+        listens = [dict(id=i, user_id=user, track_id=1, listened_at=TRAINING_END) for i, user in enumerate(users)]
+        catalogue = dict(genres=[dict(id=1, name="Rock")], tracks=[dict(id=1, title="t", genre_id=1)])
+        data = write_exports(tmp_path / folder, listening_history=listens, **catalogue)
+        return approx_genre_listeners(spark, data).drop("listens")
+
+    users = range(30_000)
+    assert_rows_match(estimate("twice", [*reversed(users), *users]), estimate("once", users))
+
+
 def test_quantile_estimates_have_the_right_rank(spark, data_dir):
     lengths = defaultdict(list)
     for row in exported_rows(data_dir, "listening_history"):
@@ -126,5 +137,6 @@ def test_recommendations_beat_popularity_on_later_listens(spark, history, lake):
 
     personal = {(row.user_id, row.track_id) for row in recommend_tracks(spark, history, lake.root).collect()}
 
-    assert len(personal & later) > len(popular & later)
-    assert lake.last_report("recommend_tracks") == {"hits": len(personal & later), "baseline_hits": len(popular & later)}
+    hits, baseline_hits = len(personal & later), len(popular & later)
+    assert hits > baseline_hits
+    assert lake.last_report("recommend_tracks") == {"hits": hits, "baseline_hits": baseline_hits}

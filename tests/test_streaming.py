@@ -170,7 +170,8 @@ def test_amendments_read_the_same_before_and_after_settling(spark, lake):
 def emitted(lake, stream):
     checkpointed(stream, lake, "live", None).format("parquet").start(f"{lake.root}/live").awaitTermination()
     rows = lake.spark.read.schema(stream.schema).parquet(f"{lake.root}/live")
-    return rows.withColumns({name: rows[name].cast("timestamp_ntz") for name, kind in rows.dtypes if kind == "timestamp"})
+    times = [name for name, kind in rows.dtypes if kind == "timestamp"]
+    return rows.withColumns({name: rows[name].cast("timestamp_ntz") for name in times})
 
 
 def test_live_sessions_are_emitted_once_they_have_expired(lake, listen_feed):

@@ -77,7 +77,12 @@ def test_request_report_breaks_ties_by_item_with_null_last(spark):
     log = frame(
         spark,
         "logged_at timestamp_ntz, client string, url string, status int, size double",
-        [(nine, "9", "/a", 500, 1.0), (ten, "10", "/a", 503, None), (ten, None, None, 302, 5.0), (ten, "8", None, 200, 5.0)],
+        [
+            (nine, "9", "/a", 500, 1.0),
+            (ten, "10", "/a", 503, None),
+            (ten, None, None, 302, 5.0),
+            (ten, "8", None, 200, 5.0),
+        ],
     )
     expected = [
         ("top_client", "10", 1, None),
