@@ -8,6 +8,7 @@ ahead of a closing item that is only reached if nothing trails it.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import and_
@@ -39,7 +40,10 @@ def json_contains(text: Column, pairs: Mapping[str, str | bool | int]) -> Column
     def matches(found: Column) -> Column:
         return reduce(and_, [found[key] == value for key, value in wanted.items()], found.isNotNull())
 
-    return is_true(_once(_parse(text, shape), matches))
+    # Without escapes a value has one spelling, so most documents are ruled out before they are parsed.
+    spelled_out = [text.contains(json.dumps(value, ensure_ascii=False)) for value in pairs.values()]
+    may_match = reduce(and_, spelled_out, F.lit(True)) | text.contains("\\")
+    return is_true(may_match & _once(_parse(text, shape), matches))
 
 
 def json_members(text: Column) -> Column:

@@ -165,13 +165,13 @@ def _block_bounds(places: DataFrame) -> list[Row]:
     blocks = min(_BLOCKS_PER_PARTITION * shuffle_partitions(places.sparkSession), _MAX_BLOCKS)
     share = min(1.0, blocks * _KEYS_PER_BLOCK / max(places.count(), 1))
     spaced = F.expr(f"transform(sequence(1, {blocks - 1}), i -> get(keys, int(i / {blocks} * size(keys))))")
-    bounds = (
+    picked = (
         places.sample(share, seed=0)
         .agg(F.sort_array(F.collect_list("_place")).alias("keys"))
         .select(F.explode(F.array_compact(spaced)).alias("bound"))
         .select("bound.group", F.to_json("bound", _EXACT_TIMES).alias("json"))
-        .collect()
     )
+    bounds = dict.fromkeys(picked.collect())
     bounds_in_group = Counter(bound.group for bound in bounds)
     return [bound for bound in bounds if bounds_in_group[bound.group] > 1]
 
@@ -189,7 +189,9 @@ def _with_block(rows: DataFrame, bounds: list[Row]) -> DataFrame:
         pivots = ",".join(bound.json for bound in bounds[2**bit - 1 :: 2 ** (bit + 1)])
         pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), ArrayType(place_type), _EXACT_TIMES), block)
         rows = rows.withColumn("_block", F.when(pivot <= F.col("_place"), block * 2 + 1).otherwise(block * 2))
-    return rows
+    # Spark traces a join key back by substituting aliases, which would triple the expression at each level.
+    # A generator ends that trail.
+    return rows.withColumn("_block", F.explode(F.array(block)))
 
 
 def _carries(cut_groups: DataFrame, by: Sequence[str], measures: dict[str, Measure]) -> DataFrame:

@@ -19,7 +19,7 @@ from listenlake.plans.storage.partitions import (
 )
 from listenlake.plans.warehouse.mart import mart_daily_listens
 from listenlake.schemas import EXPORT_TIME, TableSchema
-from listenlake.session import materialize, run_together
+from listenlake.session import materialize, run_together, transient_steps
 from listenlake.sources.delivery import (
     ITEM_ID,
     REJECT_COLUMNS,
@@ -92,6 +92,7 @@ def files_to_daily_mart(
         return mart_daily_listens(spark, lake.root, lake.root)
 
 
+@transient_steps()
 def load_tables(delivery: DataFrame, lake: Lake, load_time: datetime, run_id: str | None = None) -> DataFrame:
     """Replace the operational tables with a delivery's items, and return `load_summary`.
 

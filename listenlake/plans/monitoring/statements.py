@@ -64,12 +64,17 @@ def mean_cpu_rate(
     )
 
 
-def latest_active_sessions(spark: SparkSession, data_dir: str, *, step_seconds: int = 60) -> DataFrame:
-    """The last value of the active-sessions gauge per series and step. Nothing is carried into empty steps."""
+def latest_active_sessions(
+    spark: SparkSession, data_dir: str, *, step_seconds: int = 60, instances: str = "%"
+) -> DataFrame:
+    """The last value of the active-sessions gauge per series and step. Nothing is carried into empty steps.
+
+    `instances` is a LIKE pattern for the servers to show.
+    """
     step_start = floor_time(F.col("scraped_at"), timedelta(seconds=step_seconds))
     return (
         read_table(spark, data_dir, "statement_stats")
-        .where(F.col("active_sessions").isNotNull())
+        .where(F.col("active_sessions").isNotNull() & F.col("instance").like(instances))
         .groupBy(*_SERIES, step_start.alias("step_start"))
         .agg(
             F.max("scraped_at").alias("sampled_at"),

@@ -10,12 +10,16 @@ from listenlake.operators.joins import keyed, look_up, required
 from listenlake.schemas import LISTENING_HISTORY
 from listenlake.sources.lake import Lake, Table, read_tables
 
+# The columns of a listen that facts are made from.
+LISTEN_COLUMNS = ("id", "user_id", "track_id", "listened_at", "device", "platform", "quality", "completed")
+
 _FILE_ORDER = ("date_key", "genre_id", "user_id", "listening_id")
 
 
 def timed_listens(listens: DataFrame) -> DataFrame:
     """The listens that have a time, with the defaults for a missing quality or completion."""
-    return listens.where(F.col("listened_at").isNotNull()).fillna(LISTENING_HISTORY.constant_defaults)
+    timed = listens.select(*LISTEN_COLUMNS).where(F.col("listened_at").isNotNull())
+    return timed.fillna(LISTENING_HISTORY.constant_defaults)
 
 
 def listen_measures() -> list[Column | str]:
@@ -24,9 +28,10 @@ def listen_measures() -> list[Column | str]:
     return ["device", "platform", "quality", "completed", F.lit(1).alias("listen_count"), completed_count]
 
 
-def listening_facts(listens: DataFrame, tracks: DataFrame) -> DataFrame:
-    """The facts with natural keys. A null or unknown user or genre is kept as it is."""
-    known = look_up(timed_listens(listens), required(keyed(tracks, "track_id", "genre_id"), "track_id"))
+def listening_facts(listens: DataFrame, tracks: DataFrame, costly: bool = False) -> DataFrame:
+    """The facts with natural keys. A null or unknown user or genre is kept. See `look_up` for `costly`."""
+    genres = keyed(tracks, "track_id", "genre_id")
+    known = look_up(timed_listens(listens), required(genres, "track_id"), costly=costly)
     return known.select(
         F.col("id").alias("listening_id"),
         month_key("listened_at").alias("month_key"),

@@ -49,14 +49,18 @@ def daily_summary(facts: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
-def refresh_mart(lake: Lake, listens: DataFrame, tracks: DataFrame) -> DataFrame:
+def refresh_mart(lake: Lake, listens: DataFrame, tracks: DataFrame, unique_ids: bool = False) -> DataFrame:
     """Add those of `listens` that the fact doesn't hold yet, and recompute only the days that gained any.
 
     The mart notes which version of the fact it reflects. If a run stops between the two writes, the next
-    one therefore still finds the stale days. Returns the mart with each day's `added_listens`.
+    one therefore still finds the stale days. Pass `unique_ids` to save looking for repeats where `listens`
+    can't have any. Returns the mart with each day's `added_listens`.
     """
     fact, mart = fact_table(lake), lake.table(MART)
-    fact.append(clustered(listening_facts(_not_yet_in(fact, listens), tracks)))
+    offered = listens if unique_ids else listens.dropDuplicates(["id"])
+    if fact.exists:
+        offered = offered.join(_stored_ids_near(fact, listens), "id", "left_anti")
+    fact.append(clustered(listening_facts(offered, tracks, costly=offered is not listens)))
 
     added = fact.read(after_version=mart.notes.get("fact_version", 0))
     day = F.col("listened_at").cast("date").alias("full_date")
@@ -74,11 +78,7 @@ def refresh_mart(lake: Lake, listens: DataFrame, tracks: DataFrame) -> DataFrame
     return mart.read().join(gains, "full_date", "left").fillna(0, ["added_listens"])
 
 
-def _not_yet_in(fact: Table, listens: DataFrame) -> DataFrame:
-    """The listens whose id isn't stored, each id once. Only stored ids in their range are read."""
-    distinct = listens.dropDuplicates(["id"])
-    if not fact.exists:
-        return distinct
+def _stored_ids_near(fact: Table, listens: DataFrame) -> DataFrame:
+    """The stored ids within the listens' range of ids. Ids grow with time, so older files are skipped."""
     lowest, highest = listens.agg(F.min("id"), F.max("id")).first()
-    stored = fact.read().select(F.col("listening_id").alias("id")).where(F.col("id").between(lowest, highest))
-    return distinct.join(stored, "id", "left_anti")
+    return fact.read().select(F.col("listening_id").alias("id")).where(F.col("id").between(lowest, highest))

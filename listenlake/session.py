@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +17,8 @@ from listenlake.sources.filesystem import Folder
 
 T = TypeVar("T")
 
+_removals: ContextVar[list[Callable[[], object]]] = ContextVar("removals")
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -56,18 +60,31 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once, into Parquet in the shared folder, and read them from there.
 
     This cuts the lineage, survives the loss of any executor and tells later joins the true size. The
-    files are removed when the application ends.
+    files are removed when the enclosing `transient_steps` block ends, or else with the application.
     """
     spark = rows.sparkSession
     folder = Folder(spark, work_folder(spark, "step"))
-    folder.create_temporary()
+    _removals.get([]).append(folder.create_temporary())
     path = f"{folder.path}/rows"
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def transient_steps() -> Iterator[None]:
+    """Remove what the block materializes as soon as it ends. Nothing that outlives it may read those rows."""
+    removals = []
+    outer = _removals.set(removals)
+    try:
+        yield
+    finally:
+        _removals.reset(outer)
+        for remove in removals:
+            remove()
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at the same time, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=len(steps) or 1) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]

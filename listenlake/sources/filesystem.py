@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -12,10 +13,13 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._folder = self._new_path(path)
         self._fs = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
     def names(self) -> list[str]:
         """The sorted names of the entries; a missing folder has none."""
         return sorted(status.getPath().getName() for status in self._statuses())
@@ -42,15 +46,16 @@ class Folder:
         """Create a file that appears whole or not at all. An existing file is an error."""
         draft = f"_draft-{uuid.uuid4().hex}"
         self.write_text(draft, text)
-        if self._fs.exists(self._child(name)) or not self._fs.rename(self._child(draft), self._child(name)):
+        if self.has(name) or not self._fs.rename(self._child(draft), self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was published by another writer")
 
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
+    def create_temporary(self) -> Callable[[], object]:
+        """Create this folder, which must be new. It goes when the application ends or the result is called."""
         if self._fs.exists(self._folder):
             raise FileExistsError(self.path)
         self._fs.mkdirs(self._folder)
         self._fs.deleteOnExit(self._folder)
+        return lambda: self._fs.delete(self._folder, True) and self._fs.cancelDeleteOnExit(self._folder)
 
     def _child(self, name: str):
         return self._new_path(self._folder, name)

@@ -7,7 +7,7 @@ table. Readers see the old rows or the new ones, and a job may replace the very
     <lake>/<table>/write=00000002-5f3a9c1e/month_key=202401/part-....parquet
     <lake>/<table>/_versions/00000002.json
 
-Nothing is deleted; folders that the newest pointer doesn't list can be left to a storage lifecycle rule.
+Nothing is deleted here. Data folders that the newest pointer doesn't list may be removed; pointers must stay.
 Each table takes one writer at a time.
 """
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
@@ -37,13 +38,22 @@ class _NumberedDocuments:
         self._folder = Folder(spark, path)
 
     def last(self) -> tuple[int, dict]:
-        names = [name for name in self._folder.names() if name.endswith(".json")]
-        if not names:
-            return 0, {}
-        return int(names[-1].removesuffix(".json")), json.loads(self._folder.read_text(names[-1]))
+        """Numbers have no gaps, so the last is found by bisection, however many a stream has published."""
+        beyond = 1
+        while self._has(beyond):
+            beyond *= 2
+        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda n: not self._has(n)) - 1
+        return number, json.loads(self._folder.read_text(self._name(number))) if number else {}
 
     def publish(self, number: int, document: Mapping) -> None:
-        self._folder.publish_text(f"{number:08d}.json", json.dumps(document))
+        self._folder.publish_text(self._name(number), json.dumps(document))
+
+    def _has(self, number: int) -> bool:
+        return self._folder.has(self._name(number))
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:08d}.json"
 
 
 class Table:

@@ -1,0 +1,34 @@
+"""A sales ledger of any size, generated on the executors, for sizing storage and timing queries."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from listenlake.functions.dates import timestamp
+
+# What the generated sales rotate through.
+_CATEGORIES = ["Electronics", "Clothing", "Food", "Books"]
+_PRODUCTS = 1_000
+_CUSTOMERS = 50_000
+
+
+def sales_series(spark: SparkSession, rows: int, start: datetime = datetime(2024, 1, 1), seed: int = 0) -> DataFrame:
+    """One sale a minute from `start`. Quantities and prices are hashes, so they don't depend on partitioning."""
+
+    def in_turn(choices: int) -> Column:
+        return F.pmod("id", F.lit(choices))
+
+    def drawn(name: str, choices: int) -> Column:
+        return F.pmod(F.xxhash64("id", F.lit(name), F.lit(seed)), F.lit(choices))
+
+    return spark.range(rows).select(
+        F.timestamp_add("MINUTE", "id", timestamp(start)).alias("sale_date"),
+        in_turn(_PRODUCTS).alias("product_id"),
+        F.lit(_CATEGORIES)[in_turn(len(_CATEGORIES))].alias("category"),
+        (drawn("quantity", 10) + 1).cast("int").alias("quantity"),
+        (drawn("cents", 10_000) / 100).alias("price"),
+        in_turn(_CUSTOMERS).alias("customer_id"),
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from listenlake.schemas import TableSchema
+from listenlake.session import transient_steps
 from listenlake.sources.lake import Lake
 
 
@@ -30,4 +31,4 @@ def follow(
     feed: DataFrame, lake: Lake, name: str, on_batch: Callable[[DataFrame, int], object], every: str | None
 ) -> StreamingQuery:
     """Start calling `on_batch`. After a stop Spark offers the unfinished batch again, under the same id."""
-    return checkpointed(feed, lake, name, every).foreachBatch(on_batch).start()
+    return checkpointed(feed, lake, name, every).foreachBatch(transient_steps()(on_batch)).start()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from listenlake.operators.timeseries import merge_sessions, session_pieces
+from listenlake.plans.warehouse.facts import LISTEN_COLUMNS
 from listenlake.plans.warehouse.mart import refresh_mart
 from listenlake.session import materialize
 from listenlake.sources.lake import Lake
@@ -26,7 +27,7 @@ def maintain_daily_mart(
 
     A listen whose id is stored is skipped, be it delivered again or part of a batch that is offered again.
     """
-    needed = listen_feed.drop("skip_position", "location", "listen_duration", "context")
+    needed = listen_feed.select(*LISTEN_COLUMNS)
     return follow(needed, lake, "daily_mart", lambda listens, _: refresh_mart(lake, listens, tracks), every)
 
 

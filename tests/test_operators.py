@@ -85,6 +85,12 @@ def test_ordered_measures_equal_plain_windows_and_are_balanced(skewed, by):
     assert largest_task_share(measured) < 0.12
 
 
+def test_ordering_plans_for_a_cluster_sized_number_of_blocks(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        numbered = with_ordered(spark.range(ROWS), order=[ordering.descending("id")], number=ordering.row_number())
+    assert_rows_match(numbered, [(key, ROWS - key) for key in range(ROWS)])
+
+
 def test_centered_mean_splits_a_moment_that_holds_a_third_of_the_rows(skewed):
     timed = skewed.withColumn("at", F.expr("timestamp_ntz'2024-01-01 00:00:00.000001' + make_dt_interval(0, int(key))"))
     means = centered_mean(timed, row_id="id", time="at", value="value", reach=timedelta(hours=2), name="mean")

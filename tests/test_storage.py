@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,7 +20,7 @@ from listenlake.plans.storage.partitions import (
     shard_tracks_by_id,
 )
 from listenlake.schemas import EXPORT_TIME
-from listenlake.session import work_folder
+from listenlake.session import materialize, run_together, transient_steps, work_folder
 from listenlake.sources.layouts import read_between, read_equal, stored_layout, write_sorted
 from listenlake.sources.lease import AlreadyRunning, exclusive_run
 from tests.support import assert_rows_match, exported_rows, frame, settings, stopped_at, tuples, write_exports
@@ -66,6 +67,23 @@ def test_appends_keep_notes_and_can_be_read_on_their_own(spark, lake):
     assert lake.table("t").notes == {"origin": "first"}
 
 
+def test_the_newest_of_many_versions_is_found(lake):
+    for version in range(20):
+        assert lake.table("t").version == version
+        lake.table("t").empty("id bigint")
+
+
+def test_transient_steps_remove_only_their_own_files(spark):
+    def file_of(rows):
+        return Path(urlparse(rows.inputFiles()[0]).path)
+
+    lasting = file_of(materialize(spark.range(1)))
+    with transient_steps():
+        (passing,) = run_together(spark, lambda: file_of(materialize(spark.range(1))))
+        assert passing.exists()
+    assert lasting.exists() and not passing.exists()
+
+
 def test_the_lease_of_a_killed_run_expires(lake):
     abandoned = Path(lake.root, "_runs", "job", "killed")
     abandoned.parent.mkdir(parents=True)

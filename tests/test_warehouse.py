@@ -11,7 +11,7 @@ from listenlake.plans.warehouse.dimensions import dim_user
 from listenlake.plans.warehouse.keyed import refresh_dim_user, star_schema_keyed
 from listenlake.plans.warehouse.mart import MART, mart_daily_listens, refresh_mart
 from listenlake.sources.lake import read_tables
-from tests.support import assert_rows_match, exported_rows, run_sql, stopped_at, tuples, write_exports
+from tests.support import assert_rows_match, exported_rows, stopped_at, tuples, write_exports
 
 
 def listen(key, day, user_id=1, track_id=1, **more):
@@ -70,14 +70,16 @@ def test_refresh_recomputes_only_days_that_gained_listens(spark, lake, tmp_path)
 
 def test_keyed_facts_resolve_to_their_source_ids(spark, data_dir, lake):
     facts = star_schema_keyed(spark, data_dir, lake.root)
-    expected = """
-        SELECT l.id AS listening_id, strftime(listened_at, '%Y%m%d')::INT AS date_key, user_id, track_id, genre_id,
-               device, platform, coalesce(quality, 'normal') AS quality, l.completed IS NOT FALSE AS completed,
-               1 AS listen_count, (l.completed IS NOT FALSE)::INT AS completed_count
-        FROM listening_history l JOIN tracks t ON t.id = track_id
-        WHERE listened_at IS NOT NULL AND user_id IN (SELECT id FROM users) AND genre_id IN (SELECT id FROM genres)
-    """
-    assert_rows_match(facts.drop("user_key", "track_key", "genre_key"), run_sql(expected, data_dir))
+    users, genres = ({row["id"] for row in exported_rows(data_dir, name)} for name in ("users", "genres"))
+    genre_of = {track["id"]: track["genre_id"] for track in exported_rows(data_dir, "tracks")}
+    expected = []
+    for row in exported_rows(data_dir, "listening_history"):
+        genre, completed = genre_of.get(row["track_id"]), row["completed"] is not False
+        if row["listened_at"] and row["user_id"] in users and genre in genres:
+            ids = (row["id"], int(f"{row['listened_at']:%Y%m%d}"), row["user_id"], row["track_id"], genre)
+            quality = "normal" if row["quality"] is None else row["quality"]
+            expected.append((*ids, row["device"], row["platform"], quality, completed, 1, int(completed)))
+    assert_rows_match(facts.drop("user_key", "track_key", "genre_key"), expected)
     assert facts.join(lake.read("star/dim_date"), "date_key", "left_anti").isEmpty()
     for member in ("user", "track", "genre"):
         keys = [key for (key,) in lake.read(f"star/dim_{member}").select(f"{member}_key").collect()]

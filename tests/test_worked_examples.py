@@ -7,6 +7,7 @@ import pytest
 from listenlake.plans.monitoring.traffic import request_report, trailing_sales
 from listenlake.plans.warehouse.mart import mart_daily_listens
 from listenlake.plans.warehouse.reports import genre_audience, segment_activity, top_tracks
+from listenlake.sources.series import sales_series
 from tests.support import assert_rows_match, frame, write_exports
 
 # Ten days from 1 May 2024: the listens as user/track, with x if unfinished, and the day's line in the mart.
@@ -59,10 +60,12 @@ def test_reports(spark, ten_days):
 
 
 def test_last_month_of_a_million_sales_one_a_minute(spark):
-    sales = spark.range(1_000_000).selectExpr(
-        "timestampadd(MINUTE, id, timestamp_ntz'2024-01-01 00:00:00') AS sale_date", "2D AS quantity", "0.25D AS price"
-    )
-    assert_rows_match(trailing_sales(sales), [(datetime(2025, 10, 25, 10, 39), 44_641, 89_282.0, 22_320.5)])
+    sales = sales_series(spark, 1_000_000)
+    totals = trailing_sales(sales).first()
+    assert (totals.period_start, totals.sale_count) == (datetime(2025, 10, 25, 10, 39), 44_641)
+    last_month = sales.where("sale_date >= '2025-10-25 10:39:00'").select("quantity", "price").collect()
+    assert totals.quantity_sum == sum(sale.quantity for sale in last_month)
+    assert totals.revenue == round(sum(sale.quantity * sale.price for sale in last_month), 2)
 
 
 def test_sales_skip_values_that_are_not_finite_and_rows_without_a_date(spark):
