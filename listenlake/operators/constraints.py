@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from listenlake.functions.dates import timestamp
 from listenlake.functions.predicates import is_true
-from listenlake.operators.joins import look_up, measured, optional, required
+from listenlake.operators.joins import look_up, optional, required, stored_if_large
 from listenlake.schemas import LOAD_TIME, Field, Rule
 
 
@@ -47,7 +47,7 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """(id, first_id, copies) of every row whose key occurs more than once. Keys with a null never clash."""
     complete = rows.select("id", *keys).dropna(subset=list(keys))
     groups = complete.groupBy(*keys).agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
-    clashes = measured(groups.where(F.col("copies") > 1))
+    clashes = stored_if_large(groups.where(F.col("copies") > 1))
     return look_up(complete, required(clashes, *keys)).select("id", "first_id", "copies")
 
 

@@ -98,9 +98,9 @@ def fits_broadcast(table: DataFrame) -> bool:
     return _join_strategy(table) == "broadcast"
 
 
-def measured(table: DataFrame) -> DataFrame:
-    """Store a lookup table that is derived from large inputs but likely small, so that its true size counts."""
-    return table if fits_broadcast(table) else materialize(table)
+def stored_if_large(rows: DataFrame) -> DataFrame:
+    """Materialize rows that come from large inputs: they are then computed once, and their true size is known."""
+    return rows if fits_broadcast(rows) else materialize(rows)
 
 
 def _join_strategy(table: DataFrame) -> str:

@@ -14,7 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listenlake.operators.joins import look_up, measured, required
+from listenlake.operators.joins import look_up, required, stored_if_large
 from listenlake.operators.ordering import row_number, with_ordered
 from listenlake.session import materialize
 
@@ -74,7 +74,7 @@ def first_if_absent(stored: DataFrame, requests: DataFrame, keys: Sequence[str],
     """
     others = [name for name in requests.columns if name not in keys]
     has_null = reduce(or_, [F.col(key).isNull() for key in keys])
-    firsts = measured(
+    firsts = stored_if_large(
         requests.groupBy(*keys, F.when(has_null, F.col(position)))
         .agg(F.min_by(F.struct(*others), position).alias("_row"))
         .select(*keys, "_row.*")

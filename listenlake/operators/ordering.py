@@ -136,7 +136,8 @@ def with_ordered(
     carries = _carries(blocked.where(is_cut), by, measures)
     if bounds:
         # Every block lies next to a bound, so there are fewer than 2 * _MAX_BLOCKS carries.
-        same_block = [F.col(name).eqNullSafe(F.col("_carry_to")[name]) for name in (*by, "_block")]
+        to = F.col("_carry_to")
+        same_block = [F.col("_block") == to["_block"], *[F.col(name).eqNullSafe(to[name]) for name in by]]
         blocked = blocked.join(F.broadcast(carries), same_block, "left")
     else:
         blocked = blocked.withColumn("_carry", F.lit(None).cast(carries.schema["_carry"].dataType))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from listenlake.functions.predicates import is_true
 from listenlake.operators.grouping import sorted_concat
-from listenlake.operators.joins import keyed, look_up, required, with_children, with_count
+from listenlake.operators.joins import keyed, look_up, required, stored_if_large, with_children, with_count
 from listenlake.operators.subqueries import above_all, below_any, same_as
 from listenlake.plans.catalog.genres import of_genre
 from listenlake.sources.lake import read_tables
@@ -16,7 +16,8 @@ from listenlake.sources.lake import read_tables
 def album_tracklists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per album title: its tracks' titles in one sorted line, their number and total and longest duration."""
     albums, tracks = read_tables(spark, data_dir, "albums", "tracks")
-    on_albums = look_up(tracks, required(keyed(albums, "album_id", album_title="title"), "album_id"))
+    titled = look_up(tracks, required(keyed(albums, "album_id", album_title="title"), "album_id"))
+    on_albums = stored_if_large(titled.select("album_title", "title", "duration_seconds"))
     totals = on_albums.groupBy("album_title").agg(
         F.count("*").alias("track_count"),
         F.sum("duration_seconds").alias("total_seconds"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake.operators import ordering
-from listenlake.operators.joins import keyed, look_up, required, with_children, with_count
+from listenlake.operators.joins import keyed, look_up, required, stored_if_large, with_children, with_count
 from listenlake.operators.ordering import descending, nulls_last, with_ordered
 from listenlake.operators.subqueries import above_all, above_any, above_max, above_mean, same_as
 from listenlake.plans.catalog.genres import of_genre
@@ -67,12 +67,12 @@ def track_length_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_like_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every track's likes and its rank by them. Ties share a rank, so only the distinct counts are ranked."""
     tracks, likes = read_tables(spark, data_dir, "tracks", "track_likes")
-    liked = with_count(keyed(tracks, "track_id", "title"), likes, "track_id", "like_count")
+    liked = stored_if_large(with_count(keyed(tracks, "track_id", "title"), likes, "track_id", "like_count"))
     ties = materialize(liked.groupBy("like_count").agg(F.count("*").alias("tied")))
     ranks = with_ordered(ties, order=[descending("like_count")], so_far=ordering.running_sum("tied")).select(
         "like_count", (F.col("so_far") - F.col("tied") + 1).alias("like_rank")
     )
-    ranked = look_up(liked, required(ranks, "like_count"), row_id="track_id", costly=True)
+    ranked = look_up(liked, required(ranks, "like_count"), row_id="track_id")
     return ranked.select("track_id", "title", "like_count", "like_rank")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake.functions.predicates import is_true
-from listenlake.operators.joins import look_up, optional
+from listenlake.operators.joins import look_up, optional, stored_if_large
 from listenlake.operators.ordering import descending, group_size, row_number, top_per_group, with_ordered
 from listenlake.sources.change_log import score_writes
 from listenlake.sources.lake import Lake, read_table
@@ -21,7 +21,7 @@ def chart_leaderboards(spark: SparkSession, data_dir: str, out_dir: str | None =
     Writes the scores and each board's top three.
     """
     lake = Lake(spark, out_dir)
-    writes = score_writes(read_table(spark, data_dir, "change_log"))
+    writes = stored_if_large(score_writes(read_table(spark, data_dir, "change_log")))
     scores = lake.table("chart_scores").replace(final_scores(writes)).read()
     lake.table("chart_leaders").replace(leaders(scores))
     ranked = with_ordered(
@@ -38,7 +38,7 @@ def final_scores(writes: DataFrame) -> DataFrame:
     """Each entry's last set plus the adds after it, as (board, track_id, score)."""
     last_sets = writes.where(F.col("op") == "set").groupBy(*ENTRY).agg(F.max("seq").alias("set_seq"))
     return (
-        look_up(writes, optional(last_sets, *ENTRY), row_id="seq", costly=True)
+        look_up(writes, optional(last_sets, *ENTRY), row_id="seq")
         .where(~is_true(F.col("seq") < F.col("set_seq")))
         .groupBy(*ENTRY)
         .agg(F.sum("score").cast(SCORE_TYPE).alias("score"))

@@ -48,5 +48,5 @@ def migrate(
     migrated, left_behind = split_by_rules(reshaped, [not_null(column) for column in mandatory])
     if strict:
         fail_on_any(left_behind.select("id", "broken_rules"), f"rows of {name}")
-    lake.quarantine(f"migrations/{migration.name}").replace(left_behind)
+    lake.quarantine(f"migrations/{migration.name}").append_new(left_behind, "id")
     return table.replace(migrated, migrations=[*history, migration.name]).read()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listenlake.functions.numbers import percentage, ratio
-from listenlake.operators.joins import keyed, look_up, optional, present_in, required
+from listenlake.operators.joins import Lookup, keyed, look_up, optional, present_in, required
 from listenlake.operators.ordering import top
 from listenlake.operators.timeseries import in_stretches
 from listenlake.plans.warehouse.dimensions import dim_user, tracks_with_genre
@@ -21,7 +21,8 @@ from listenlake.sources.lake import Lake, read_table, read_tables
 def top_tracks(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """The most played tracks by title, artist name and genre name, so that reissues count together."""
     tracks = tracks_with_genre(spark, data_dir)
-    plays = _resolved_listens(spark, data_dir).groupBy("track_id").agg(F.count("*").alias("listens"))
+    listens, users = read_tables(spark, data_dir, "listening_history", "users")
+    plays = look_up(timed_listens(listens), _known(users)).groupBy("track_id").agg(F.count("*").alias("listens"))
     artists = keyed(read_table(spark, data_dir, "artists"), "artist_id", artist_name="name")
     named = look_up(tracks, optional(artists, "artist_id"), row_id="track_id").join(plays, "track_id")
     names = ("title", "artist_name", "genre_name")
@@ -38,7 +39,7 @@ def genre_audience(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("genre_name", "user_id")
         .agg(F.count("*").alias("listens"))
     )
-    known = look_up(per_listener, present_in(keyed(users, "user_id"), "user_id"), row_id="genre_name", costly=True)
+    known = look_up(per_listener, _known(users), row_id="genre_name", costly=True)
     return known.groupBy("genre_name").agg(F.sum("listens").alias("listens"), F.count("*").alias("unique_listeners"))
 
 
@@ -64,7 +65,10 @@ def segment_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_platform_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listens by device and platform. Null is shown as 'unknown' but isn't merged with a stored 'unknown'."""
-    mix = _resolved_listens(spark, data_dir).groupBy("device", "platform").agg(F.count("*").alias("listens"))
+    listens, users = read_tables(spark, data_dir, "listening_history", "users")
+    has_genre = present_in(tracks_with_genre(spark, data_dir), "track_id")
+    resolved = look_up(timed_listens(listens), has_genre, _known(users))
+    mix = resolved.groupBy("device", "platform").agg(F.count("*").alias("listens"))
     return mix.fillna("unknown", ["device", "platform"])
 
 
@@ -97,10 +101,5 @@ def weekly_new_users(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return Lake(spark, out_dir).table("weekly_new_users").replace(weeks).read()
 
 
-def _resolved_listens(spark: SparkSession, data_dir: str) -> DataFrame:
-    listens, users = read_tables(spark, data_dir, "listening_history", "users")
-    return look_up(
-        timed_listens(listens),
-        present_in(tracks_with_genre(spark, data_dir), "track_id"),
-        present_in(keyed(users, "user_id"), "user_id"),
-    )
+def _known(users: DataFrame) -> Lookup:
+    return present_in(keyed(users, "user_id"), "user_id")

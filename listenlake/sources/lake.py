@@ -100,9 +100,10 @@ class Table:
         """The rows, or only those written after a version."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        schema = StructType.fromJson(self._pointer["schema"])
-        reader = self.spark.read.format(self._pointer["format"]).schema(schema).option("basePath", self.path)
-        return reader.load(self.folders(after_version)).select(*schema.names)
+        rows = self.spark.read.load(
+            self.folders(after_version), self._pointer["format"], self._schema, basePath=self.path
+        )
+        return rows.select(*self._schema.names)
 
     def replace(self, rows: DataFrame, **notes) -> Table:
         """Make `rows` the whole table."""
@@ -114,16 +115,15 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, keep: Callable[[str], bool]) -> Table:
         """Keep, without rewriting them, the partitions whose value `keep` accepts; `rows` replace the others."""
-        kept = [folder for folder in self._listed if keep(folder.rpartition("=")[2])]
-        return self._publish(rows.schema, kept + self._write(rows), **self.notes)
+        return self._add(rows, [folder for folder in self._listed if keep(folder.rpartition("=")[2])], {})
 
     def append(self, rows: DataFrame, **notes) -> Table:
         """Add `rows`, creating the table if need be."""
-        return self._publish(rows.schema, self._listed + self._write(rows), **(self.notes | notes))
+        return self._add(rows, self._listed, notes) if self.exists else self.replace(rows, **notes)
 
     def append_new(self, rows: DataFrame, key: str | list[str]) -> Table:
         """Add those of `rows` whose key isn't stored yet, so that a rerun adds nothing."""
-        return self.append(rows.join(self.read(), key, "left_anti").select(rows.columns) if self.exists else rows)
+        return self.append(rows.join(self.read(), key, "left_anti") if self.exists else rows)
 
     def empty(self, ddl: str) -> Table:
         """Make the table one without rows that has the given columns."""
@@ -133,6 +133,17 @@ class Table:
     def _listed(self) -> list[str]:
         return self._pointer.get("folders", [])
 
+    @property
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._pointer["schema"])
+
+    def _add(self, rows: DataFrame, kept: list[str], notes: dict) -> Table:
+        same_columns = dict(rows.dtypes) == {field.name: field.dataType.simpleString() for field in self._schema}
+        same_layout = all(("/" in folder) == (self._partition_by is not None) for folder in kept)
+        if not (same_columns and same_layout):
+            raise ValueError(f"{rows} doesn't have the columns and partitioning of {self.path}")
+        return self._publish(self._schema, kept + self._write(rows), **(self.notes | notes))
+
     def _write(self, rows: DataFrame) -> list[str]:
         folder, column = f"write={self.version + 1:08d}-{uuid.uuid4().hex[:8]}", self._partition_by
         if isinstance(column, Column):

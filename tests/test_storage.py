@@ -67,6 +67,15 @@ def test_appends_keep_notes_and_can_be_read_on_their_own(spark, lake):
     assert lake.table("t").notes == {"origin": "first"}
 
 
+def test_an_append_must_match_the_stored_columns_and_partitioning(spark, lake):
+    rows = frame(spark, "part string, n int", [("a", 1)])
+    table = lake.table("t", partition_by="part").replace(rows)
+    with pytest.raises(ValueError):
+        table.append(rows.withColumn("n", F.lit("text")))
+    with pytest.raises(ValueError):
+        lake.table("t").append(rows)
+
+
 def test_the_newest_of_many_versions_is_found(lake):
     for version in range(20):
         assert lake.table("t").version == version
