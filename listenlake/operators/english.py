@@ -43,7 +43,7 @@ _INTEGER = r"[-+]?[0-9]++"
 _TOKEN = f"{_SKIPPED}|({'|'.join([_EMAIL, _URL, _PATH, _DECIMAL, _COMPOUND, _WORD, _INTEGER])})"
 
 # The stemmer's irregular words, the words it leaves alone, and those it leaves alone once they are singular.
-_IRREGULAR = {
+IRREGULAR = {
     "skis": "ski",
     "skies": "sky",
     "dying": "die",
@@ -56,11 +56,11 @@ _IRREGULAR = {
     "only": "onli",
     "singly": "singl",
 }
-_INVARIANT = ("sky", "news", "howe", "atlas", "cosmos", "bias", "andes")
-_INVARIANT_SINGULARS = ("inning", "outing", "canning", "herring", "earring", "proceed", "exceed", "succeed")
+INVARIANT = ("sky", "news", "howe", "atlas", "cosmos", "bias", "andes")
+INVARIANT_SINGULARS = ("inning", "outing", "canning", "herring", "earring", "proceed", "exceed", "succeed")
 
 # The stemmer's three layers of derivational suffixes, outermost first, and what replaces each.
-_OUTER_SUFFIXES = {
+OUTER_SUFFIXES = {
     "tional": "tion",
     "enci": "ence",
     "anci": "ance",
@@ -86,7 +86,7 @@ _OUTER_SUFFIXES = {
     "lessli": "less",
     "li": "",
 }
-_MIDDLE_SUFFIXES = {
+MIDDLE_SUFFIXES = {
     "tional": "tion",
     "ational": "ate",
     "alize": "al",
@@ -97,13 +97,13 @@ _MIDDLE_SUFFIXES = {
     "ness": "",
     "ative": "",
 }
-_INNER_SUFFIXES = dict.fromkeys(
+INNER_SUFFIXES = dict.fromkeys(
     "al ance ence er ic able ible ant ement ment ent ism ate iti ous ive ize ion".split(), ""
 )
 
 # Suffixes that go only after one of these letters, and those that must lie in the word's second region.
 _ONLY_AFTER = {"ogi": "l", "li": "cdeghkmnrt", "ion": "st"}
-_SECOND_REGION_ONLY = ("ative", *_INNER_SUFFIXES)
+_SECOND_REGION_ONLY = ("ative", *INNER_SUFFIXES)
 
 # A y that acts as a consonant is written Y while a word is stemmed.
 _SYLLABLE = "[^aeiouy]*+[aeiouy]++[^aeiouy]"
@@ -151,13 +151,13 @@ def with_lexeme(vocabulary: DataFrame) -> DataFrame:
         .withColumn("stem", _without_verb_ending(singular))
         .withColumn("stem", F.regexp_replace(stem, "(.[^aeiouy])[yY]$", "$1i"))
     )
-    for suffixes in (_OUTER_SUFFIXES, _MIDDLE_SUFFIXES, _INNER_SUFFIXES):
+    for suffixes in (OUTER_SUFFIXES, MIDDLE_SUFFIXES, INNER_SUFFIXES):
         words = words.withColumn("stem", _with_suffix_replaced(stem, suffixes))
-    is_stemmed = token.rlike(r"^[\p{L}\p{M}-]{3,}$") & ~token.isin(*_INVARIANT)
+    is_stemmed = token.rlike(r"^[\p{L}\p{M}-]{3,}$") & ~token.isin(*INVARIANT)
     lexeme = F.coalesce(
         F.when(~is_stemmed, token),
-        _table(_IRREGULAR)[token],
-        F.when(singular.isin(*_INVARIANT_SINGULARS), singular),
+        _table(IRREGULAR)[token],
+        F.when(singular.isin(*INVARIANT_SINGULARS), singular),
         F.translate(_without_silent_letter(stem), "Y", "y"),
     )
     return words.select(*vocabulary.columns, F.when(F.octet_length(token) <= _MAX_TOKEN_BYTES, lexeme).alias("lexeme"))

@@ -71,7 +71,9 @@ def refresh_mart(lake: Lake, listens: DataFrame, tracks: DataFrame, unique_ids:
     stale_months = sorted({day // 100 for day in stale_days})
     stale_facts = fact.read().where(F.col("month_key").isin(stale_months) & F.col("date_key").isin(stale_days))
 
-    rows = daily_summary(stale_facts, lake.table("dim_date").append_new(dates, "date_key").read())
+    calendar = lake.table("dim_date")
+    calendar.replace(dates.union(calendar.read()).distinct() if calendar.exists else dates)
+    rows = daily_summary(stale_facts, dates)
     if mart.exists:
         rows = rows.unionByName(mart.read().where(~date_key("full_date").isin(stale_days)))
     mart.replace(rows, fact_version=fact.version)

@@ -91,6 +91,11 @@ class Table:
     def notes(self) -> dict:
         return self._pointer.get("notes", {})
 
+    @property
+    def base_version(self) -> int:
+        """The version at which the table was last replaced or compacted."""
+        return self._pointer.get("base_version", 0)
+
     def folders(self, after_version: int = 0) -> list[str]:
         """The folders that hold the rows, or only those written after a version."""
         first = f"write={after_version + 1:08d}"
@@ -115,16 +120,23 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, keep: Callable[[str], bool]) -> Table:
         """Keep, without rewriting them, the partitions whose value `keep` accepts; `rows` replace the others."""
-        return self._add(rows, [folder for folder in self._listed if keep(folder.rpartition("=")[2])], {})
+        kept = [folder for folder in self._listed if keep(folder.rpartition("=")[2])]
+        return self._add(rows, kept, self.base_version, {})
 
     def append(self, rows: DataFrame, **notes) -> Table:
         """Add `rows`, creating the table if need be."""
-        return self._add(rows, self._listed, notes) if self.exists else self.replace(rows, **notes)
+        return self._add(rows, self._listed, self.base_version, notes) if self.exists else self.replace(rows, **notes)
 
     def append_new(self, rows: DataFrame, key: str | list[str]) -> Table:
         """Add those of `rows` whose key isn't stored yet, so that a rerun adds nothing."""
         return self.append(rows.join(self.read(), key, "left_anti") if self.exists else rows)
 
+    def compact(self, arrange: Callable[[DataFrame], DataFrame]) -> Table:
+        """Rewrite the many small appends since `base_version` as one, partitioned by `arrange`."""
+        appended = set(self.folders(self.base_version))
+        older = [folder for folder in self._listed if f"{self.path}/{folder}" not in appended]
+        return self._add(arrange(self.read(self.base_version)), older, self.version + 1, {})
+
     def empty(self, ddl: str) -> Table:
         """Make the table one without rows that has the given columns."""
         return self._publish(StructType.fromDDL(ddl), [])
@@ -137,12 +149,12 @@ class Table:
     def _schema(self) -> StructType:
         return StructType.fromJson(self._pointer["schema"])
 
-    def _add(self, rows: DataFrame, kept: list[str], notes: dict) -> Table:
+    def _add(self, rows: DataFrame, kept: list[str], base_version: int, notes: dict) -> Table:
         same_columns = dict(rows.dtypes) == {field.name: field.dataType.simpleString() for field in self._schema}
         same_layout = all(("/" in folder) == (self._partition_by is not None) for folder in kept)
         if not (same_columns and same_layout):
             raise ValueError(f"{rows} doesn't have the columns and partitioning of {self.path}")
-        return self._publish(self._schema, kept + self._write(rows), **(self.notes | notes))
+        return self._publish(self._schema, kept + self._write(rows), base_version, **(self.notes | notes))
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder, column = f"write={self.version + 1:08d}-{uuid.uuid4().hex[:8]}", self._partition_by
@@ -155,8 +167,14 @@ class Table:
             return [folder]
         return [f"{folder}/{name}" for name in Folder(self.spark, f"{self.path}/{folder}").names() if "=" in name]
 
-    def _publish(self, schema: StructType, folders: list[str], **notes) -> Table:
-        pointer = {"format": self._file_format, "schema": schema.jsonValue(), "folders": folders, "notes": notes}
+    def _publish(self, schema: StructType, folders: list[str], base_version: int | None = None, **notes) -> Table:
+        pointer = {
+            "format": self._file_format,
+            "schema": schema.jsonValue(),
+            "folders": folders,
+            "base_version": base_version or self.version + 1,
+            "notes": notes,
+        }
         self._pointers.publish(self.version + 1, pointer)
         self.version, self._pointer = self.version + 1, pointer
         return self

@@ -13,7 +13,7 @@ from listenlake.session import materialize
 from listenlake.sources.change_log import changes_to, score_writes
 from listenlake.sources.lake import Lake
 from listenlake.streaming.feeds import follow
-from listenlake.streaming.state import KeyedTable, has_batch
+from listenlake.streaming.state import KeyedTable, compact_if_due, has_batch
 
 _JOURNAL = "seq bigint, op string, board string, track_id bigint, score decimal(18,6), batch_id bigint"
 
@@ -39,6 +39,7 @@ def maintain_chart_scores(lake: Lake, log_feed: DataFrame, every: str | None = N
             recent = journal.read().where(is_recent).withColumn("is_new", F.col("batch_id") == batch_id)
             scores.amend(_rescored(scores.read(), recent), batch_id=batch_id)
         lake.table("chart_leaders").replace(leaders(scores.read()))
+        compact_if_due(journal, lambda writes: writes.repartitionByRange("seq"))
 
     return follow(changes_to(log_feed, "track_scores"), lake, "chart_scores", absorb, every)
 

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from listenlake.operators.timeseries import merge_sessions, session_pieces
-from listenlake.plans.warehouse.facts import LISTEN_COLUMNS
+from listenlake.plans.warehouse.facts import LISTEN_COLUMNS, clustered, fact_table
 from listenlake.plans.warehouse.mart import refresh_mart
 from listenlake.session import materialize
 from listenlake.sources.lake import Lake
 from listenlake.streaming.feeds import follow
-from listenlake.streaming.state import KeyedTable, has_batch
+from listenlake.streaming.state import KeyedTable, compact_if_due, has_batch
 
 SESSION_GAP = timedelta(minutes=30)
 _SESSION_KEY = ["user_id", "expires_at"]
@@ -27,8 +27,13 @@ def maintain_daily_mart(
 
     A listen whose id is stored is skipped, be it delivered again or part of a batch that is offered again.
     """
-    needed = listen_feed.select(*LISTEN_COLUMNS)
-    return follow(needed, lake, "daily_mart", lambda listens, _: refresh_mart(lake, listens, tracks), every)
+
+    def absorb(listens: DataFrame, batch_id: int) -> None:
+        refresh_mart(lake, listens, tracks)
+        # Compacted facts look new to the next refresh, which merely recomputes their days once more.
+        compact_if_due(fact_table(lake), clustered)
+
+    return follow(listen_feed.select(*LISTEN_COLUMNS), lake, "daily_mart", absorb, every)
 
 
 def maintain_sessions(

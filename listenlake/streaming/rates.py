@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from listenlake.functions.dates import timestamp
 from listenlake.sources.lake import Lake
 from listenlake.streaming.feeds import follow
-from listenlake.streaming.state import KeyedTable
+from listenlake.streaming.state import KeyedTable, compact_if_due
 
 # A call is one statement, however many rows it wrote.
 CALL = ["batch_id", "op", "changed_at"]
@@ -47,6 +47,7 @@ def maintain_write_rates(lake: Lake, log_feed: DataFrame, every: str | None = No
         calls.append(rows.distinct().join(calls.read().where(is_near), CALL, "left_anti"))
         recounted = window_rates(calls.read().where(is_near))
         rates.amend(recounted.join(window_rates(rows), _WINDOW_KEY, "left_semi"))
+        compact_if_due(calls, lambda stored: stored.repartitionByRange("changed_at", "batch_id"))
 
     return follow(log_feed.select(*CALL), lake, "write_rates", absorb, every)
 

@@ -1,8 +1,8 @@
-"""A table with one current row per key, which a batch can change without rewriting the other rows."""
+"""Tables as the state of a stream: changed batch by batch without being rewritten."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from listenlake.operators.merge import latest_per_key
 from listenlake.sources.lake import Table
 
+# After this many batches, the small files that they appended are merged.
+BATCHES_PER_MERGE = 32
+
 
 class KeyedTable:
-    """Settled rows plus appended amendments. Every `settle_after` batches the two are merged."""
+    """One current row per key: settled rows plus appended amendments, which are merged in now and then."""
 
-    def __init__(self, table: Table, keys: Sequence[str], settle_after: int = 32):
+    def __init__(self, table: Table, keys: Sequence[str]):
         self.table = table
         self._keys = list(keys)
-        self._settle_after = settle_after
 
     def create(self, ddl: str) -> None:
         """Start the table without rows, unless it exists."""
@@ -27,15 +29,14 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows. Only the amendments are shuffled, as long as their keys can be broadcast."""
         rows = self.table.read()
-        amendments = self.table.read(after_version=self._settled_version)
+        amendments = self.table.read(after_version=self.table.base_version)
         latest = latest_per_key(amendments, self._keys, "_amendment")
         settled = rows.where(F.col("_amendment") == 0).join(amendments.select(self._keys), self._keys, "left_anti")
         current = settled.unionByName(latest.where(~F.col("_removed")))
         return current.select(*rows.columns).drop("_amendment", "_removed")
 
     def replace(self, rows: DataFrame) -> None:
-        notes = self.table.notes | {"settled_version": self.table.version + 1}
-        self.table.replace(self._marked(rows, 0, removed=False), **notes)
+        self.table.replace(self._marked(rows, 0, removed=False), **self.table.notes)
 
     def amend(self, rows: DataFrame, removed: DataFrame | None = None, **notes) -> None:
         """In one step, insert or overwrite `rows` and take out the `removed` rows, whose keys are others."""
@@ -44,13 +45,9 @@ class KeyedTable:
         if removed is not None:
             amendments = amendments.unionByName(self._marked(removed, number, removed=True))
         self.table.append(amendments, **notes)
-        if number - self._settled_version >= self._settle_after:
+        if _is_due(self.table):
             self.replace(self.read())
 
-    @property
-    def _settled_version(self) -> int:
-        return self.table.notes.get("settled_version", 0)
-
     @staticmethod
     def _marked(rows: DataFrame, number: int, *, removed: bool) -> DataFrame:
         return rows.withColumns({"_amendment": F.lit(number).cast("bigint"), "_removed": F.lit(removed)})
@@ -59,3 +56,13 @@ class KeyedTable:
 def has_batch(table: Table, batch_id: int) -> bool:
     """Whether the batch is already in a table whose writes note their `batch_id`."""
     return table.notes.get("batch_id", -1) >= batch_id
+
+
+def compact_if_due(table: Table, arrange: Callable[[DataFrame], DataFrame]) -> None:
+    """Keep an append-only table from ending up as one small folder per batch."""
+    if _is_due(table):
+        table.compact(arrange)
+
+
+def _is_due(table: Table) -> bool:
+    return table.version - table.base_version >= BATCHES_PER_MERGE

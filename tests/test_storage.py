@@ -67,6 +67,16 @@ def test_appends_keep_notes_and_can_be_read_on_their_own(spark, lake):
     assert lake.table("t").notes == {"origin": "first"}
 
 
+def test_compaction_merges_the_appends_and_leaves_older_files_alone(spark, lake):
+    table = lake.table("t").replace(spark.range(1))
+    (oldest,) = table.folders()
+    for key in (1, 2, 3):
+        table.append(spark.range(key, key + 1))
+    table.compact(lambda rows: rows.coalesce(1))
+    assert tuples(table.read()) == [(0,), (1,), (2,), (3,)]
+    assert len(table.folders()) == 2 and oldest in table.folders() and table.base_version == table.version
+
+
 def test_an_append_must_match_the_stored_columns_and_partitioning(spark, lake):
     rows = frame(spark, "part string, n int", [("a", 1)])
     table = lake.table("t", partition_by="part").replace(rows)

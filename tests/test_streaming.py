@@ -47,6 +47,12 @@ class Feed:
         self.delivered += table.to_pylist()
 
 
+@pytest.fixture(autouse=True)
+def frequent_merges(monkeypatch):
+    """Merge appended files early enough for a test's last batch to do it."""
+    monkeypatch.setattr("listenlake.streaming.state.BATCHES_PER_MERGE", 3)
+
+
 @pytest.fixture
 def log_feed(spark, tmp_path):
     return Feed(spark, tmp_path / "log", CHANGE_LOG)
@@ -90,7 +96,7 @@ def test_user_replica_is_current_after_every_run(spark, awkward, lake, log_feed)
     check()
 
 
-@pytest.mark.parametrize("stop", ["live_chart_scores", "chart_leaders"])
+@pytest.mark.parametrize("stop", ["chart_journal", "live_chart_scores", "chart_leaders"])
 def test_chart_scores_ignore_order_repeats_and_stops(awkward, lake, log_feed, stop):
     log = exported_rows(awkward, "change_log")
     for _ in in_two_sittings(log_feed, log, lambda: maintain_chart_scores(lake, log_feed.stream), stop):
@@ -155,7 +161,7 @@ def test_amendments_read_the_same_before_and_after_settling(spark, lake):
     def rows(*pairs):
         return frame(spark, "key int, value string", pairs)
 
-    state = KeyedTable(lake.table("state"), ["key"], settle_after=3)
+    state = KeyedTable(lake.table("state"), ["key"])
     state.replace(rows((1, "a"), (2, "b"), (3, "c")))
     state.amend(rows((1, "changed")), removed=rows((2, "b")), batch_id=7)
     state.amend(rows((2, "back"), (4, "new")), removed=rows((3, "c")))
