@@ -75,7 +75,8 @@ def look_up(
         if index in frequent:
             rows, table = _salted(rows, table, keys, frequent[index], id_columns)
             keys = [*keys, "_salt"]
-        rows = rows.join(table.hint(strategies[index]), list(keys), how).drop("_salt")
+        hinted = table.hint(strategies[index]) if strategies[index] else table
+        rows = rows.join(hinted, list(keys), how).drop("_salt")
     return rows
 
 
@@ -95,6 +96,7 @@ def with_count(parents: DataFrame, children: DataFrame, key: str, name: str) ->
 
 
 def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table passes the size check that `look_up` makes before it broadcasts."""
     return _join_strategy(table) == "broadcast"
 
 
@@ -103,12 +105,12 @@ def stored_if_large(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
-def _join_strategy(table: DataFrame) -> str:
+def _join_strategy(table: DataFrame) -> str | None:
     """The join hint that the table's size allows, measured against `spark.sql.autoBroadcastJoinThreshold`.
 
     If all of it fits, it is broadcast. If each partition does, it is hashed, which spares sorting the rows.
-    Otherwise both sides are sorted, which can spill. Spark sizes a join as the product of its sides, but a
-    lookup table doesn't multiply its inputs, so the bytes that it reads are taken where they are fewer.
+    Otherwise there is no hint, and Spark sorts both sides, which can spill. Spark sizes a join as the product
+    of its sides, but a lookup table doesn't multiply its inputs, so the bytes that it reads count if fewer.
     """
     spark = table.sparkSession
     plan = table._jdf.queryExecution().optimizedPlan()
@@ -118,7 +120,7 @@ def _join_strategy(table: DataFrame) -> str:
     limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if size <= limit:
         return "broadcast"
-    return "shuffle_hash" if size <= limit * shuffle_partitions(spark) else "merge"
+    return "shuffle_hash" if size <= limit * shuffle_partitions(spark) else None
 
 
 def _frequent_keys(rows: DataFrame, keys: dict[int, Sequence[str]]) -> dict[int, dict[int, list[int]]]:

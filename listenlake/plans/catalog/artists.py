@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listenlake.operators.joins import keyed, look_up, optional, with_children, with_count
+from listenlake.operators.joins import keyed, look_up, optional, stored_if_large, with_children, with_count
 from listenlake.operators.ordering import nulls_last
 from listenlake.operators.subqueries import above_mean, below_any, same_as
 from listenlake.sources.lake import read_tables
@@ -83,7 +83,7 @@ def artist_origins(
     they started before some artist from `country`. `peer_of_anchor`: same country and year as the anchor.
     """
     artists, users = read_tables(spark, data_dir, "artists", "users")
-    residents = users.groupBy("country").agg(F.count("*").alias("residents"))
+    residents = stored_if_large(users.groupBy("country").agg(F.count("*").alias("residents")))
     from_country = artists.where(F.col("country") == country)
     compared = look_up(artists, optional(residents, "country")).select(
         F.col("id").alias("artist_id"),

@@ -77,7 +77,11 @@ def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
             F.regexp_count("value", F.lit('"')).alias("quotes"),
         )
 
-    lines = materialize(read("*.csv", lineSep="\n").union(read("*.json", wholetext=True)))
+    raw = read("*.csv", lineSep="\n").union(read("*.json", wholetext=True))
+    if not raw.inputFiles():
+        # Loading nothing would empty the tables, and a wrong folder is the likelier cause.
+        raise FileNotFoundError(f"{folder} has no .csv or .json files")
+    lines = materialize(raw)
     order = ["file_name", "file_block_start", "place_in_block"]
     return materialize(with_ordered(lines, order=order, record_id=row_number(), quotes_so_far=running_sum("quotes")))
 

@@ -7,7 +7,7 @@ table. Readers see the old rows or the new ones, and a job may replace the very
     <lake>/<table>/write=00000002-5f3a9c1e/month_key=202401/part-....parquet
     <lake>/<table>/_versions/00000002.json
 
-Nothing is deleted here. Data folders that the newest pointer doesn't list may be removed; pointers must stay.
+Nothing is deleted here. `Table.unused_folders` tells what an operator may remove; the pointers must stay.
 Each table takes one writer at a time.
 """
 
@@ -101,6 +101,13 @@ class Table:
         first = f"write={after_version + 1:08d}"
         return [f"{self.path}/{folder}" for folder in self._listed if folder >= first]
 
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions and stopped writes, which may go once nothing reads them any more."""
+        in_use = {folder.partition("/")[0] for folder in self._listed}
+        in_progress = f"write={self.version + 1:08d}"
+        names = Folder(self.spark, self.path).names()
+        return [f"{self.path}/{name}" for name in names if "write=" < name < in_progress and name not in in_use]
+
     def read(self, after_version: int = 0) -> DataFrame:
         """The rows, or only those written after a version."""
         if not self.exists:

@@ -194,6 +194,12 @@ def test_a_stray_quote_does_not_swallow_later_records(spark, tmp_path, max_recor
     assert_rows_match(delivery.select("table_name", "header", "body"), [("genres", "id,name", b) for b in bodies])
 
 
+def test_a_folder_without_deliverable_files_is_refused(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("nothing to load")
+    with pytest.raises(FileNotFoundError):
+        read_delivery(spark, str(tmp_path))
+
+
 def test_export_files_are_bounded_and_their_escapes_can_be_undone(spark, awkward, lake):
     export_mart_tsv(spark, awkward, lake.root)
     export_mart_tsv(spark, awkward, lake.root, lines_per_file=16)

@@ -40,6 +40,7 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, lake):
     lake.table("t").replace(before.where("id > 0"))
     assert tuples(lake.read("t")) == [(1,), (2,)]
     assert before.count() == 3
+    assert lake.table("t").unused_folders() == [os.path.dirname(urlparse(before.inputFiles()[0]).path)]
 
 
 def test_a_stopped_write_leaves_the_previous_rows(spark, lake):
