@@ -40,7 +40,7 @@ def month_start(moment: Column) -> Column:
 
 
 def to_micros(moment: Column) -> Column:
-    """Microseconds since 1970."""
+    """Microseconds since 1970. Spark skips Parquet data by such a column, but not by a zoneless timestamp."""
     return whole_quotient(moment - timestamp(_EPOCH), F.lit(MICROSECOND))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -17,6 +17,12 @@ def is_true(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def is_one_of(column: str, numbers: Collection[int]) -> Column:
+    """`isin` for long lists, which it hands to Spark in one piece rather than one literal at a time."""
+    listed = ", ".join(f"{number:d}" for number in numbers)
+    return F.expr(f"`{column}` IN ({listed})") if numbers else F.lit(False)
+
+
 def has_all(items: Column, wanted: Sequence) -> Column:
     """Whether the array holds every wanted value."""
     return reduce(and_, [is_true(F.array_contains(items, value)) for value in wanted], items.isNotNull())

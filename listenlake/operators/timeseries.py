@@ -129,11 +129,10 @@ def session_pieces(events: DataFrame, *, key: str, time: str, gap: timedelta) ->
     )
 
 
-def merge_sessions(pieces: DataFrame, key: str) -> DataFrame:
-    """Join the pieces or sessions of a key that overlap or touch."""
+def merge_sessions(pieces: DataFrame, key: str, *also: Column) -> DataFrame:
+    """Join the pieces or sessions of a key that overlap or touch. `also` are further aggregates over each."""
     seconds = (F.col("expires_at") - F.col("started_at")).cast("decimal(18,6)")
     session = F.session_window("started_at", F.make_interval(secs=seconds)).alias("session")
-    merged = pieces.groupBy(key, session).agg(F.sum("events").alias("events"))
-    return merged.select(
-        key, F.col("session.start").alias("started_at"), F.col("session.end").alias("expires_at"), "events"
-    )
+    merged = pieces.groupBy(key, session).agg(F.sum("events").alias("events"), *also)
+    bounds = {"started_at": F.col("session.start"), "expires_at": F.col("session.end")}
+    return merged.withColumns(bounds).drop("session")

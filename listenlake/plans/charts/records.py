@@ -45,7 +45,7 @@ def session_key_expiry(
 ) -> DataFrame:
     """Whether each user's session key is alive at `as_of`, with its value and the whole seconds it has left.
 
-    Every listen sets the key to its device and renews it. Only listens young enough to matter are read.
+    Every listen sets the key to its device and renews it. Only listens young enough to matter are shuffled.
     """
     users, listens = read_tables(spark, data_dir, "users", "listening_history")
     oldest_alive = timestamp(as_of - timedelta(days=lifetime_days))

@@ -33,7 +33,7 @@ def trailing_sales(sales: DataFrame, months: int = 1, dates: DataFrame | None =
     """One row of totals for the sales (sale_date, quantity, price) since `months` before the newest one.
 
     The start is found first, from `dates` if that is a cheaper source of the same sale dates. As a literal
-    it then reaches the scan, which skips the older files.
+    it then filters the sales right at the scan, before any join that they are built with.
     """
     (start,) = (sales if dates is None else dates).agg(months_before(F.max("sale_date"), months)).first()
     period_start = timestamp(start) if start else F.lit(None).cast("timestamp_ntz")

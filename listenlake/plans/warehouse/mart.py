@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listenlake.functions.dates import calendar_columns, date_key
+from listenlake.functions.dates import calendar_columns
 from listenlake.functions.numbers import percentage
+from listenlake.functions.predicates import is_one_of
 from listenlake.plans.warehouse.dimensions import dim_date, dim_genre, dim_track, dim_user
 from listenlake.plans.warehouse.facts import clustered, fact_listening_monthly, fact_table, listening_facts
 from listenlake.session import materialize, run_together
@@ -68,14 +69,14 @@ def refresh_mart(lake: Lake, listens: DataFrame, tracks: DataFrame, unique_ids:
     dates = gains.select(*calendar_columns(F.col("full_date")))
     # One number per calendar day. As literals they prune partitions and row groups of the fact.
     stale_days = [row.date_key for row in dates.select("date_key").collect()]
-    stale_months = sorted({day // 100 for day in stale_days})
-    stale_facts = fact.read().where(F.col("month_key").isin(stale_months) & F.col("date_key").isin(stale_days))
+    stale_months = {day // 100 for day in stale_days}
+    stale_facts = fact.read().where(is_one_of("month_key", stale_months) & is_one_of("date_key", stale_days))
 
     calendar = lake.table("dim_date")
     calendar.replace(dates.union(calendar.read()).distinct() if calendar.exists else dates)
     rows = daily_summary(stale_facts, dates)
     if mart.exists:
-        rows = rows.unionByName(mart.read().where(~date_key("full_date").isin(stale_days)))
+        rows = rows.unionByName(mart.read().join(gains, "full_date", "left_anti"))
     mart.replace(rows, fact_version=fact.version)
     return mart.read().join(gains, "full_date", "left").fillna(0, ["added_listens"])
 

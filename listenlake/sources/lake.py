@@ -110,12 +110,11 @@ class Table:
 
     def read(self, after_version: int = 0) -> DataFrame:
         """The rows, or only those written after a version."""
-        if not self.exists:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
-        rows = self.spark.read.load(
-            self.folders(after_version), self._pointer["format"], self._schema, basePath=self.path
-        )
-        return rows.select(*self._schema.names)
+        return self._load(self.folders(after_version))
+
+    def read_partition(self, value: object) -> DataFrame:
+        """The rows of one partition. The others aren't even listed."""
+        return self._load([folder for folder in self.folders() if folder.endswith(f"={value}")])
 
     def replace(self, rows: DataFrame, **notes) -> Table:
         """Make `rows` the whole table."""
@@ -156,6 +155,12 @@ class Table:
     def _schema(self) -> StructType:
         return StructType.fromJson(self._pointer["schema"])
 
+    def _load(self, folders: list[str]) -> DataFrame:
+        if not self.exists:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        rows = self.spark.read.load(folders, self._pointer["format"], self._schema, basePath=self.path)
+        return rows.select(*self._schema.names)
+
     def _add(self, rows: DataFrame, kept: list[str], base_version: int, notes: dict) -> Table:
         same_columns = dict(rows.dtypes) == {field.name: field.dataType.simpleString() for field in self._schema}
         same_layout = all(("/" in folder) == (self._partition_by is not None) for folder in kept)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from listenlake.functions.dates import to_micros
 from listenlake.operators.timeseries import merge_sessions, session_pieces
 from listenlake.plans.warehouse.facts import LISTEN_COLUMNS, clustered, fact_table
 from listenlake.plans.warehouse.mart import refresh_mart
@@ -17,7 +18,8 @@ from listenlake.streaming.feeds import follow
 from listenlake.streaming.state import KeyedTable, compact_if_due, has_batch
 
 SESSION_GAP = timedelta(minutes=30)
-_SESSION_KEY = ["user_id", "expires_at"]
+_SESSIONS = "user_id bigint, started_at timestamp_ntz, expires_at timestamp_ntz, events bigint, expiry_micros bigint"
+_SESSION_KEY = ["user_id", "expiry_micros"]
 
 
 def maintain_daily_mart(
@@ -45,31 +47,40 @@ def maintain_sessions(
     listen can't be affected and aren't read.
     """
     sessions = _sessions(lake)
-    sessions.create("user_id bigint, started_at timestamp_ntz, expires_at timestamp_ntz, events bigint")
+    sessions.create(_SESSIONS)
 
     def absorb(listens: DataFrame, batch_id: int) -> None:
         if has_batch(sessions.table, batch_id):
             return
         pieces = materialize(session_pieces(listens, key="user_id", time="listened_at", gap=gap))
-        within_reach = materialize(
+        (earliest,) = pieces.agg(to_micros(F.min("started_at"))).first()
+        within_reach = (
             sessions.read()
-            .where(F.col("expires_at") >= pieces.agg(F.min("started_at")).scalar())
+            .where(F.col("expiry_micros") >= earliest)
             .join(pieces.select("user_id").distinct(), "user_id", "left_semi")
+            .withColumn("stored_expiry", F.col("expires_at"))
         )
-        merged = merge_sessions(within_reach.unionByName(pieces), "user_id")
-        sessions.amend(
-            merged.join(within_reach, merged.columns, "left_anti"),
-            removed=within_reach.join(merged, _SESSION_KEY, "left_anti"),
-            batch_id=batch_id,
+        merged = merge_sessions(
+            within_reach.unionByName(pieces, allowMissingColumns=True),
+            "user_id",
+            F.bool_or(F.col("stored_expiry").isNull()).alias("has_new_listens"),
+            F.collect_list("stored_expiry").alias("replaces"),
         )
+        changed = materialize(merged.where("has_new_listens").drop("has_new_listens"))
+        absorbed = changed.withColumn("expires_at", F.explode(F.array_remove("replaces", F.col("expires_at"))))
+        sessions.amend(_as_stored(changed), removed=_as_stored(absorbed), batch_id=batch_id)
 
     return follow(listen_feed.select("user_id", "listened_at").dropna(), lake, "sessions", absorb, every)
 
 
 def listening_sessions(lake: Lake) -> DataFrame:
     """(user_id, started_at, expires_at, listens) of every session so far, those still open included."""
-    return _sessions(lake).read().withColumnRenamed("events", "listens")
+    return _sessions(lake).read().drop("expiry_micros").withColumnRenamed("events", "listens")
+
+
+def _as_stored(sessions: DataFrame) -> DataFrame:
+    return sessions.drop("replaces").withColumn("expiry_micros", to_micros(F.col("expires_at")))
 
 
 def _sessions(lake: Lake) -> KeyedTable:
-    return KeyedTable(lake.table("listening_sessions", sort_by=["expires_at"]), _SESSION_KEY)
+    return KeyedTable(lake.table("listening_sessions", sort_by=["expiry_micros"]), _SESSION_KEY)

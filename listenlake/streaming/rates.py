@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from listenlake.functions.dates import timestamp
+from listenlake.functions.dates import MICROSECOND, to_micros
 from listenlake.sources.lake import Lake
 from listenlake.streaming.feeds import follow
 from listenlake.streaming.state import KeyedTable, compact_if_due
@@ -33,23 +33,24 @@ def maintain_write_rates(lake: Lake, log_feed: DataFrame, every: str | None = No
     Each call is stored once, and the windows that a batch touches are counted anew from the stored calls of
     that time. Neither step is changed by being repeated.
     """
-    calls, rates = lake.table("write_calls", sort_by=["changed_at"]), _rates(lake)
+    feed = log_feed.select(*CALL, to_micros(F.col("changed_at")).alias("micros"))
+    calls, rates = lake.table("write_calls", sort_by=["micros"]), _rates(lake)
     if not calls.exists:
-        calls.empty(log_feed.select(*CALL).schema.toDDL())
+        calls.empty(feed.schema.toDDL())
     rates.create("op string, window_start timestamp_ntz, calls bigint, calls_per_second double")
 
     def absorb(rows: DataFrame, batch_id: int) -> None:
-        first, last = rows.agg(F.min("changed_at"), F.max("changed_at")).first()
+        first, last = rows.agg(F.min("micros"), F.max("micros")).first()
         if first is None:
             return
-        reach = timedelta(seconds=_WINDOW_SECONDS)
-        is_near = F.col("changed_at").between(timestamp(first - reach), timestamp(last + reach))
+        reach = timedelta(seconds=_WINDOW_SECONDS) // MICROSECOND
+        is_near = F.col("micros").between(first - reach, last + reach)
         calls.append(rows.distinct().join(calls.read().where(is_near), CALL, "left_anti"))
         recounted = window_rates(calls.read().where(is_near))
         rates.amend(recounted.join(window_rates(rows), _WINDOW_KEY, "left_semi"))
-        compact_if_due(calls, lambda stored: stored.repartitionByRange("changed_at", "batch_id"))
+        compact_if_due(calls, lambda stored: stored.repartitionByRange("micros", "batch_id"))
 
-    return follow(log_feed.select(*CALL), lake, "write_rates", absorb, every)
+    return follow(feed, lake, "write_rates", absorb, every)
 
 
 def write_rates(lake: Lake) -> DataFrame:

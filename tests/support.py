@@ -95,6 +95,14 @@ def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows a query on a single table takes out of its files."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def tuples(result: DataFrame | pa.Table | Iterable) -> list[tuple]:
     """A result's rows in a fixed order that floating-point noise hardly affects."""
     if isinstance(result, DataFrame):

@@ -12,7 +12,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from listenlake.plans.storage.clustering import table_footprint
+from listenlake.plans.search.attributes import attribute_postings
+from listenlake.plans.search.text import track_search_terms
+from listenlake.plans.storage.clustering import clustered_track_lookups, table_footprint
 from listenlake.plans.storage.partitions import (
     partition_likes_by_user,
     partition_listens_by_year,
@@ -23,7 +25,16 @@ from listenlake.schemas import EXPORT_TIME
 from listenlake.session import materialize, run_together, transient_steps, work_folder
 from listenlake.sources.layouts import read_between, read_equal, stored_layout, write_sorted
 from listenlake.sources.lease import AlreadyRunning, exclusive_run
-from tests.support import assert_rows_match, exported_rows, frame, settings, stopped_at, tuples, write_exports
+from tests.support import (
+    assert_rows_match,
+    exported_rows,
+    frame,
+    rows_scanned,
+    settings,
+    stopped_at,
+    tuples,
+    write_exports,
+)
 
 
 def spoil_partitions_except(table, kept: str) -> None:
@@ -185,6 +196,24 @@ def test_sorted_files_cover_disjoint_ranges_even_if_one_value_dominates(spark, l
     assert in_sequence == sorted(in_sequence)
 
 
+def test_lookups_skip_most_of_a_clustered_table_or_index(spark, lake, tmp_path):
+    tracks = [
+        dict(id=i, title=f"w{i}", play_count=i * 7919 % 4000, artist_id=2 * i, tags=[f"t{i}"]) for i in range(4000)
+    ]
+    data = write_exports(tmp_path, tracks=tracks)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        for job in (clustered_track_lookups, track_search_terms, attribute_postings):
+            job(spark, data, lake.root)
+    lookups = [
+        ("tracks_clustered", "play_count > 3900"),
+        ("tracks_clustered", "artist_id = 4000"),
+        ("track_term_index", "term = 'w2000'"),
+        ("track_attribute_index", "attribute = 'tag' AND value = 't2000'"),
+    ]
+    for table, condition in lookups:
+        assert 0 < rows_scanned(lake.read(table).where(condition)) < len(tracks) / 3, condition
+
+
 def test_footprint_matches_the_files_on_disk(spark, data_dir, lake):
     measured = table_footprint(spark, data_dir, lake.root)
 

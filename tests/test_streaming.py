@@ -1,6 +1,7 @@
 """Each stream is fed in pieces, stopped in the middle of a batch and resumed, and checked along the way."""
 
 import random
+import re
 from collections import Counter
 from datetime import datetime, timedelta
 
@@ -26,7 +27,7 @@ from listenlake.streaming.replication import (
 )
 from listenlake.streaming.state import KeyedTable
 from tests.slow_replay import replay, replay_scores
-from tests.support import assert_rows_match, exported_rows, frame, stopped_at, tuples, write_rows
+from tests.support import assert_rows_match, exported_rows, frame, plan_of, stopped_at, tuples, write_rows
 
 HALF_HOUR = timedelta(minutes=30)
 
@@ -173,6 +174,14 @@ def test_amendments_read_the_same_before_and_after_settling(spark, lake):
     assert state.table.notes["batch_id"] == 7
 
 
+def test_a_filter_on_the_key_reaches_every_scan_of_a_keyed_table(spark, lake):
+    state = KeyedTable(lake.table("state"), ["id"])
+    state.replace(frame(spark, "id bigint, value int", [(1, 1)]))
+    state.amend(frame(spark, "id bigint, value int", [(9, 9)]))
+    scans = re.findall("PushedFilters: .*", plan_of(state.read().where("id >= 5")))
+    assert len(scans) == 3 and all("GreaterThanOrEqual(id,5)" in scan for scan in scans)
+
+
 def emitted(lake, stream):
     checkpointed(stream, lake, "live", None).format("parquet").start(f"{lake.root}/live").awaitTermination()
     rows = lake.spark.read.schema(stream.schema).parquet(f"{lake.root}/live")
