@@ -36,9 +36,12 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         stream = self._fs.create(self._child(name))
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
