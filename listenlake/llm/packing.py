@@ -7,10 +7,11 @@ histogram, whose size the capacity bounds, and Spark then deals the pieces of ea
 
 from __future__ import annotations
 
+import os
 from collections import Counter
-from collections.abc import Iterator, Mapping
-from functools import partial
-from itertools import chain, repeat
+from collections.abc import Callable, Iterator, Mapping
+from functools import lru_cache, partial
+from itertools import chain, islice, repeat
 from pathlib import Path
 
 import numpy as np
@@ -27,7 +28,7 @@ _ID_TYPE = np.dtype("<u4")
 
 _TEXT_BYTES_AT_ONCE = 2**18
 _WORDS_PER_CALL = 256
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 650_000
 
 
 def tokenize_into_pieces(
@@ -133,10 +134,7 @@ def _places(histogram: Mapping[int, int], capacity: int) -> pa.Table:
 
 
 def _tokenize(definition: str, word_by_word: bool, end_id: int, capacity: int, texts: Iterator) -> Iterator[tuple]:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    encode = _WordCache(tokenizer).encode if word_by_word else partial(_encode, tokenizer)
+    encode = _encoder(definition, word_by_word)
     end, width = np.array(end_id, _ID_TYPE).tobytes(), _ID_TYPE.itemsize
     for batch in in_batches(texts, _TEXT_BYTES_AT_ONCE, lambda text: len(text.content) + 1):
         for text, ids in zip(batch, encode([text.content for text in batch])):
@@ -146,6 +144,16 @@ def _tokenize(definition: str, word_by_word: bool, end_id: int, capacity: int, t
                 yield text.id, piece, start, len(part) // width, part
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str, word_by_word: bool) -> Callable[[list[bytes]], list[bytes]]:
+    """One tokenizer for all tasks of a Python worker, on one thread because Spark already fills the cores."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return _WordCache(tokenizer).encode if word_by_word else partial(_encode, tokenizer)
+
+
 def _encode(tokenizer: Tokenizer, texts: list[bytes]) -> list[bytes]:
     encodings = tokenizer.encode_batch_fast([text.decode(errors="replace") for text in texts], add_special_tokens=False)
     return [np.array(encoding.ids, _ID_TYPE).tobytes() for encoding in encodings]
@@ -162,7 +170,8 @@ class _WordCache:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if len(self._ids) > _CACHED_WORDS:
-            self._ids.clear()
+            # Common words are met first, so the older half is the one worth keeping.
+            self._ids = dict(islice(self._ids.items(), _CACHED_WORDS // 2))
         words = [text.split() for text in texts]
         self._learn(list(set(chain.from_iterable(words)).difference(self._ids)))
         return [b"".join(map(self._ids.__getitem__, text)) for text in words]
