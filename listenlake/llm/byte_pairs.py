@@ -13,7 +13,8 @@ import re
 import struct
 import sys
 from collections.abc import Callable, Iterator, Mapping
-from functools import cache, cached_property
+from functools import cache, cached_property, lru_cache
+from itertools import islice
 from pathlib import Path
 
 import ahocorasick
@@ -30,7 +31,7 @@ from listenlake.llm.common.tasks import map_values
 GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NEVER = sys.maxsize
-_MEMO_ENTRIES = 400_000
+_MEMO_ENTRIES = 600_000
 _LONGEST_MEMO_KEY = 64
 
 
@@ -57,9 +58,8 @@ class BytePairCodec:
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self._tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
-    def __getstate__(self) -> dict:
-        """Tasks build their own automaton and memos."""
-        return {name: getattr(self, name) for name in ("_ranks", "_pattern", "_too_new")}
+    def __reduce__(self) -> tuple:
+        return _worker_codec, (tuple(self._ranks.items()), self._pattern.pattern)
 
     @cached_property
     def _encoded(self) -> Mapping[str, bytes]:
@@ -93,8 +93,14 @@ def decode_ids(
     return documents.withColumn(bytes_column, map_values(codec.decode, "binary", F.coalesce(ids_column, F.lit(b""))))
 
 
+@lru_cache(maxsize=1)
+def _worker_codec(ranks: tuple[tuple[bytes, int], ...], pattern: str) -> BytePairCodec:
+    """All tasks of a Python worker share one automaton and its memos."""
+    return BytePairCodec(dict(ranks), pattern)
+
+
 class _Memo(dict):
-    """The results of a function for short keys. It starts afresh when it is full, which bounds its memory."""
+    """The results of a function for short keys. When it is full it keeps the older half, the commoner keys."""
 
     def __init__(self, function: Callable):
         self._function = function
@@ -103,7 +109,9 @@ class _Memo(dict):
         value = self._function(key)
         if len(key) <= _LONGEST_MEMO_KEY:
             if len(self) >= _MEMO_ENTRIES:
+                older = list(islice(self.items(), _MEMO_ENTRIES // 2))
                 self.clear()
+                self.update(older)
             self[key] = value
         return value
 
