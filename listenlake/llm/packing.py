@@ -8,14 +8,15 @@ histogram, whose size the capacity bounds, and Spark then deals the pieces of ea
 from __future__ import annotations
 
 import os
-from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
-from functools import lru_cache, partial
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping
+from functools import cached_property, partial
 from itertools import chain, islice, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
@@ -28,7 +29,7 @@ _ID_TYPE = np.dtype("<u4")
 
 _TEXT_BYTES_AT_ONCE = 2**18
 _WORDS_PER_CALL = 256
-_CACHED_WORDS = 650_000
+_CACHED_WORDS = 900_000
 
 
 def tokenize_into_pieces(
@@ -50,7 +51,10 @@ def tokenize_into_pieces(
     only if, the tokenizer splits at white space and drops it.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), utf8(text_column).alias("content"))
-    tokenize = partial(_tokenize, Path(tokenizer_file).read_text(encoding="utf-8"), word_by_word, end_id, capacity)
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    encoder = _WordEncoder(definition) if word_by_word else _TextEncoder(definition)
+    # A worker keeps a broadcast value, and with it the words it has seen, for as long as its tasks use it.
+    tokenize = partial(_tokenize, documents.sparkSession.sparkContext.broadcast(encoder), end_id, capacity)
     pieces = map_rows(texts, tokenize, "id long, piece int, start long, length long, ids binary")
     return pieces.withColumnRenamed("id", id_column)
 
@@ -133,51 +137,64 @@ def _places(histogram: Mapping[int, int], capacity: int) -> pa.Table:
     return pa.table(list(np.array(places, np.int64).reshape(-1, len(names)).T), names)
 
 
-def _tokenize(definition: str, word_by_word: bool, end_id: int, capacity: int, texts: Iterator) -> Iterator[tuple]:
-    encode = _encoder(definition, word_by_word)
+def _tokenize(encoder: Broadcast, end_id: int, capacity: int, texts: Iterator) -> Iterator[tuple]:
     end, width = np.array(end_id, _ID_TYPE).tobytes(), _ID_TYPE.itemsize
     for batch in in_batches(texts, _TEXT_BYTES_AT_ONCE, lambda text: len(text.content) + 1):
-        for text, ids in zip(batch, encode([text.content for text in batch])):
+        for text, ids in zip(batch, encoder.value.encode([text.content for text in batch])):
             ids += end
             for piece, start in enumerate(range(0, len(ids) // width, capacity)):
                 part = ids[start * width : (start + capacity) * width]
                 yield text.id, piece, start, len(part) // width, part
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str, word_by_word: bool) -> Callable[[list[bytes]], list[bytes]]:
-    """One tokenizer for all tasks of a Python worker, on one thread because Spark already fills the cores."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return _WordCache(tokenizer).encode if word_by_word else partial(_encode, tokenizer)
+class _TextEncoder:
+    def __init__(self, definition: str):
+        self._definition = definition
 
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        decoded = [text.decode(errors="replace") for text in texts]
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return [np.array(encoding.ids, _ID_TYPE).tobytes() for encoding in encodings]
 
-def _encode(tokenizer: Tokenizer, texts: list[bytes]) -> list[bytes]:
-    encodings = tokenizer.encode_batch_fast([text.decode(errors="replace") for text in texts], add_special_tokens=False)
-    return [np.array(encoding.ids, _ID_TYPE).tobytes() for encoding in encodings]
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        """It runs on one thread, because Spark's tasks already fill the cores."""
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
 
-class _WordCache:
+class _WordEncoder(_TextEncoder):
     """Sends only unseen words to the tokenizer, many in a call, with an added token for line breaks between them."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        self._tokenizer = tokenizer
-        self._separator = tokenizer.token_to_id("\n")
-        self._ids: dict[bytes, bytes] = {}
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        self._ids = defaultdict(bytearray)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Each word is looked up once. An unseen one gets an empty buffer, which is filled before it is used."""
+        known = len(self._ids)
+        parts = [list(map(self._ids.__getitem__, text.split())) for text in texts]
+        self._learn(list(islice(reversed(self._ids), len(self._ids) - known)))
         if len(self._ids) > _CACHED_WORDS:
-            # Common words are met first, so the older half is the one worth keeping.
-            self._ids = dict(islice(self._ids.items(), _CACHED_WORDS // 2))
-        words = [text.split() for text in texts]
-        self._learn(list(set(chain.from_iterable(words)).difference(self._ids)))
-        return [b"".join(map(self._ids.__getitem__, text)) for text in words]
+            # Common words are met first, so the newest are the ones to forget.
+            while len(self._ids) > 0.75 * _CACHED_WORDS:
+                self._ids.popitem()
+        return list(map(b"".join, parts))
+
+    @cached_property
+    def _separator(self) -> int:
+        self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        return self._tokenizer.token_to_id("\n")
 
     def _learn(self, words: list[bytes]) -> None:
+        separator, width = self._separator, _ID_TYPE.itemsize
         lines = [b"\n".join(words[i : i + _WORDS_PER_CALL]) + b"\n" for i in range(0, len(words), _WORDS_PER_CALL)]
-        ids, width = b"".join(_encode(self._tokenizer, lines)), _ID_TYPE.itemsize
-        ends = (np.flatnonzero(np.frombuffer(ids, _ID_TYPE) == self._separator) * width).tolist()
-        self._ids.update(zip(words, [ids[start + width : end] for start, end in zip([-width, *ends], ends)]))
+        ids = b"".join(super().encode(lines))
+        ends = (np.flatnonzero(np.frombuffer(ids, _ID_TYPE) == separator) * width).tolist()
+        for word, start, end in zip(words, [-width, *ends], ends):
+            word_ids = ids[start + width : end]
+            self._ids[word].extend(word_ids)
+            self._ids[word] = word_ids
