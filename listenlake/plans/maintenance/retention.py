@@ -37,7 +37,7 @@ def purge_old_listens(
     retained = lake.table("listening_history", partition_by=F.coalesce(month_key(time), F.lit(_UNDATED)))
     if lake.holds("listening_history", data_dir) and retained.notes.get("by_month"):
         (cutoff_month,) = spark.range(1).select(month_key(cutoff)).first()
-        rest_of_month = retained.read_partition(cutoff_month).where(time >= cutoff)
+        rest_of_month = retained.read_partitions([cutoff_month]).where(time >= cutoff)
         retained.replace_partitions(rest_of_month, keep=lambda month: int(month) > cutoff_month)
     else:
         retained.replace(listens.where(time.isNull() | (time >= cutoff)), by_month=True)

@@ -13,11 +13,12 @@ Each table takes one writer at a time.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,7 +77,7 @@ class Table:
     ):
         self.spark = spark
         self.path = path
-        self._partition_by = partition_by
+        self.partition_by = partition_by
         self._sort_by = sort_by
         self._file_format = file_format
         self._options = options or {}
@@ -102,19 +103,26 @@ class Table:
         return [f"{self.path}/{folder}" for folder in self._listed if folder >= first]
 
     def unused_folders(self) -> list[str]:
-        """The folders of earlier versions and stopped writes, which may go once nothing reads them any more."""
-        in_use = {folder.partition("/")[0] for folder in self._listed}
+        """The folders of earlier versions, replaced partitions and stopped writes. They may go once unread."""
+        listed = set(self._listed)
+        in_use = {folder.partition("/")[0] for folder in listed}
         in_progress = f"write={self.version + 1:08d}"
-        names = Folder(self.spark, self.path).names()
-        return [f"{self.path}/{name}" for name in names if "write=" < name < in_progress and name not in in_use]
+        unused = [name for name in self._names() if "write=" < name < in_progress and name not in in_use]
+        for write in in_use - listed:
+            unused += [folder for folder in self._partitions(write) if folder not in listed]
+        return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
     def read(self, after_version: int = 0) -> DataFrame:
         """The rows, or only those written after a version."""
         return self._load(self.folders(after_version))
 
-    def read_partition(self, value: object) -> DataFrame:
-        """The rows of one partition. The others aren't even listed."""
-        return self._load([folder for folder in self.folders() if folder.endswith(f"={value}")])
+    def partition_values(self) -> set[str]:
+        return {folder.rpartition("=")[2] for folder in self._listed}
+
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        """The rows of some partitions. The others aren't even listed."""
+        wanted = set(map(str, values))
+        return self._load([folder for folder in self.folders() if folder.rpartition("=")[2] in wanted])
 
     def replace(self, rows: DataFrame, **notes) -> Table:
         """Make `rows` the whole table."""
@@ -124,10 +132,10 @@ class Table:
         """Write `rows` out of sight, and return the function that takes notes and makes them the whole table."""
         return partial(self._publish, rows.schema, self._write(rows))
 
-    def replace_partitions(self, rows: DataFrame, keep: Callable[[str], bool]) -> Table:
+    def replace_partitions(self, rows: DataFrame, keep: Callable[[str], bool], **notes) -> Table:
         """Keep, without rewriting them, the partitions whose value `keep` accepts; `rows` replace the others."""
         kept = [folder for folder in self._listed if keep(folder.rpartition("=")[2])]
-        return self._add(rows, kept, self.base_version, {})
+        return self._add(rows, kept, self.base_version, notes)
 
     def append(self, rows: DataFrame, **notes) -> Table:
         """Add `rows`, creating the table if need be."""
@@ -163,21 +171,25 @@ class Table:
 
     def _add(self, rows: DataFrame, kept: list[str], base_version: int, notes: dict) -> Table:
         same_columns = dict(rows.dtypes) == {field.name: field.dataType.simpleString() for field in self._schema}
-        same_layout = all(("/" in folder) == (self._partition_by is not None) for folder in kept)
+        same_layout = all(("/" in folder) == (self.partition_by is not None) for folder in kept)
         if not (same_columns and same_layout):
             raise ValueError(f"{rows} doesn't have the columns and partitioning of {self.path}")
         return self._publish(self._schema, kept + self._write(rows), base_version, **(self.notes | notes))
 
     def _write(self, rows: DataFrame) -> list[str]:
-        folder, column = f"write={self.version + 1:08d}-{uuid.uuid4().hex[:8]}", self._partition_by
+        folder, column = f"write={self.version + 1:08d}-{uuid.uuid4().hex[:8]}", self.partition_by
         if isinstance(column, Column):
             rows, column = rows.withColumn("partition", column), "partition"
         if self._sort_by:
             rows = rows.sortWithinPartitions(*filter(None, [column, *self._sort_by]))
         rows.write.save(f"{self.path}/{folder}", self._file_format, partitionBy=column, **self._options)
-        if column is None:
-            return [folder]
-        return [f"{folder}/{name}" for name in Folder(self.spark, f"{self.path}/{folder}").names() if "=" in name]
+        return [folder] if column is None else self._partitions(folder)
+
+    def _partitions(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self._names(write) if "=" in name]
+
+    def _names(self, folder: str = "") -> list[str]:
+        return Folder(self.spark, f"{self.path}/{folder}").names()
 
     def _publish(self, schema: StructType, folders: list[str], base_version: int | None = None, **notes) -> Table:
         pointer = {
@@ -213,6 +225,12 @@ class Lake:
             return table.read()
         return self.spark.read.schema(SCHEMAS[name].ddl).parquet(f"{self.root}/{name}.parquet")
 
+    def stamp(self, name: str) -> str:
+        """A value that changes whenever the table `name` does. What is derived from the table notes it."""
+        export = Folder(self.spark, f"{self.root}/{name}.parquet")
+        state = [sorted(self.read(name).inputFiles()), export.modified_times()]
+        return hashlib.sha256(json.dumps(state, sort_keys=True).encode()).hexdigest()
+
     def holds(self, name: str, data_dir: str) -> bool:
         """Whether reading `name` from `data_dir` gives this lake's own table, which a job can then amend."""
         return Lake(self.spark, data_dir).root == self.root and self.table(name).exists

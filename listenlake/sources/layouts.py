@@ -96,7 +96,9 @@ def write_partitioned(lake: Lake, name: str, rows: DataFrame, layout: Layout) ->
     return table.replace(labelled, layout=type(layout).__name__, layout_arguments=asdict(layout))
 
 
-def write_sorted(lake: Lake, name: str, rows: DataFrame, order: Sequence[str], bloom: Sequence[str] = ()) -> Table:
+def write_sorted(
+    lake: Lake, name: str, rows: DataFrame, order: Sequence[str], bloom: Sequence[str] = (), **notes
+) -> Table:
     """Replace a table with `rows` laid out for selective filters, as an index would serve them.
 
     Files cover disjoint ranges of `order`, so their statistics rule most of them out. End it with an id, so
@@ -104,7 +106,13 @@ def write_sorted(lake: Lake, name: str, rows: DataFrame, order: Sequence[str], b
     """
     options = {f"parquet.bloom.filter.enabled#{column}": True for column in bloom}
     options["parquet.bloom.filter.adaptive.enabled"] = True
-    return lake.table(name, sort_by=order, options=options).replace(rows.repartitionByRange(*order))
+    return lake.table(name, sort_by=order, options=options).replace(rows.repartitionByRange(*order), **notes)
+
+
+def current_sorted(lake: Lake, name: str, rows: DataFrame, order: Sequence[str], source: str) -> Table:
+    """The stored table if it was made from the input whose `Lake.stamp` is `source`, else `rows` written anew."""
+    table = lake.table(name)
+    return table if table.notes.get("source") == source else write_sorted(lake, name, rows, order, source=source)
 
 
 def stored_layout(table: Table) -> Layout:
