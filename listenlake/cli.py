@@ -5,9 +5,10 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,10 +91,12 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
-    """Offer a job's keyword parameter as an option, if its values can be written as one word."""
+    """Offer a job's keyword parameter as an option, if its values can be written as one word or as JSON."""
     flag = f"--{name.replace('_', '-')}"
     if default is None:
         command.add_argument(flag)
+    elif isinstance(default, (Mapping, tuple)):
+        command.add_argument(flag, type=json.loads, default=default, metavar="JSON")
     elif isinstance(default, bool):
         command.add_argument(flag, action="store_true")
     elif isinstance(default, (int, float, str, date)):

@@ -8,6 +8,7 @@ from pyspark.sql.types import BooleanType, DataType, StringType, StructType, Tim
 
 # One CSV cell, quoted or bare. Possessive quantifiers keep long cells from backtracking.
 _CELL = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
+_IN_QUOTES = r'(?:[^"]++|"")*+'
 
 # The written forms that a delivered value of each type may take.
 _INTEGER = r"-?[0-9]+"
@@ -48,6 +49,16 @@ def csv_cells(record: Column) -> Column:
     return F.transform(written, decode)
 
 
+def ends_in_quoted_cell(line: Column) -> Column:
+    """Whether a line that starts a CSV record leaves a cell open. Only a quote at a cell's start opens it."""
+    return line.contains('"') & line.rlike(rf'\A(?:(?:"{_IN_QUOTES}"|(?!"))[^,]*+,)*+"{_IN_QUOTES}\z')
+
+
+def continues_quoted_cell(line: Column) -> Column:
+    """Whether a line can go on with an open cell: it doesn't close the cell, or closes it where a cell may end."""
+    return ~line.contains('"') | line.rlike(rf'\A{_IN_QUOTES}(?:\z|",|"\r?\z)')
+
+
 def typed_value(text: Column, type_name: str) -> Column:
     """The text as a value of the type, or null if it isn't written in that type's form or doesn't fit."""
     if type_name == "string":

@@ -88,6 +88,29 @@ def lead(column: str) -> Measure:
     return _neighbour(column, F.min_by, F.lead)
 
 
+def switch_state(if_off: Column, if_on: Column) -> Measure:
+    """Whether a switch is on before the row. It starts off, and each row says what it becomes from either state.
+
+    So a row sets the switch, toggles it or leaves it, and the state is the last setting plus the toggles since.
+    """
+    setting, toggles = F.when(if_off == if_on, if_on.cast("int")), if_off & ~if_on
+
+    def before(setting: Column, toggles: Column, window: WindowSpec, initial: Column) -> Column:
+        toggled = _or_zero(_sum_before(toggles, window))
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.last(setting - toggled, ignorenulls=True).over(earlier), initial) + toggled
+
+    set_at = F.when(setting.isNotNull(), F.col("_place"))
+    since = F.filter(
+        F.collect_list(F.when(toggles, F.col("_place"))), lambda place: F.coalesce(place > F.max(set_at), F.lit(True))
+    )
+    return Measure(
+        F.struct(F.max_by(setting, set_at).alias("setting"), F.size(since).alias("toggles")),
+        lambda block, blocks: before(block["setting"], block["toggles"], blocks, F.lit(0)),
+        lambda carry, rows: before(setting, toggles.cast("int"), rows, _or_zero(carry)) % 2 != 0,
+    )
+
+
 def group_size() -> Measure:
     """The number of rows in the row's group."""
     return _whole_group(F.count("*"), F.sum)
@@ -152,7 +175,7 @@ def top(rows: DataFrame, k: int, *order: Column) -> DataFrame:
     return rows.orderBy(*order).limit(k).select(position.alias("position"), "*")
 
 
-def top_per_group(rows: DataFrame, by: str, k: int, *order: Column) -> DataFrame:
+def top_per_group(rows: DataFrame, by: str | list[str], k: int, *order: Column) -> DataFrame:
     """The first `k` rows of each group, with their `position` from 1.
 
     Spark applies the limit before the shuffle too, so a large group sends only `k` rows per task.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from listenlake import schemas
 from listenlake.operators.constraints import with_dangling_keys
-from listenlake.operators.joins import look_up, optional
+from listenlake.operators.joins import look_up, optional, stored_if_large
 from listenlake.operators.merge import union_all
 from listenlake.plans.storage.partitions import (
     partition_likes_by_user,
@@ -29,7 +29,7 @@ from listenlake.sources.delivery import (
     item_position,
     stage,
 )
-from listenlake.sources.files import open_delivery
+from listenlake.sources.files import BY_NAME, FileTables, open_delivery
 from listenlake.sources.lake import Lake
 from listenlake.sources.lease import exclusive_run
 
@@ -53,6 +53,7 @@ def ingest_seed_files(
     out_dir: str | None = None,
     *,
     files_dir: str | None = None,
+    file_tables: FileTables = BY_NAME,
     load_time: datetime = EXPORT_TIME,
 ) -> DataFrame:
     """Load the delivery into ten emptied tables and rebuild the partitioned copies, one run at a time.
@@ -61,7 +62,7 @@ def ingest_seed_files(
     """
     lake = Lake(spark, out_dir)
     with exclusive_run(lake, "ingest"):
-        outcomes = load_tables(open_delivery(spark, data_dir, files_dir), lake, load_time)
+        outcomes = load_tables(open_delivery(spark, data_dir, files_dir, file_tables), lake, load_time)
         run_together(
             spark,
             partial(partition_listens_by_year, spark, lake.root, lake.root),
@@ -77,6 +78,7 @@ def files_to_daily_mart(
     out_dir: str | None = None,
     *,
     files_dir: str | None = None,
+    file_tables: FileTables = BY_NAME,
     load_time: datetime = EXPORT_TIME,
     run_id: str | None = None,
 ) -> DataFrame:
@@ -88,7 +90,7 @@ def files_to_daily_mart(
     lake = Lake(spark, out_dir)
     with exclusive_run(lake, "ingest"):
         if run_id is None or lake.table(_SUMMARY).notes.get("run_id") != run_id:
-            load_tables(open_delivery(spark, data_dir, files_dir), lake, load_time, run_id)
+            load_tables(open_delivery(spark, data_dir, files_dir, file_tables), lake, load_time, run_id)
         return mart_daily_listens(spark, lake.root, lake.root)
 
 
@@ -129,21 +131,25 @@ def classify_items(delivery: DataFrame, load_time: datetime) -> dict[str, DataFr
 
     The others get the first that applies: unreadable; invalid; superseded by a later sound item with the
     same unique value; orphaned, because it points to no loaded row. So rejections cascade to children.
+
+    Whole items are stored once. The last two outcomes are decided on key columns alone, and joined back.
     """
-    spark = delivery.sparkSession
-    wanted = delivery.where(F.col("table_name").isin([schema.name for schema in TARGETS]))
-    items = materialize(delivered_items(wanted), partition_by="table_name")
+    spark, items = delivery.sparkSession, delivered_items(delivery)
     classified: dict[str, DataFrame] = {}
 
     def check_alone(schema: TableSchema) -> DataFrame:
-        return _mark_superseded(materialize(stage(items, schema, load_time).drop("columns")), schema)
+        return materialize(stage(items, schema, load_time).drop("columns"))
 
-    def check_parents(schema: TableSchema) -> None:
-        classified[schema.name] = _mark_orphans(staged[schema], schema, classified)
+    def check_keys(schema: TableSchema) -> None:
+        judged = _mark_orphans(_mark_superseded(accepted(staged[schema]), schema), schema, classified)
+        verdict = F.struct("outcome", "reason").alias("verdict")
+        rejections = materialize(judged.where(F.col("outcome").isNotNull()).select(*ITEM_ID, verdict))
+        merged = {name: F.coalesce(name, f"verdict.{name}") for name in ("outcome", "reason")}
+        classified[schema.name] = staged[schema].join(rejections, list(ITEM_ID), "left").withColumns(merged)
 
     staged = dict(zip(TARGETS, run_together(spark, *[partial(check_alone, schema) for schema in TARGETS])))
     for generation in _GENERATIONS:
-        run_together(spark, *[partial(check_parents, schema) for schema in generation])
+        run_together(spark, *[partial(check_keys, schema) for schema in generation])
     return classified
 
 
@@ -151,9 +157,9 @@ def _mark_superseded(staged: DataFrame, schema: TableSchema) -> DataFrame:
     unique = [field.name for field in schema.fields if field.unique]
 
     def repeats(column: str) -> DataFrame:
-        values = accepted(staged).where(F.col(column).isNotNull()).groupBy(column)
+        values = staged.where(F.col(column).isNotNull()).groupBy(column)
         last = values.agg(F.max(item_position()).alias(f"_last_{column}"), F.count("*").alias("_items"))
-        return materialize(last.where(F.col("_items") > 1).drop("_items"))
+        return stored_if_large(last.where(F.col("_items") > 1).drop("_items"))
 
     compared = look_up(staged, *[optional(repeats(column), column) for column in unique], row_id=ITEM_ID)
     reasons = [F.when(item_position() < F.col(f"_last_{column}"), f"{column}_repeated") for column in unique]
@@ -166,8 +172,7 @@ def _mark_orphans(staged: DataFrame, schema: TableSchema, classified: dict[str,
         return staged
     checked = with_dangling_keys(staged, parents, row_id=ITEM_ID)
     reason = F.concat(F.get("dangling", 0)["column_name"], F.lit("_unknown"))
-    marked = _reject(checked, "orphaned", reason).drop("dangling")
-    return materialize(marked.withColumn("raw", F.when(F.col("outcome").isNotNull(), F.col("raw"))))
+    return _reject(checked, "orphaned", reason).drop("dangling")
 
 
 def _reject(staged: DataFrame, outcome: str, reason: Column) -> DataFrame:

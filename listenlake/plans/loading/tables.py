@@ -12,7 +12,7 @@ from listenlake.operators.merge import latest_per_key, upsert
 from listenlake.schemas import EXPORT_TIME, LISTENING_HISTORY, PLAYLISTS, TRACKS
 from listenlake.session import materialize
 from listenlake.sources.delivery import accepted, as_table, csv_items, item_position, json_items, rejected, stage
-from listenlake.sources.files import open_delivery
+from listenlake.sources.files import BY_NAME, FileTables, open_delivery
 from listenlake.sources.lake import Lake, read_table
 
 
@@ -22,6 +22,7 @@ def load_listens_csv(
     out_dir: str | None = None,
     *,
     files_dir: str | None = None,
+    file_tables: FileTables = BY_NAME,
     strict: bool = False,
 ) -> DataFrame:
     """Stage the delivered listen CSV files as typed rows in `staging/listening_history`.
@@ -30,7 +31,7 @@ def load_listens_csv(
     first one fails the job before anything is written.
     """
     lake = Lake(spark, out_dir)
-    items = csv_items(open_delivery(spark, data_dir, files_dir))
+    items = csv_items(open_delivery(spark, data_dir, files_dir, file_tables))
     staged = materialize(stage(items, LISTENING_HISTORY, EXPORT_TIME))
     if strict:
         fail_on_any(rejected(staged).drop("raw"), "listen records")
@@ -47,11 +48,12 @@ def load_playlists_json(
     out_dir: str | None = None,
     *,
     files_dir: str | None = None,
+    file_tables: FileTables = BY_NAME,
     load_time: datetime = EXPORT_TIME,
 ) -> DataFrame:
     """Replace `playlists` with the delivered JSON files' objects. Of a repeated id the last sound one counts."""
     lake = Lake(spark, out_dir)
-    staged = staged_playlists(open_delivery(spark, data_dir, files_dir), load_time)
+    staged = staged_playlists(open_delivery(spark, data_dir, files_dir, file_tables), load_time)
     lake.quarantine("playlists").replace(rejected(staged))
     return lake.table("playlists").replace(latest_playlists(staged)).read()
 
@@ -65,7 +67,12 @@ def latest_playlists(staged: DataFrame) -> DataFrame:
 
 
 def upsert_tracks_from_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_dir: str | None = None,
+    file_tables: FileTables = BY_NAME,
 ) -> DataFrame:
     """Merge the delivered track CSV files into `tracks`, changing only the columns that each file has.
 
@@ -73,7 +80,7 @@ def upsert_tracks_from_files(
     tracks with what happened to each.
     """
     lake = Lake(spark, out_dir)
-    tracks, delivery = read_table(spark, data_dir, "tracks"), open_delivery(spark, data_dir, files_dir)
+    tracks, delivery = read_table(spark, data_dir, "tracks"), open_delivery(spark, data_dir, files_dir, file_tables)
     staged = lake.table("staging/tracks").replace(stage(csv_items(delivery), TRACKS, EXPORT_TIME)).read()
     lake.quarantine("staging/tracks").replace(rejected(staged))
     batch = accepted(staged)
@@ -85,11 +92,16 @@ def upsert_tracks_from_files(
 
 
 def reconcile_track_delivery(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_dir: str | None = None,
+    file_tables: FileTables = BY_NAME,
 ) -> DataFrame:
     """Compare `tracks` with the last readable CSV record of each id, in the columns that the record has."""
     lake = Lake(spark, out_dir)
-    tracks, delivery = read_table(spark, data_dir, "tracks"), open_delivery(spark, data_dir, files_dir)
+    tracks, delivery = read_table(spark, data_dir, "tracks"), open_delivery(spark, data_dir, files_dir, file_tables)
     compared = ("title", "duration_seconds", "genre_id", "mood")
     staged = stage(csv_items(delivery), TRACKS, EXPORT_TIME).select("id", "record_id", "outcome", "columns", *compared)
     readable = materialize(staged).where(~F.col("outcome").eqNullSafe("unreadable") & F.col("id").isNotNull())

@@ -39,11 +39,13 @@ def item_position() -> Column:
 
 def csv_items(delivery: DataFrame) -> DataFrame:
     """The CSV records as items: the file's `columns`, the `cells` as text, and a `fault` in the framing."""
-    records = delivery.where(F.col("header").isNotNull()).withColumns(
-        {"columns": F.split("header", ","), "cells": csv_cells(F.col("body"))}
-    )
-    fault = F.when(F.col("cells").isNull(), "broken_quoting").when(
-        F.size("cells") != F.size("columns"), "wrong_cell_count"
+    header = F.col("header")
+    columns = F.coalesce(F.when(header.contains('"'), csv_cells(header)), F.split(header, ","))
+    records = delivery.where(header.isNotNull()).withColumns({"columns": columns, "cells": csv_cells(F.col("body"))})
+    fault = (
+        F.when(F.col("unclosed") if "unclosed" in delivery.columns else F.lit(False), "unclosed_quote")
+        .when(F.col("cells").isNull(), "broken_quoting")
+        .when(F.size("cells") != F.size("columns"), "wrong_cell_count")
     )
     return records.select(
         "table_name",

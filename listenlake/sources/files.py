@@ -1,109 +1,141 @@
 """Reading a folder of delivered CSV and JSON files as raw records.
 
-A quoted CSV cell may hold line breaks, for which Spark's CSV reader gives up splitting files. Here files
-are read as plain lines, in as many tasks as their size calls for. A line starts a record if an even number
-of quotes precede it in its file, and only the records that span lines are put together again.
+A quoted CSV cell may hold line breaks, for which Spark's CSV reader gives up splitting files. Here files are read
+as plain lines, in as many tasks as their size calls for. Each line is parsed as if it began outside a quoted cell
+and as if it began inside one. Carrying those two outcomes through the file tells which is true, and only the
+records that span lines are put together again.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
+from fnmatch import fnmatchcase
+from types import MappingProxyType
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listenlake.functions.delimited import csv_cells
-from listenlake.operators.joins import look_up, required
+from listenlake.functions.delimited import continues_quoted_cell, ends_in_quoted_cell
+from listenlake.operators.joins import look_up, optional, required
 from listenlake.operators.merge import union_all
-from listenlake.operators.ordering import group_size, row_number, running_sum, with_ordered
+from listenlake.operators.ordering import row_number, running_sum, switch_state, with_ordered
+from listenlake.schemas import SCHEMAS
 from listenlake.session import materialize
+from listenlake.sources.filesystem import Folder
 from listenlake.sources.lake import read_table
 
-# A file is named after its table, optionally with a number: tracks.csv, tracks_0002.csv, genres.json.
-_TABLE_OF_FILE = r"^(.*?)(?:_[0-9]+)?\.(?:csv|json)$"
+# Shell patterns for file names, each with the table that such files are for, or None if they are to be ignored.
+FileTables = Mapping[str, str | None]
+BY_NAME: FileTables = MappingProxyType({})
+
+# A file that no pattern covers must be named after its table: tracks.csv, tracks_0002.csv, genres.json.
+_TABLE_OF_FILE = re.compile(r"(.*?)(?:_[0-9]+)?\.(?:csv|json)")
+_LINE_BITS = 40
+
+
+class UnmappedFiles(ValueError):
+    """A delivery holds files that are for no known table. Loading without them could empty the one they are for."""
 
 
-def open_delivery(spark: SparkSession, data_dir: str, files_dir: str | None) -> DataFrame:
+def open_delivery(
+    spark: SparkSession, data_dir: str, files_dir: str | None, file_tables: FileTables = BY_NAME
+) -> DataFrame:
     """The files in `files_dir` or, without one, the delivery that has been landed as the table `load_records`."""
-    return read_delivery(spark, files_dir) if files_dir else read_table(spark, data_dir, "load_records")
+    return read_delivery(spark, files_dir, file_tables) if files_dir else read_table(spark, data_dir, "load_records")
 
 
-def read_delivery(spark: SparkSession, folder: str, max_record_lines: int = 10_000) -> DataFrame:
-    """The folder's headed UTF-8 CSV files and JSON array files, in the shape of `load_records`.
+def read_delivery(spark: SparkSession, folder: str, file_tables: FileTables = BY_NAME) -> DataFrame:
+    """The folder's JSON array files and headed UTF-8 CSV files, in the shape of `load_records`.
 
-    Records are numbered by file name and then position. A stray quote makes the lines after it look like
-    one record. So where joined lines aren't sound CSV, or are more than `max_record_lines`, each is passed
-    on as a record of its own, to be loaded or set aside on its merits.
+    Records are ordered by file name and then position, and may have any number of lines. A quote opens a cell only
+    at the cell's start. If such a cell is never closed, its lines can't be told from records; each is passed on
+    by itself, marked `unclosed`, up to the first line that can't be part of a quoted cell.
     """
-    lines = _numbered_lines(spark, folder)
-    is_json = F.col("file_name").endswith(".json")
-    csv_lines = lines.where(~is_json)
-    heads = csv_lines.groupBy("file_name").agg(F.min(F.struct("record_id", "quotes_so_far", "body")).alias("head"))
-    quotes_after = F.col("quotes_so_far") - F.col("head.quotes_so_far")
-    records = (
-        look_up(csv_lines, required(heads, "file_name"), row_id="record_id")
-        .where(F.col("record_id") > F.col("head.record_id"))
-        .select(
-            "record_id",
-            "file_name",
-            F.col("head.body").alias("header"),
-            "body",
-            _is_even(quotes_after - F.col("quotes")).alias("opens"),
-            _is_even(quotes_after).alias("closes"),
-        )
-    )
-    is_whole = F.col("opens") & F.col("closes")
-    parts = [
-        records.where(is_whole),
-        _joined(materialize(records.where(~is_whole)), max_record_lines),
-        lines.where(is_json).withColumn("header", F.lit(None)),
-    ]
-    return union_all(part.select("record_id", "file_name", "header", "body") for part in parts).select(
-        "record_id",
+    lines = _framed_lines(spark, folder, _tables_of_files(spark, folder, file_tables))
+    is_json, is_first = F.col("file_name").endswith(".json"), F.col("line") == 1
+    csv_lines, is_whole = lines.where(~is_json & ~is_first), F.col("opens") & F.col("closes")
+    records = csv_lines.where(is_whole).unionByName(_joined(csv_lines.where(~is_whole)), allowMissingColumns=True)
+    headers = materialize(lines.where(~is_json & is_first).select("file_name", F.col("body").alias("header")))
+    headed = look_up(records, required(headers, "file_name"), row_id="line")
+    return headed.unionByName(lines.where(is_json), allowMissingColumns=True).select(
+        (F.shiftleft("file_number", _LINE_BITS) + F.col("line")).alias("record_id"),
         "file_name",
-        F.regexp_extract("file_name", _TABLE_OF_FILE, 1).alias("table_name"),
+        "table_name",
         _without_return(F.col("header")).alias("header"),
         _without_return(F.col("body")).alias("body"),
+        F.coalesce("unclosed", F.lit(False)).alias("unclosed"),
     )
 
 
-def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every CSV line and whole JSON file, with its place in the delivery and the quotes up to its end."""
+def _tables_of_files(spark: SparkSession, folder: str, file_tables: FileTables) -> dict[str, str]:
+    """The table of each file that is to be loaded. As in Spark, names that start with _ or . are hidden."""
+    tables, unmapped = {}, []
+    for name in Folder(spark, folder).names():
+        stated = [table for pattern, table in file_tables.items() if fnmatchcase(name, pattern)]
+        if name.startswith(("_", ".")) or stated[:1] == [None]:
+            continue
+        named = _TABLE_OF_FILE.fullmatch(name)
+        table = stated[0] if stated else named and named[1]
+        if table in SCHEMAS:
+            tables[name] = table
+        else:
+            unmapped.append(name)
+    if not tables:
+        # Loading nothing would empty the tables, and a wrong folder is the likelier cause.
+        raise FileNotFoundError(f"{folder} has no files for any table")
+    if unmapped:
+        raise UnmappedFiles(f"say in file_tables which table these files are for, or None: {unmapped}")
+    return tables
+
 
-    def read(pattern: str, **options) -> DataFrame:
-        return spark.read.text(folder, pathGlobFilter=pattern, **options).select(
-            "_metadata.file_name",
+def _framed_lines(spark: SparkSession, folder: str, tables: dict[str, str]) -> DataFrame:
+    """Every CSV line and whole JSON file, with its `line` number and whether it `opens` and `closes` a record."""
+
+    def read(as_json: bool, **options) -> DataFrame:
+        names = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name) for name in tables if name.endswith(".json") == as_json]
+        return spark.read.text([f"{folder}/{name}" for name in names], **options).select(
+            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
             "_metadata.file_block_start",
             F.monotonically_increasing_id().alias("place_in_block"),
             F.col("value").alias("body"),
-            F.regexp_count("value", F.lit('"')).alias("quotes"),
         )
 
-    raw = read("*.csv", lineSep="\n").union(read("*.json", wholetext=True))
-    if not raw.inputFiles():
-        # Loading nothing would empty the tables, and a wrong folder is the likelier cause.
-        raise FileNotFoundError(f"{folder} has no .csv or .json files")
-    lines = materialize(raw)
-    order = ["file_name", "file_block_start", "place_in_block"]
-    return materialize(with_ordered(lines, order=order, record_id=row_number(), quotes_so_far=running_sum("quotes")))
-
-
-def _joined(lines: DataFrame, max_record_lines: int) -> DataFrame:
-    """The records that these lines, none of which is a record by itself, are parts of."""
-    starts = lines.withColumn("starts", F.col("opens").cast("int"))
-    grouped = materialize(with_ordered(starts, order=["record_id"], group=running_sum("starts")))
-    sized = with_ordered(grouped, by=["group"], order=["record_id"], line_count=group_size())
-    is_plausible = F.col("line_count") <= max_record_lines
-    parts = F.sort_array(F.collect_list(F.struct("record_id", "body")))
-    text = F.array_join(parts["body"], "\n")
-    whole = F.struct(F.min("record_id").alias("record_id"), text.alias("body"))
-    records = F.when(csv_cells(_without_return(text)).isNotNull(), F.array(whole)).otherwise(parts)
-    joined = sized.where(is_plausible).groupBy("group", "file_name", "header").agg(records.alias("records"))
-    return joined.select("file_name", "header", F.inline("records")).unionByName(
-        sized.where(~is_plausible).select("file_name", "header", "record_id", "body")
+    body, if_outside, if_inside = F.col("body"), F.col("if_outside"), F.col("if_inside")
+    continued = F.when(F.col("may_continue"), ends_in_quoted_cell(F.concat(F.lit('"'), body)))
+    csv_lines = (
+        read(as_json=False, lineSep="\n")
+        .withColumns({"if_outside": ends_in_quoted_cell(body), "may_continue": continues_quoted_cell(body)})
+        .withColumn("if_inside", continued.otherwise(if_outside))
+    )
+    lines = materialize(csv_lines.unionByName(read(as_json=True, wholetext=True), allowMissingColumns=True))
+    framed = with_ordered(
+        lines,
+        by=["file_name"],
+        order=["file_block_start", "place_in_block"],
+        line=row_number(),
+        inside=switch_state(if_outside, if_inside),
     )
+    listed = [(number, *file) for number, file in enumerate(tables.items())]
+    files = materialize(spark.createDataFrame(listed, "file_number bigint, file_name string, table_name string"))
+    opens = ~(F.col("inside") & F.col("may_continue"))
+    closes = ~F.when(F.col("inside"), if_inside).otherwise(if_outside)
+    named = look_up(framed, required(files, "file_name"), row_id="line", costly=True)
+    columns = (*files.columns, "line", "body", opens.alias("opens"), closes.alias("closes"))
+    return materialize(named.select(*columns), partition_by="table_name")
 
 
-def _is_even(number: Column) -> Column:
-    return number.bitwiseAND(1) == 0
+def _joined(lines: DataFrame) -> DataFrame:
+    """The records that these lines, none of which is a record by itself, are parts of."""
+    record, file = ["file_name", "record"], ["file_number", "file_name", "table_name"]
+    numbered = with_ordered(lines, by=["file_name"], order=["line"], record=running_sum(F.col("opens").cast("int")))
+    numbered = materialize(numbered)
+    ends = numbered.where(F.col("closes") & (F.col("record") > 0)).select(*record, F.lit(False).alias("unclosed"))
+    judged = look_up(numbered, optional(ends, *record), row_id="line").fillna(True, ["unclosed"])
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line", "body")))["body"], "\n")
+    whole = judged.where(~F.col("unclosed")).groupBy(*file, "record", "unclosed")
+    parts = [whole.agg(F.min("line").alias("line"), text.alias("body")), judged.where("unclosed")]
+    return materialize(union_all(part.select(*file, "line", "body", "unclosed") for part in parts))
 
 
 def _without_return(line: Column) -> Column:

@@ -1,5 +1,6 @@
 """The file loads, against an item-by-item loader. The damaged records here are made up for the tests."""
 
+import random
 import re
 from collections import Counter, defaultdict
 from datetime import date
@@ -20,12 +21,13 @@ from listenlake.plans.loading.tables import (
     reconcile_track_delivery,
     upsert_tracks_from_files,
 )
-from listenlake.schemas import PLAYLISTS, SCHEMAS
-from listenlake.sources.files import read_delivery
+from listenlake.schemas import EXPORT_TIME, PLAYLISTS, SCHEMAS
+from listenlake.sources.delivery import accepted, csv_items, rejected, stage
+from listenlake.sources.files import UnmappedFiles, read_delivery
 from listenlake.sources.jdbc import read_in_slices
 from listenlake.sources.lease import AlreadyRunning, exclusive_run
 from tests.slow_loader import load_all, read_items
-from tests.support import assert_rows_match, exported_rows, frame, settings, stopped_at, tuples
+from tests.support import assert_rows_match, exported_rows, frame, settings, stopped_at, tuples, write_exports
 
 TABLES = [schema.name for schema in TARGETS]
 OUTCOMES = ("unreadable", "invalid", "superseded", "orphaned", "loaded")
@@ -54,6 +56,13 @@ def write_files(folder: Path, records: list[dict], line_end: str) -> str:
     return str(folder)
 
 
+def write_lines(folder: Path, files: dict[str, list[str]]) -> str:
+    folder.mkdir()
+    for name, lines in files.items():
+        (folder / name).write_bytes("\n".join(lines).encode())
+    return str(folder)
+
+
 def test_ingest_gives_every_item_its_outcome(spark, data_dir, lake):
     expected = load_all(exported_rows(data_dir, "load_records"), TABLES)
     counts = Counter((name, item.outcome) for name, items in expected.items() for item in items)
@@ -186,14 +195,77 @@ def test_files_read_back_as_their_records_however_they_are_split(spark, typical,
     assert in_order == [tuple(record[name] for name in columns) for record in records]
 
 
-@pytest.mark.parametrize("max_record_lines", [3, 100])
-def test_a_stray_quote_does_not_swallow_later_records(spark, tmp_path, max_record_lines):
+def test_a_stray_quote_does_not_swallow_later_records(spark, tmp_path):
     bodies = ['1,"two\n\nlines"', '2,12" single', "3,plain", '4,"quoted"', "5,last"]
-    (tmp_path / "genres.csv").write_bytes("\n".join(["﻿id,name", *bodies]).encode())
-    delivery = read_delivery(spark, str(tmp_path), max_record_lines)
+    (tmp_path / "genres.csv").write_bytes("\n".join(["\ufeffid,name", *bodies]).encode())
+    delivery = read_delivery(spark, str(tmp_path))
     assert_rows_match(delivery.select("table_name", "header", "body"), [("genres", "id,name", b) for b in bodies])
 
 
+@pytest.mark.parametrize("split_bytes", ["17", "40", "1m"])
+def test_records_after_a_stray_or_unclosed_quote_are_neither_torn_nor_invented(spark, lake, tmp_path, split_bytes):
+    stray = ['"id","device"', '1,12" tv', "2,plain", '3,"two\nlines"', '4,"a\n99,ghost\nb"', "5,last"]
+    unclosed = ["id,device", '6,"open', "98,ghost", '7,"a\n97,ghost\n"', '8,"\n"', '9,"cut off', "96,ghost"]
+    files = write_lines(tmp_path / "files", {"listening_history_1.csv": stray, "listening_history_2.csv": unclosed})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        delivery = read_delivery(spark, files)
+    staged = stage(csv_items(delivery), SCHEMAS["listening_history"], EXPORT_TIME)
+    loaded = [(2, "plain"), (3, "two\nlines"), (4, "a\n99,ghost\nb"), (5, "last"), (7, "a\n97,ghost\n"), (8, "\n")]
+    set_aside = [(line, "unclosed_quote") for line in ('6,"open', "98,ghost", '9,"cut off', "96,ghost")]
+    assert_rows_match(accepted(staged).select("id", "device"), loaded)
+    assert_rows_match(rejected(staged).select("raw", "reason"), [('1,12" tv', "broken_quoting"), *set_aside])
+
+
+def test_random_records_full_of_quotes_and_line_breaks_are_framed(spark, tmp_path, as_if_large):
+    source = random.Random(0)
+
+    def cell():
+        quoted = "".join(source.choices(['""', ",", "\n", "\n", "x"], k=source.randrange(5)))
+        return source.choice([f'"{quoted}"', f'"{quoted}"', "", "x", 'x"'])
+
+    bodies = [",".join(cell() for _ in range(3)) for _ in range(1500)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        delivery = read_delivery(spark, write_lines(tmp_path / "files", {"genres.csv": ["a,b,c", *bodies]}))
+    assert [row.body for row in delivery.orderBy("record_id").collect()] == bodies
+
+
+@pytest.mark.parametrize("split_bytes", ["20000", "1m"])
+def test_a_record_may_have_any_number_of_lines(spark, lake, tmp_path, split_bytes):
+    lyrics = "la\n" * 15_000 + "7,Phantom,5,x\n" + "la\n" * 15_000
+    data = write_exports(tmp_path, tracks=[dict(id=7, title="Stored")])
+    lines = ["id,title,duration_seconds,lyrics", f'1,Long,5,"{lyrics}"']
+    files = write_lines(tmp_path / "files", {"tracks.csv": lines})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        upsert_tracks_from_files(spark, data, lake.root, files_dir=files)
+    assert_rows_match(lake.read("tracks").select("id", "title", "lyrics"), [(1, "Long", lyrics), (7, "Stored", None)])
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (ingest_seed_files, "tracks"),
+        (files_to_daily_mart, "mart_daily_listens"),
+        (load_listens_csv, "staging/listening_history"),
+        (load_playlists_json, "playlists"),
+        (upsert_tracks_from_files, "tracks"),
+        (reconcile_track_delivery, "track_delivery_findings"),
+    ],
+)
+def test_every_file_must_be_mapped_or_ignored_before_a_table_changes(spark, empty, lake, tmp_path, job, table):
+    contents = {
+        "track [new]+1%.csv": ["id,title,duration_seconds", "1,One,5"],
+        "listening_history.csv": ["id,track_id,listened_at", "1,1,2025-01-01 00:00:00"],
+        "playlists.json": ['[{"id": 1, "title": "Mix"}]'],
+        "notes.txt": ["nothing to load"],
+    }
+    run = partial(job, spark, empty, lake.root, files_dir=write_lines(tmp_path / "files", contents))
+    with pytest.raises(UnmappedFiles, match="new"):
+        run(file_tables={"*.txt": None})
+    assert not lake.table(table).exists
+    run(file_tables={"track *": "tracks", "*.txt": None})
+    assert lake.read(table).count() == 1
+
+
 def test_a_folder_without_deliverable_files_is_refused(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("nothing to load")
     with pytest.raises(FileNotFoundError):
