@@ -1,50 +1,56 @@
-"""Audit logs derived from the change log. Each is appended to by key, so a rerun adds nothing twice."""
+"""Audit logs derived from the change log.
+
+Changes may come late or twice, in the same run or another. So each job keeps every change that it has seen in a
+journal, once, and derives from it again the log rows of whatever a delivery touches.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listenlake.functions.predicates import is_true
-from listenlake.operators.joins import keyed, look_up, required
+from listenlake.operators.joins import keyed, look_up, present_in, required
 from listenlake.operators.merge import overlay, stamped
 from listenlake.operators.ordering import lag, with_ordered
 from listenlake.session import materialize
 from listenlake.sources.change_log import ID_COLUMNS, changes_to, supplies
-from listenlake.sources.lake import Lake, read_table, read_tables
+from listenlake.sources.lake import Lake, Table, read_table, read_tables
 
 
 def audit_price_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the plans' price updates, and add those that really change a price to `price_log`.
 
-    The written plans note the last `seq` they reflect; when they are the input of a later run, it starts
-    after that. Returns the log.
+    The journal also holds the price that each plan had before its first update. A late update takes its place
+    by `seq`, which corrects the old price of the one after it. Returns the log.
     """
     lake = Lake(spark, out_dir)
     plans, log = read_tables(spark, data_dir, "subscriptions", "change_log")
-    applied_seq = Lake(spark, data_dir).table("subscriptions").notes.get("applied_seq")
+    journal, starts = lake.table("price_updates"), keyed(plans, "subscription_id", first_price="price")
+    if journal.exists:
+        known = journal.read().select(*starts.columns).distinct().join(starts, "subscription_id", "left_semi")
+        starts = known.union(starts.join(known, "subscription_id", "left_anti"))
     requests = (
         changes_to(log, "subscriptions", "update")
-        .where(supplies("price") & ~is_true(F.col("seq") <= applied_seq))
+        .where(supplies("price"))
         .select("seq", "subscription_id", F.col("new_row.price").alias("new_price"), "changed_at")
         .distinct()
     )
-    stored_prices = required(keyed(plans, "subscription_id", "price"), "subscription_id")
-    updates = materialize(look_up(requests, stored_prices, row_id="seq", costly=True)).withColumn(
-        "write", stamped("seq", "new_price", F.lit(True))
-    )
+    journal.append_new(look_up(requests, required(starts, "subscription_id"), row_id="seq", costly=True), "seq")
+
+    touched = present_in(requests.select("subscription_id").distinct(), "subscription_id")
+    updates = materialize(look_up(journal.read(), touched, row_id="seq"))
+    updates = updates.withColumn("write", stamped("seq", "new_price", F.lit(True)))
     changes = (
         with_ordered(updates, by=["subscription_id"], order=["seq"], previous=lag("write"))
-        .withColumn("old_price", overlay(F.col("previous"), F.col("price")))
+        .withColumn("old_price", overlay(F.col("previous"), F.col("first_price")))
         .where(~F.col("old_price").eqNullSafe(F.col("new_price")))
         .select("seq", "subscription_id", "old_price", "new_price", "changed_at")
     )
-    price_log = lake.table("price_log").append_new(changes, "seq")
+    price_log = _correct(lake.table("price_log"), changes, judged=updates.select("seq"))
 
     last_writes = updates.groupBy(F.col("subscription_id").alias("id")).agg(F.max("write").alias("write"))
     repriced = plans.join(last_writes, "id", "left").withColumn("price", overlay(F.col("write"), F.col("price")))
-    last_seq = updates.agg(F.coalesce(F.max("seq"), F.lit(applied_seq))).first()[0]
-    lake.table("subscriptions").replace(repriced.drop("write"), applied_seq=last_seq)
+    lake.table("subscriptions").replace(repriced.drop("write"))
     return price_log.read()
 
 
@@ -53,18 +59,35 @@ def audit_write_batches(
 ) -> DataFrame:
     """Add every insert or update statement to `statement_log`, even if it touched no row.
 
-    Returns the log with its `recent` latest statements marked.
+    A statement whose rows arrive over several runs is counted anew in each. Returns the log with its `recent`
+    latest statements marked.
     """
-    statement = ["batch_id", "table_name", "op"]
-    statements = (
+    lake, statement = Lake(spark, out_dir), ["batch_id", "table_name", "op"]
+    writes = (
         read_table(spark, data_dir, "change_log")
         .where(F.col("op").isin("insert", "update"))
         .select("seq", *statement, "changed_at", F.coalesce(*ID_COLUMNS).isNotNull().alias("touched"))
-        .distinct()
+    )
+    delivered = writes.select(*statement).distinct()
+    statements = (
+        lake.table("statement_rows")
+        .append_new(writes.distinct(), "seq")
+        .read()
         .groupBy(*statement)
         .agg(F.min("changed_at").alias("logged_at"), F.count_if("touched").alias("rows_touched"))
+        .join(delivered, statement, "left_semi")
     )
-    logged = Lake(spark, out_dir).table("statement_log").append_new(statements, statement).read()
+    logged = _correct(lake.table("statement_log"), statements, judged=delivered).read()
     latest = logged.orderBy(F.desc("logged_at"), F.desc("batch_id"), "table_name", "op").limit(recent)
     marks = latest.select(*statement, F.lit(True).alias("is_recent"))
     return logged.join(marks, statement, "left").fillna(False, ["is_recent"])
+
+
+def _correct(log: Table, rows: DataFrame, judged: DataFrame) -> Table:
+    """Make `rows` the log's entries for the keys in `judged`. It is only appended to, unless an entry has changed."""
+    if not log.exists:
+        return log.append(rows)
+    rows, key = materialize(rows), judged.columns
+    if log.read().join(judged, key, "left_semi").select(*rows.columns).subtract(rows).isEmpty():
+        return log.append_new(rows, key)
+    return log.replace(rows.unionByName(log.read().join(judged, key, "left_anti")))

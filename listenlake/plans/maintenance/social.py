@@ -9,6 +9,7 @@ from listenlake.functions.predicates import is_true
 from listenlake.operators.changes import after_last_truncate
 from listenlake.operators.joins import absent_from, keyed, look_up, optional, required
 from listenlake.operators.merge import first_if_absent, with_next_ids
+from listenlake.plans.maintenance.tracks import DELETED_TRACKS, MAX_LIKES, delete_verdicts
 from listenlake.schemas import TRACK_COMMENTS
 from listenlake.session import materialize
 from listenlake.sources.change_log import changes_to
@@ -20,14 +21,22 @@ def add_comments_if_absent(spark: SparkSession, data_dir: str, out_dir: str | No
 
     Added comments get the next ids in the order of their requests, and are what the job returns. When the
     job runs on its own lake they are appended, and the stored comments aren't rewritten.
+
+    Null matches nothing, so a rerun couldn't recognise a request with a null by its values. `comment_requests`,
+    which is written first, therefore tells which comment each request became.
     """
     lake = Lake(spark, out_dir)
     comments, log = read_tables(spark, data_dir, "track_comments", "change_log")
     requests = changes_to(log, "track_comments", "insert").select(
         "seq", "user_id", "track_id", "new_row.content", F.col("changed_at").alias("created_at")
     )
+    receipts = lake.table("comment_requests")
+    if receipts.exists:
+        fulfilled = receipts.read().join(comments, ["id", "created_at"], "left_semi")
+        requests = requests.join(fulfilled, "seq", "left_anti")
     fresh = materialize(first_if_absent(comments, requests, ["user_id", "track_id", "content"], position="seq"))
-    added = with_next_ids(fresh, "id", order="seq", after=comments)
+    added = materialize(with_next_ids(fresh, "id", order="seq", after=comments))
+    receipts.append(added.select("seq", "id", "created_at"))
     new_rows = added.drop("seq").withColumn("status", F.lit(TRACK_COMMENTS["status"].default))
     if lake.holds("track_comments", data_dir):
         lake.table("track_comments").append(new_rows.to(comments.schema))
@@ -51,16 +60,21 @@ def archive_deleted_comments(spark: SparkSession, data_dir: str, out_dir: str |
     return archive.read()
 
 
-def archive_likes_of_deleted_tracks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Move the likes of tracks whose deletion was requested to `deleted_likes`, with the track's title.
+def archive_likes_of_deleted_tracks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_likes: int = MAX_LIKES
+) -> DataFrame:
+    """Move the likes of the tracks that `guard_track_deletes` deletes to `deleted_likes`, with the track's title.
 
-    As with comments, the archive is written first and is what the job returns.
+    The two jobs may run in either order, and protected tracks keep their likes. As with comments, the archive
+    is written first and is what the job returns.
     """
-    lake = Lake(spark, out_dir)
+    lake, gone = Lake(spark, out_dir), Lake(spark, data_dir).table(DELETED_TRACKS)
     likes, tracks, log = read_tables(spark, data_dir, "track_likes", "tracks", "change_log")
-    doomed = materialize(
-        keyed(tracks.join(_first_deletes(log, "tracks", "track_id"), "id"), "track_id", "title", "deleted_at")
-    )
+    if gone.exists:
+        tracks = tracks.select("id", "title").union(gone.read().join(tracks, "id", "left_anti"))
+    deleted = delete_verdicts(log, tracks, likes, max_likes).where(F.col("verdict") == "deleted")
+    times = keyed(_first_deletes(log, "tracks", "track_id"), "track_id", "deleted_at")
+    doomed = materialize(deleted.join(times, "track_id").select("track_id", "title", "deleted_at"))
     removed = look_up(likes, required(doomed, "track_id"))
     archived = keyed(removed, "like_id", "user_id", "track_id", "title", "deleted_at")
     archive = lake.table("deleted_likes").append_new(archived, "like_id")

@@ -13,6 +13,10 @@ from listenlake.session import materialize, run_together
 from listenlake.sources.change_log import changes_to, supplies, track_changes
 from listenlake.sources.lake import Lake, read_tables
 
+# A track with more likes than this is protected from deletion.
+MAX_LIKES = 10
+DELETED_TRACKS = "deleted_tracks"
+
 
 def apply_track_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring `tracks` up to date from the change log. No rule is checked, and a second replay changes nothing.
@@ -58,26 +62,36 @@ def update_track_durations(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def guard_track_deletes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_likes: int = 10
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_likes: int = MAX_LIKES
 ) -> DataFrame:
-    """Delete the requested tracks, except those with more than `max_likes`. Returns each request's verdict."""
+    """Delete the requested tracks, except those with more than `max_likes`. Returns each request's verdict.
+
+    The ids and titles of the deleted tracks are kept in `deleted_tracks`.
+    """
     lake = Lake(spark, out_dir)
     log, tracks, likes = read_tables(spark, data_dir, "change_log", "tracks", "track_likes")
+    verdicts = materialize(delete_verdicts(log, tracks, likes, max_likes))
+    deleted = verdicts.where(F.col("verdict") == "deleted").select(F.col("track_id").alias("id"), "title")
+    verdicts = verdicts.drop("title")
+    lake.quarantine("track_deletes").replace(verdicts.where(F.col("verdict") == "blocked"))
+    lake.table(DELETED_TRACKS).append_new(deleted, "id")
+    lake.table("tracks").replace(tracks.join(deleted, "id", "left_anti"))
+    return verdicts
+
+
+def delete_verdicts(log: DataFrame, tracks: DataFrame, likes: DataFrame, max_likes: int) -> DataFrame:
+    """(track_id, title, like_count, verdict) of each track whose deletion was requested: absent, blocked or deleted."""
     requested = changes_to(log, "tracks", "delete").select("track_id").dropna().distinct()
     verdict = (
         F.when(F.col("stored_id").isNull(), "absent")
         .when(F.col("like_count") > max_likes, "blocked")
         .otherwise("deleted")
     )
-    verdicts = materialize(
+    return (
         with_count(requested, likes, "track_id", "like_count")
-        .join(keyed(tracks, "track_id", stored_id="id"), "track_id", "left")
-        .select("track_id", "like_count", verdict.alias("verdict"))
+        .join(keyed(tracks, "track_id", "title", stored_id="id"), "track_id", "left")
+        .select("track_id", "title", "like_count", verdict.alias("verdict"))
     )
-    deleted = verdicts.where(F.col("verdict") == "deleted").select(F.col("track_id").alias("id"))
-    lake.quarantine("track_deletes").replace(verdicts.where(F.col("verdict") == "blocked"))
-    lake.table("tracks").replace(tracks.join(deleted, "id", "left_anti"))
-    return verdicts
 
 
 def admit_new_tracks(

@@ -1,7 +1,9 @@
 """What the writing jobs store, and that they can be stopped and run again, also on their own output."""
 
+import json
 import shutil
 from datetime import datetime, timedelta
+from itertools import permutations
 from pathlib import Path
 
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from listenlake.operators.constraints import RejectedRows
 from listenlake.plans.maintenance.audit import audit_price_changes, audit_write_batches
+from listenlake.plans.maintenance.genres import add_delivered_genres
 from listenlake.plans.maintenance.migration import TRACK_DETAILS, Migration, migrate
 from listenlake.plans.maintenance.normalization import normalize_user_attributes
 from listenlake.plans.maintenance.retention import purge_old_listens
@@ -30,7 +33,7 @@ from listenlake.schemas import TRACKS
 from listenlake.sources.change_log import TRACK_FIELDS
 from listenlake.sources.lake import Lake, read_table
 from tests.slow_replay import in_order, replay
-from tests.support import assert_rows_match, exported_rows, frame, stopped_at, tuples, write_exports
+from tests.support import assert_rows_match, exported_rows, frame, stopped_at, tuples, write_exports, write_rows
 
 
 @pytest.fixture
@@ -165,6 +168,53 @@ def test_audit_logs_gain_nothing_from_a_rerun(spark, live, job):
     assert_rows_match(job(spark, live.root, live.root), once)
 
 
+@pytest.mark.parametrize("job", [audit_price_changes, audit_write_batches])
+def test_a_shuffled_log_in_two_runs_is_audited_like_one(spark, awkward, live, lake, job):
+    log = exported_rows(awkward, "change_log")
+    for delivery in (log[::2], log[1::2]):
+        write_rows(Path(live.root, "change_log.parquet"), "change_log", delivery)
+        in_two_runs = job(spark, live.root, live.root)
+    assert_rows_match(in_two_runs, job(spark, awkward, lake.root))
+    if job is audit_price_changes:
+        assert_rows_match(live.read("subscriptions"), lake.read("subscriptions"))
+
+
+def test_a_retry_adds_no_comment_again(spark, awkward, live):
+    expected = add_comments_if_absent(spark, awkward)
+    with stopped_at("track_comments"):
+        add_comments_if_absent(spark, live.root, live.root)
+    assert not expected.where("user_id IS NULL").isEmpty()
+    assert_rows_match(add_comments_if_absent(spark, live.root, live.root), expected)
+    assert add_comments_if_absent(spark, live.root, live.root).isEmpty()
+
+
+@pytest.mark.parametrize("jobs", list(permutations([guard_track_deletes, archive_likes_of_deleted_tracks])))
+def test_protected_tracks_keep_their_likes_in_either_order(spark, tmp_path, jobs):
+    data = write_exports(
+        tmp_path,
+        tracks=[dict(id=1, title="Unloved"), dict(id=2, title="Loved")],
+        track_likes=[dict(id=i, track_id=1 + (i > 0)) for i in range(12)],
+        change_log=[dict(seq=key, table_name="tracks", op="delete", track_id=key) for key in (1, 2)],
+    )
+    for job in jobs:
+        job(spark, data, data)
+    assert tuples(read_table(spark, data, "tracks").select("id")) == [(2,)]
+    assert tuples(read_table(spark, data, "track_likes").groupBy("track_id").count()) == [(2, 11)]
+    assert tuples(read_table(spark, data, "deleted_likes").select("like_id", "title")) == [(0, "Unloved")]
+
+
+def test_delivered_genres_are_added_once(spark, tmp_path):
+    names = [{"name": name} for name in ("Ska", "Rock", "rock", "Ska", "x" * 51, 7, None)]
+    bodies = [json.dumps(names), '[{"name": "Lost"}, 1]', '[{"name": "Lost", "id": 1, "name": "Dub"}]']
+    files = [dict(record_id=number, table_name="genres", body=body) for number, body in enumerate(bodies)]
+    data = write_exports(tmp_path, genres=[dict(id=4, name="Rock"), dict(id=2, name="Pop")], load_records=files)
+    expected = [(2, "Pop", 0), (4, "Rock", 1), (5, "Ska", 2), (6, "rock", 1), (7, "Dub", 1)]
+
+    assert_rows_match(add_delivered_genres(spark, data, data), [(key, name, key > 4, n) for key, name, n in expected])
+    assert Lake(spark, data).last_report("add_genres") == {"added": 3, "already_present": 2, "refused": 1}
+    assert_rows_match(add_delivered_genres(spark, data, data), [(key, name, False, n) for key, name, n in expected])
+
+
 def test_plans_end_with_their_last_logged_price(spark, awkward, lake):
     prices = {plan["id"]: plan["price"] for plan in exported_rows(awkward, "subscriptions")}
     for change in audit_price_changes(spark, awkward, lake.root).orderBy("seq").collect():
@@ -197,6 +247,8 @@ def test_a_later_purge_rewrites_only_the_month_of_its_cutoff(spark, awkward, liv
 
     written = set(live.table("listening_history").folders()) - before
     assert [Path(folder).name for folder in written] == ["partition=202501"]
+    dropped = before - set(live.table("listening_history").folders())
+    assert len(dropped) > 1 and set(live.table("listening_history").unused_folders()) == dropped
     expected = read_table(spark, awkward, "listening_history").where("(listened_at < '2025-01-02') IS NOT TRUE")
     assert_rows_match(live.read("listening_history"), expected)
 
