@@ -45,6 +45,8 @@ def final_scores(writes: DataFrame) -> DataFrame:
     )
 
 
-def leaders(scores: DataFrame, k: int = 3) -> DataFrame:
-    """The `k` best entries of each board."""
-    return top_per_group(scores.select(*ENTRY, "score"), "board", k, F.desc("score"), F.desc("track_id"))
+def leaders(scores: DataFrame, k: int = 3, within: str | None = None) -> DataFrame:
+    """The `k` best entries of each board, or of each board and value of the column `within`."""
+    parts = [within] if within else []
+    entries = scores.select(*ENTRY, "score", *parts)
+    return top_per_group(entries, ["board", *parts], k, F.desc("score"), F.desc("track_id"))

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 The feeds may deliver rows late without limit, and a watermark would drop those. So these jobs hold their
-state in tables rather than in Spark's state store, and a batch writes only the keys or days that it
+state in tables rather than in Spark's state store, and a batch rewrites only the days or id ranges that it
 touches. `live` has the watermarked counterparts, for dashboards that prefer low latency to exactness.
 """

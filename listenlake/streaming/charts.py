@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from listenlake.functions.predicates import is_true
+from listenlake.functions.predicates import is_one_of, is_true
 from listenlake.operators.joins import look_up, required
 from listenlake.plans.charts.leaderboards import ENTRY, SCORE_TYPE, leaders
 from listenlake.session import materialize
 from listenlake.sources.change_log import changes_to, score_writes
-from listenlake.sources.lake import Lake
+from listenlake.sources.lake import Lake, Table
 from listenlake.streaming.feeds import follow
-from listenlake.streaming.state import KeyedTable, compact_if_due, has_batch
+from listenlake.streaming.state import compact_if_due, exchange_rows, has_batch, id_range, partitions_of
 
 _JOURNAL = "seq bigint, op string, board string, track_id bigint, score decimal(18,6), batch_id bigint"
 
@@ -22,12 +22,13 @@ def maintain_chart_scores(lake: Lake, log_feed: DataFrame, every: str | None = N
     """Keep the scores and `chart_leaders` current. Read the scores with `chart_scores`.
 
     Each write enters a journal once. A batch reads the journal only from its own lowest `seq` on, to
-    recognise repeats and to find the adds that follow a late set.
+    recognise repeats and to find the adds that follow a late set. Scores are stored by ranges of track ids,
+    and only the ranges that a batch touches are read, rewritten and ranked.
     """
     journal, scores = lake.table("chart_journal", sort_by=["seq"]), _scores(lake)
-    if not journal.exists:
+    if not scores.exists:
         journal.empty(_JOURNAL)
-    scores.create(f"board string, track_id bigint, score {SCORE_TYPE}, last_seq bigint, set_seq bigint")
+        scores.empty(f"board string, track_id bigint, score {SCORE_TYPE}, last_seq bigint, set_seq bigint")
 
     def absorb(log: DataFrame, batch_id: int) -> None:
         (lowest,) = log.agg(F.min("seq")).first()
@@ -35,10 +36,12 @@ def maintain_chart_scores(lake: Lake, log_feed: DataFrame, every: str | None = N
         if not has_batch(journal, batch_id):
             unseen = score_writes(log).join(journal.read().where(is_recent), "seq", "left_anti")
             journal.append(unseen.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id=batch_id)
-        if not has_batch(scores.table, batch_id):
+        touched = partitions_of(score_writes(log), scores.partition_by)
+        if not has_batch(scores, batch_id):
             recent = journal.read().where(is_recent).withColumn("is_new", F.col("batch_id") == batch_id)
-            scores.amend(_rescored(scores.read(), recent), batch_id=batch_id)
-        lake.table("chart_leaders").replace(leaders(scores.read()))
+            rescored = materialize(_rescored(scores.read_partitions(touched), recent))
+            exchange_rows(scores, rescored.select(*ENTRY), rescored, batch_id=batch_id)
+        _refresh_leaders(lake, scores, touched)
         compact_if_due(journal, lambda writes: writes.repartitionByRange("seq"))
 
     return follow(changes_to(log_feed, "track_scores"), lake, "chart_scores", absorb, every)
@@ -77,5 +80,14 @@ def _rescored(stored: DataFrame, recent: DataFrame) -> DataFrame:
     return entries.join(gains, ENTRY, "left").select(*ENTRY, score.alias("score"), "last_seq", "set_seq")
 
 
-def _scores(lake: Lake) -> KeyedTable:
-    return KeyedTable(lake.table("live_chart_scores"), ENTRY)
+def _refresh_leaders(lake: Lake, scores: Table, touched: set[int]) -> None:
+    """A board's leaders are among its leaders within each id range, which are kept as `chart_contenders`."""
+    contenders = lake.table("chart_contenders")
+    best = leaders(scores.read_partitions(touched).withColumn("id_range", scores.partition_by), within="id_range")
+    if contenders.exists:
+        best = best.unionByName(contenders.read().where(~is_one_of("id_range", touched)))
+    lake.table("chart_leaders").replace(leaders(contenders.replace(best).read()))
+
+
+def _scores(lake: Lake) -> Table:
+    return lake.table("live_chart_scores", partition_by=id_range("track_id"), sort_by=ENTRY)

@@ -8,18 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from listenlake.functions.dates import to_micros
+from listenlake.functions.dates import date_key, to_micros
 from listenlake.operators.timeseries import merge_sessions, session_pieces
 from listenlake.plans.warehouse.facts import LISTEN_COLUMNS, clustered, fact_table
 from listenlake.plans.warehouse.mart import refresh_mart
 from listenlake.session import materialize
-from listenlake.sources.lake import Lake
+from listenlake.sources.lake import Lake, Table
 from listenlake.streaming.feeds import follow
-from listenlake.streaming.state import KeyedTable, compact_if_due, has_batch
+from listenlake.streaming.state import compact_if_due, exchange_rows, has_batch
 
 SESSION_GAP = timedelta(minutes=30)
 _SESSIONS = "user_id bigint, started_at timestamp_ntz, expires_at timestamp_ntz, events bigint, expiry_micros bigint"
-_SESSION_KEY = ["user_id", "expiry_micros"]
 
 
 def maintain_daily_mart(
@@ -43,19 +42,22 @@ def maintain_sessions(
 ) -> StreamingQuery:
     """Keep each user's sessions, runs of listens at most `gap` apart, current. Read with `listening_sessions`.
 
-    A late listen may extend a stored session or join two. Sessions that expired before a batch's earliest
-    listen can't be affected and aren't read.
+    A late listen may extend a stored session or join two. Sessions are stored by their day of expiry. Those
+    that expired before a batch's earliest listen aren't read, and only the days that change are rewritten.
     """
     sessions = _sessions(lake)
-    sessions.create(_SESSIONS)
+    if not sessions.exists:
+        sessions.empty(_SESSIONS)
 
     def absorb(listens: DataFrame, batch_id: int) -> None:
-        if has_batch(sessions.table, batch_id):
+        if has_batch(sessions, batch_id):
             return
         pieces = materialize(session_pieces(listens, key="user_id", time="listened_at", gap=gap))
-        (earliest,) = pieces.agg(to_micros(F.min("started_at"))).first()
+        earliest, first_day = pieces.agg(to_micros(F.min("started_at")), date_key(F.min("started_at"))).first()
+        if earliest is None:
+            return
         within_reach = (
-            sessions.read()
+            sessions.read_partitions(day for day in sessions.partition_values() if int(day) >= first_day)
             .where(F.col("expiry_micros") >= earliest)
             .join(pieces.select("user_id").distinct(), "user_id", "left_semi")
             .withColumn("stored_expiry", F.col("expires_at"))
@@ -67,8 +69,9 @@ def maintain_sessions(
             F.collect_list("stored_expiry").alias("replaces"),
         )
         changed = materialize(merged.where("has_new_listens").drop("has_new_listens"))
-        absorbed = changed.withColumn("expires_at", F.explode(F.array_remove("replaces", F.col("expires_at"))))
-        sessions.amend(_as_stored(changed), removed=_as_stored(absorbed), batch_id=batch_id)
+        replaced = changed.select("user_id", F.explode("replaces").alias("expires_at"))
+        current = changed.drop("replaces").withColumn("expiry_micros", to_micros(F.col("expires_at")))
+        exchange_rows(sessions, replaced, current, batch_id=batch_id)
 
     return follow(listen_feed.select("user_id", "listened_at").dropna(), lake, "sessions", absorb, every)
 
@@ -78,9 +81,5 @@ def listening_sessions(lake: Lake) -> DataFrame:
     return _sessions(lake).read().drop("expiry_micros").withColumnRenamed("events", "listens")
 
 
-def _as_stored(sessions: DataFrame) -> DataFrame:
-    return sessions.drop("replaces").withColumn("expiry_micros", to_micros(F.col("expires_at")))
-
-
-def _sessions(lake: Lake) -> KeyedTable:
-    return KeyedTable(lake.table("listening_sessions", sort_by=["expiry_micros"]), _SESSION_KEY)
+def _sessions(lake: Lake) -> Table:
+    return lake.table("listening_sessions", partition_by=date_key("expires_at"), sort_by=["expiry_micros"])

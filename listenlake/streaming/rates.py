@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from listenlake.functions.dates import MICROSECOND, to_micros
-from listenlake.sources.lake import Lake
+from listenlake.functions.dates import date_key
+from listenlake.functions.predicates import is_one_of
+from listenlake.session import materialize
+from listenlake.sources.lake import Lake, Table
 from listenlake.streaming.feeds import follow
-from listenlake.streaming.state import KeyedTable, compact_if_due
+from listenlake.streaming.state import compact_if_due, exchange_rows, partitions_of
 
 # A call is one statement, however many rows it wrote.
 CALL = ["batch_id", "op", "changed_at"]
@@ -30,25 +30,26 @@ def window_rates(calls: DataFrame) -> DataFrame:
 def maintain_write_rates(lake: Lake, log_feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the rates of each kind of write current, however late a row comes. Read with `write_rates`.
 
-    Each call is stored once, and the windows that a batch touches are counted anew from the stored calls of
-    that time. Neither step is changed by being repeated.
+    Each call is stored once. The windows that a batch touches are counted anew from the stored calls of their
+    own hours, and only their days of the rates are rewritten. Neither step is changed by being repeated.
     """
-    feed = log_feed.select(*CALL, to_micros(F.col("changed_at")).alias("micros"))
-    calls, rates = lake.table("write_calls", sort_by=["micros"]), _rates(lake)
-    if not calls.exists:
+    time, window = F.col("changed_at"), F.make_dt_interval(secs=F.lit(_WINDOW_SECONDS))
+    feed = log_feed.select(*CALL, _hour_key(time).alias("hour_key"))
+    calls, rates = lake.table("write_calls", sort_by=["hour_key"]), _rates(lake)
+    if not rates.exists:
         calls.empty(feed.schema.toDDL())
-    rates.create("op string, window_start timestamp_ntz, calls bigint, calls_per_second double")
+        rates.empty("op string, window_start timestamp_ntz, calls bigint, calls_per_second double")
 
     def absorb(rows: DataFrame, batch_id: int) -> None:
-        first, last = rows.agg(F.min("micros"), F.max("micros")).first()
-        if first is None:
+        hours = partitions_of(rows, F.explode(F.array(_hour_key(time - window), _hour_key(time + window))))
+        if not hours:
             return
-        reach = timedelta(seconds=_WINDOW_SECONDS) // MICROSECOND
-        is_near = F.col("micros").between(first - reach, last + reach)
+        is_near = is_one_of("hour_key", hours)
         calls.append(rows.distinct().join(calls.read().where(is_near), CALL, "left_anti"))
-        recounted = window_rates(calls.read().where(is_near))
-        rates.amend(recounted.join(window_rates(rows), _WINDOW_KEY, "left_semi"))
-        compact_if_due(calls, lambda stored: stored.repartitionByRange("micros", "batch_id"))
+        recounted = window_rates(calls.read().where(is_near)).join(window_rates(rows), _WINDOW_KEY, "left_semi")
+        recounted = materialize(recounted)
+        exchange_rows(rates, recounted.select(*_WINDOW_KEY), recounted)
+        compact_if_due(calls, lambda stored: stored.repartitionByRange("hour_key", "batch_id"))
 
     return follow(feed, lake, "write_rates", absorb, every)
 
@@ -58,5 +59,9 @@ def write_rates(lake: Lake) -> DataFrame:
     return _rates(lake).read()
 
 
-def _rates(lake: Lake) -> KeyedTable:
-    return KeyedTable(lake.table("write_rates", sort_by=["window_start"]), _WINDOW_KEY)
+def _rates(lake: Lake) -> Table:
+    return lake.table("write_rates", partition_by=date_key("window_start"), sort_by=["window_start"])
+
+
+def _hour_key(moment: Column) -> Column:
+    return date_key(moment).cast("bigint") * 100 + F.hour(moment)

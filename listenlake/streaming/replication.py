@@ -14,9 +14,9 @@ from listenlake.operators.merge import stamped
 from listenlake.schemas import LISTENING_HISTORY, USERS
 from listenlake.session import materialize
 from listenlake.sources.change_log import USER_FIELDS, user_changes
-from listenlake.sources.lake import Lake
+from listenlake.sources.lake import Lake, Table
 from listenlake.streaming.feeds import checkpointed, follow
-from listenlake.streaming.state import KeyedTable
+from listenlake.streaming.state import exchange_rows, id_range, partitions_of
 
 # The initial copy counts as an insert before every change.
 _COPY_SEQ = -(2**63)
@@ -30,20 +30,21 @@ def replicate_users(lake: Lake, log_feed: DataFrame, users: DataFrame, every: st
     """Copy `users` unless that has been done, then follow the change log. Read with `user_replica`.
 
     The replica remembers the `seq` behind each value, and keeps a trace of deleted rows. Folding a batch
-    into that gives the same result in any order and any number of times.
+    into that gives the same result in any order and any number of times. Only the id ranges that a
+    batch touches are read and rewritten.
     """
     replica = _replica(lake)
     source = users.withColumn(_REST, F.struct(*_REST_COLUMNS))
     fields = [*USER_FIELDS, _REST]
-    if not replica.table.exists:
-        replica.replace(_as_summaries(source, fields))
+    if not replica.exists:
+        replica.replace(_as_summaries(source, fields).repartitionByRange("id"))
 
     def fold(changes: DataFrame, batch_id: int) -> None:
         news = materialize(summarize_changes(changes, fields, defaults={}))
-        known = replica.read().join(news, "id", "left_semi")
-        earlier = F.lit(replica.table.notes.get("truncated_seq"))
+        known = replica.read_partitions(partitions_of(news, replica.partition_by)).join(news, "id", "left_semi")
+        earlier = F.lit(replica.notes.get("truncated_seq"))
         (truncated_seq,) = last_truncate(changes).select(F.greatest("seq", earlier)).first()
-        replica.amend(merge_summaries(known.unionByName(news)), truncated_seq=truncated_seq)
+        exchange_rows(replica, news.select("id"), merge_summaries(known.unionByName(news)), truncated_seq=truncated_seq)
 
     changes = user_changes(log_feed).withColumn(_REST, F.lit(None).cast(source.schema[_REST].dataType))
     return follow(changes, lake, "replicate_users", fold, every)
@@ -52,7 +53,7 @@ def replicate_users(lake: Lake, log_feed: DataFrame, users: DataFrame, every: st
 def user_replica(lake: Lake) -> DataFrame:
     """The replicated users as of the last finished batch, with the `last_seq` that reached each."""
     replica = _replica(lake)
-    truncated = is_true(F.col("reset.at") < replica.table.notes.get("truncated_seq"))
+    truncated = is_true(F.col("reset.at") < replica.notes.get("truncated_seq"))
     rows = replica.read().where(F.col("reset.value") & ~truncated)
     changeable = [F.col(f"written.{name}.value").alias(name) for name in USER_FIELDS]
     unpacked = rows.select("id", *changeable, f"written.{_REST}.value.*", "last_seq")
@@ -86,8 +87,8 @@ def listen_replica(lake: Lake, name: str) -> DataFrame:
     return lake.spark.read.schema(schema).parquet(f"{lake.root}/replica/{name}")
 
 
-def _replica(lake: Lake) -> KeyedTable:
-    return KeyedTable(lake.table("replica/users"), ["id"])
+def _replica(lake: Lake) -> Table:
+    return lake.table("replica/users", partition_by=id_range("id"), sort_by=["id"])
 
 
 def _as_summaries(rows: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -1,56 +1,41 @@
-"""Tables as the state of a stream: changed batch by batch without being rewritten."""
+"""Partitioned tables as the state of a stream: a batch rewrites only the partitions that it changes."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listenlake.operators.merge import latest_per_key
 from listenlake.sources.lake import Table
 
-# After this many batches, the small files that they appended are merged.
+# After this many batches, the small files that they appended to a journal are merged.
 BATCHES_PER_MERGE = 32
 
+_ID_RANGE_BITS = 16
+_ID_RANGES = 4096
 
-class KeyedTable:
-    """One current row per key: settled rows plus appended amendments, which are merged in now and then."""
 
-    def __init__(self, table: Table, keys: Sequence[str]):
-        self.table = table
-        self._keys = list(keys)
+def id_range(column: str) -> Column:
+    """A partition for each run of 65,536 ids. After 4,096 runs the partitions repeat, which bounds their number."""
+    return F.pmod(F.shiftright(column, _ID_RANGE_BITS), F.lit(_ID_RANGES))
 
-    def create(self, ddl: str) -> None:
-        """Start the table without rows, unless it exists."""
-        if not self.table.exists:
-            self.table.empty(f"{ddl}, _amendment bigint, _removed boolean")
 
-    def read(self) -> DataFrame:
-        """The current rows. Only the amendments are shuffled, as long as their keys can be broadcast."""
-        rows = self.table.read()
-        amendments = self.table.read(after_version=self.table.base_version)
-        latest = latest_per_key(amendments, self._keys, "_amendment")
-        settled = rows.where(F.col("_amendment") == 0).join(amendments.select(self._keys), self._keys, "left_anti")
-        current = settled.unionByName(latest.where(~F.col("_removed")))
-        return current.select(*rows.columns).drop("_amendment", "_removed")
+def partitions_of(rows: DataFrame, partition: Column) -> set[int]:
+    """The hours, days or id ranges that the rows fall in. The calendar or `id_range` bounds their number."""
+    return {value for (value,) in rows.select(partition).distinct().collect()}
 
-    def replace(self, rows: DataFrame) -> None:
-        self.table.replace(self._marked(rows, 0, removed=False), **self.table.notes)
 
-    def amend(self, rows: DataFrame, removed: DataFrame | None = None, **notes) -> None:
-        """In one step, insert or overwrite `rows` and take out the `removed` rows, whose keys are others."""
-        number = self.table.version + 1
-        amendments = self._marked(rows, number, removed=False)
-        if removed is not None:
-            amendments = amendments.unionByName(self._marked(removed, number, removed=True))
-        self.table.append(amendments, **notes)
-        if _is_due(self.table):
-            self.replace(self.read())
+def exchange_rows(table: Table, outgoing: DataFrame, incoming: DataFrame, **notes) -> None:
+    """In one step, take out the rows that have a key of `outgoing` and add `incoming`.
 
-    @staticmethod
-    def _marked(rows: DataFrame, number: int, *, removed: bool) -> DataFrame:
-        return rows.withColumns({"_amendment": F.lit(number).cast("bigint"), "_removed": F.lit(removed)})
+    The table's partitions must follow from the columns of `outgoing`. Both inputs are read twice.
+    """
+    keys, partition = outgoing.columns, table.partition_by
+    touched = partitions_of(outgoing.union(incoming.select(*keys)), partition)
+    rows = table.read_partitions(touched).join(outgoing, keys, "left_anti").unionByName(incoming)
+    gathered = rows.withColumn("partition", partition).hint("rebalance", "partition").drop("partition")
+    table.replace_partitions(gathered, keep=lambda value: int(value) not in touched, **notes)
 
 
 def has_batch(table: Table, batch_id: int) -> bool:
@@ -60,9 +45,5 @@ def has_batch(table: Table, batch_id: int) -> bool:
 
 def compact_if_due(table: Table, arrange: Callable[[DataFrame], DataFrame]) -> None:
     """Keep an append-only table from ending up as one small folder per batch."""
-    if _is_due(table):
+    if table.version - table.base_version >= BATCHES_PER_MERGE:
         table.compact(arrange)
-
-
-def _is_due(table: Table) -> bool:
-    return table.version - table.base_version >= BATCHES_PER_MERGE

@@ -1,13 +1,14 @@
 """Each stream is fed in pieces, stopped in the middle of a batch and resumed, and checked along the way."""
 
 import random
-import re
 from collections import Counter
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from listenlake.plans.warehouse.mart import MART, mart_daily_listens
 from listenlake.schemas import CHANGE_LOG, LISTENING_HISTORY
@@ -25,9 +26,9 @@ from listenlake.streaming.replication import (
     replicate_users,
     user_replica,
 )
-from listenlake.streaming.state import KeyedTable
+from listenlake.streaming.state import exchange_rows, id_range
 from tests.slow_replay import replay, replay_scores
-from tests.support import assert_rows_match, exported_rows, frame, plan_of, stopped_at, tuples, write_rows
+from tests.support import assert_rows_match, exported_rows, stopped_at, tuples, write_rows
 
 HALF_HOUR = timedelta(minutes=30)
 
@@ -158,28 +159,44 @@ def test_listen_replica_copies_then_follows(awkward, lake, listen_feed, via_root
         assert_rows_match(listen_replica(lake, "listens").select("id", "partition_name"), expected)
 
 
-def test_amendments_read_the_same_before_and_after_settling(spark, lake):
-    def rows(*pairs):
-        return frame(spark, "key int, value string", pairs)
-
-    state = KeyedTable(lake.table("state"), ["key"])
-    state.replace(rows((1, "a"), (2, "b"), (3, "c")))
-    state.amend(rows((1, "changed")), removed=rows((2, "b")), batch_id=7)
-    state.amend(rows((2, "back"), (4, "new")), removed=rows((3, "c")))
-    expected = [(1, "changed"), (2, "back"), (4, "new")]
-    assert tuples(state.read()) == expected and len(state.table.folders()) == 3
-
-    state.amend(rows())
-    assert tuples(state.read()) == expected and len(state.table.folders()) == 1
-    assert state.table.notes["batch_id"] == 7
-
-
-def test_a_filter_on_the_key_reaches_every_scan_of_a_keyed_table(spark, lake):
-    state = KeyedTable(lake.table("state"), ["id"])
-    state.replace(frame(spark, "id bigint, value int", [(1, 1)]))
-    state.amend(frame(spark, "id bigint, value int", [(9, 9)]))
-    scans = re.findall("PushedFilters: .*", plan_of(state.read().where("id >= 5")))
-    assert len(scans) == 3 and all("GreaterThanOrEqual(id,5)" in scan for scan in scans)
+def test_forty_small_batches_leave_the_files_of_other_partitions_alone(spark, lake):
+    state = lake.table("state", partition_by=id_range("id"))
+    state.replace(spark.range(0, 300_000, 1000).withColumn("value", F.lit(-1)))
+    others = {file for file in state.read().inputFiles() if "partition=0/" not in file}
+    for batch_id in range(40):
+        row = spark.range(batch_id * 1000, batch_id * 1000 + 1, numPartitions=1)
+        exchange_rows(state, row, row.withColumn("value", F.lit(batch_id)), batch_id=batch_id)
+    files = set(state.read().inputFiles())
+    assert len(others) >= 4 and others < files and len(files - others) == 1
+    assert_rows_match(state.read(), [(key * 1000, key if key < 40 else -1) for key in range(300)])
+    assert state.notes["batch_id"] == 39
+
+
+def test_a_late_row_rewrites_one_partition_of_each_stream(spark, empty, lake, log_feed, listen_feed):
+    def run(seq, *parts):
+        times = {part * 100_000: datetime(2026, 2, part, 12, seq) for part in parts}
+        listen_feed.deliver([dict(id=seq + key, user_id=1, listened_at=time) for key, time in times.items()])
+        changes = [dict(batch_id=seq, changed_at=time, user_id=key, track_id=key) for key, time in times.items()]
+        points = dict(table_name="track_scores", op="set", new_row=dict(board="top", score=Decimal(5 - seq)))
+        log_feed.deliver(
+            [dict(change, seq=change["user_id"] + seq, table_name="users", op="insert") for change in changes]
+            + [dict(change, seq=change["user_id"] + seq + 1, **points) for change in changes]
+        )
+        running = [
+            maintain_sessions(lake, listen_feed.stream),
+            maintain_write_rates(lake, log_feed.stream),
+            maintain_chart_scores(lake, log_feed.stream),
+            replicate_users(lake, log_feed.stream, read_table(spark, empty, "users")),
+        ]
+        for stream in running:
+            stream.awaitTermination()
+        names = ("listening_sessions", "write_rates", "live_chart_scores", "replica/users")
+        return [set(lake.table(name).folders()) for name in names]
+
+    for before, after in zip(run(0, 1, 2, 3, 4), run(2, 3)):
+        assert len(before) == len(after) == 4 and len(before & after) == 3
+    leaders = lake.read("chart_leaders").select("position", "track_id")
+    assert tuples(leaders) == [(1, 400_000), (2, 200_000), (3, 100_000)]
 
 
 def emitted(lake, stream):
