@@ -25,7 +25,7 @@ STOP_WORDS = """
     more most other some such no nor not only own same so than too very s t can will just don should now
 """.split()
 
-# Longer tokens aren't indexed.
+# Longer tokens have no lexeme, and are set aside.
 _MAX_TOKEN_BYTES = 2046
 
 # The kinds of token, in the order in which they are tried. Tags, entities and URL schemes are skipped.
@@ -111,16 +111,24 @@ _ENDS_SHORT = "(^[aeiouy][^aeiouy]|[^aeiouy][aeiouy][^aeiouywxY])$"
 
 
 def english_lexemes(texts: DataFrame, *, keys: Sequence[str], text: str, name: str) -> DataFrame:
-    """(keys, name): each row's distinct lexemes, sorted by code point, or null where its text is null."""
+    """(keys, name, overlong_tokens): each row's distinct lexemes, and its tokens that are too long to have one.
+
+    Both are sorted by code point, and null where the text is null.
+    """
     chunked = F.array_distinct(F.split(F.regexp_replace(text, rf"{_TAG}|[\t\n\r]", " "), " "))
     chunks = texts.select(*keys, F.explode_outer(chunked).alias("chunk"))
     tokens = chunks.select("chunk").distinct().withColumn("token", F.explode(english_tokens(F.col("chunk"))))
-    vocabulary = materialize(with_lexeme(tokens).groupBy("chunk").agg(F.collect_list("lexeme").alias("lexemes")))
-    lexemes = F.sort_array(F.array_distinct(F.flatten(F.collect_list("lexemes"))))
+    overlong = F.collect_list(F.when(F.col("lexeme").isNull(), F.col("token"))).alias("overlong")
+    by_chunk = with_lexeme(tokens).groupBy("chunk")
+    vocabulary = materialize(by_chunk.agg(F.collect_list("lexeme").alias("lexemes"), overlong))
+
+    def gathered(column: str) -> Column:
+        return F.when(F.count("chunk") > 0, F.sort_array(F.array_distinct(F.flatten(F.collect_list(column)))))
+
     return (
         look_up(chunks, optional(vocabulary, "chunk"), row_id=keys)
         .groupBy(*keys)
-        .agg(F.when(F.count("chunk") > 0, lexemes).alias(name))
+        .agg(gathered("lexemes").alias(name), gathered("overlong").alias("overlong_tokens"))
     )
 
 

@@ -20,12 +20,12 @@ def search_comments(spark: SparkSession, data_dir: str, *, query: str = "amazing
 
 def track_search_terms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every track's terms from title and lyrics, and `track_term_index` for lookups by term."""
-    lake = Lake(spark, out_dir)
+    lake, stamp = Lake(spark, out_dir), Lake(spark, data_dir).stamp("tracks")
     tracks = read_table(spark, data_dir, "tracks")
     per_track = tracks.select(F.col("id").alias("track_id"), search_terms(_track_text()).alias("terms"))
     stored = lake.table("track_terms").replace(per_track).read()
     postings = stored.select(F.explode("terms").alias("term"), "track_id")
-    write_sorted(lake, "track_term_index", postings, ["term", "track_id"])
+    write_sorted(lake, "track_term_index", postings, ["term", "track_id"], source=stamp)
     return stored.select("track_id", F.array_join("terms", " ").alias("terms"), F.size("terms").alias("term_count"))
 
 
@@ -34,23 +34,32 @@ def search_tracks(
 ) -> DataFrame:
     """The tracks that hold all words of the query, found through `track_term_index`.
 
-    The index is built if `out_dir` doesn't have it yet. Only the stretches that list those terms are read.
+    The index is built if `out_dir` lacks it or the tracks have changed. Only those terms' stretches are read.
     """
     lake = Lake(spark, out_dir)
-    if not lake.table("track_term_index").exists:
+    if lake.table("track_term_index").notes.get("source") != Lake(spark, data_dir).stamp("tracks"):
         track_search_terms(spark, data_dir, lake.root)
-    (terms,) = spark.range(1).select(search_terms(F.lit(query))).first()
-    tracks = keyed(read_table(spark, data_dir, "tracks"), "track_id", "title")
+    terms, tracks = query_terms(spark, query), keyed(read_table(spark, data_dir, "tracks"), "track_id", "title")
     if not terms:
         return tracks
-    found = lake.read("track_term_index").where(F.col("term").isin(terms)).groupBy("track_id").count()
-    return tracks.join(found.where(F.col("count") == len(terms)), "track_id", "left_semi")
+    return tracks.join(ids_with_terms(lake.read("track_term_index"), "track_id", terms), "track_id", "left_semi")
+
+
+def query_terms(spark: SparkSession, query: str) -> list[str]:
+    return spark.range(1).select(search_terms(F.lit(query))).first()[0]
+
+
+def ids_with_terms(index: DataFrame, id_column: str, terms: list[str]) -> DataFrame:
+    """The ids that an index of (term, id) lists under every one of `terms`."""
+    found = index.where(F.col("term").isin(terms)).groupBy(id_column).count()
+    return found.where(F.col("count") == len(terms)).select(id_column)
 
 
 def english_search_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Backfill `search_vectors` with the English lexemes of every track and comment.
 
-    The table holds them as an array; the result shows them joined by spaces. Null content gives null.
+    The table holds them as an array; the result shows them joined by spaces. Null content gives null. Tokens
+    above 2,046 bytes have no lexeme; they are stored beside it as `overlong_tokens`, and their number is reported.
     """
     tracks, comments = read_tables(spark, data_dir, "tracks", "track_comments")
     texts = (
@@ -60,7 +69,9 @@ def english_search_vectors(spark: SparkSession, data_dir: str, out_dir: str | No
     )
     keys = ["table_name", "row_id"]
     vectors = english_lexemes(texts, keys=keys, text="text", name="search_vector")
-    stored = Lake(spark, out_dir).table("search_vectors", partition_by="table_name").replace(vectors).read()
+    lake = Lake(spark, out_dir)
+    stored = lake.table("search_vectors", partition_by="table_name").replace(vectors).read()
+    lake.report("english_search_vectors", {"overlong_tokens": stored.select(F.explode("overlong_tokens")).count()})
     return stored.select(
         *keys, F.array_join("search_vector", " ").alias("lexemes"), F.array_size("search_vector").alias("lexeme_count")
     )
