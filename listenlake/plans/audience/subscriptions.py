@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake.functions.dates import month_start
+from listenlake.functions.numbers import percentage
 from listenlake.functions.predicates import is_true
 from listenlake.operators.grouping import report_grid
 from listenlake.operators.joins import keyed, look_up, optional, required, with_count
@@ -124,5 +125,31 @@ def months_since_signup(spark: SparkSession, data_dir: str, *, as_of: datetime =
     )
 
 
+def signup_cohort_retention(spark: SparkSession, data_dir: str, *, as_of: datetime = EXPORT_TIME) -> DataFrame:
+    """For the users of each sign-up month, how many listened in every full month from then until `as_of`."""
+    users, listens = read_tables(spark, data_dir, "users", "listening_history")
+    this_month, cohort = F.lit(as_of.date().replace(day=1)), F.col("cohort_month")
+    members = users.select(F.col("id").alias("user_id"), month_start(F.col("date_joined")).alias("cohort_month"))
+    members = members.where(cohort < this_month)
+    activity = (
+        listens.groupBy("user_id", month_start(F.col("listened_at")).alias("month"))
+        .agg(F.count("*").alias("listens"))
+        .join(members, "user_id")
+        .groupBy("cohort_month", "month")
+        .agg(F.count("*").alias("active_users"), F.sum("listens").alias("listens"))
+    )
+    months = (F.year(this_month) - F.year(cohort)) * 12 + F.month(this_month) - F.month(cohort)
+    retention = percentage(F.col("active_users"), F.col("cohort_users")).alias("retention_pct")
+    return (
+        members.groupBy("cohort_month")
+        .agg(F.count("*").alias("cohort_users"))
+        .withColumn("month_index", F.explode(F.sequence(F.lit(0), months - 1)))
+        .withColumn("month", F.add_months(cohort, "month_index"))
+        .join(activity, ["cohort_month", "month"], "left")
+        .fillna(0, ["active_users", "listens"])
+        .select("cohort_month", "month_index", "cohort_users", "active_users", "listens", retention)
+    )
+
+
 def _plans(subscriptions: DataFrame) -> DataFrame:
     return subscriptions.select(F.col("id").alias("subscription_id"), F.col("name").alias("subscription_name"), "price")

@@ -18,6 +18,7 @@ from listenlake.session import materialize, run_together
 from listenlake.sources.change_log import supplies, user_changes
 from listenlake.sources.lake import Lake, read_table
 
+_MEMBERS = ("user", "track", "genre")
 _TRACKED_USER_FIELDS = ("username", "country")
 
 
@@ -28,6 +29,18 @@ def star_schema_keyed(spark: SparkSession, data_dir: str, out_dir: str | None =
     Returns the stored facts beside the ids that the dimensions hold under their keys.
     """
     lake = Lake(spark, out_dir)
+    load_star(lake, data_dir)
+    keys, ids = [f"{member}_key" for member in _MEMBERS], [f"{member}_id" for member in _MEMBERS]
+    dimensions = [lake.read(f"star/dim_{member}") for member in _MEMBERS]
+    lookups = [required(dimension.select(key, name), key) for dimension, key, name in zip(dimensions, keys, ids)]
+    with_ids = look_up(lake.read("star/fact_listening"), *lookups, row_id="listening_id")
+    leading = ["listening_id", "date_key", *keys, *ids]
+    return with_ids.select(*leading, *with_ids.drop(*leading).columns)
+
+
+def load_star(lake: Lake, data_dir: str) -> None:
+    """Bring the four dimensions and the fact under `star/` up to date with the operational tables."""
+    spark = lake.spark
 
     def load_dates() -> DataFrame:
         return lake.table("star/dim_date").append_new(dim_date(spark, data_dir), "date_key").read()
@@ -44,8 +57,7 @@ def star_schema_keyed(spark: SparkSession, data_dir: str, out_dir: str | None =
         partial(load, "track", dim_track),
         partial(load, "genre", dim_genre),
     )
-    user_keys, track_keys = users.select("user_key", "user_id"), tracks.select("track_key", "track_id")
-    genre_keys = genres.select("genre_key", "genre_id")
+    user_keys, genre_keys = users.select("user_key", "user_id"), genres.select("genre_key", "genre_id")
     tracks_with_genre = look_up(tracks, required(genre_keys, "genre_id"), row_id="track_id")
     resolved = look_up(
         timed_listens(read_table(spark, data_dir, "listening_history")),
@@ -56,16 +68,7 @@ def star_schema_keyed(spark: SparkSession, data_dir: str, out_dir: str | None =
     facts = resolved.select(
         F.col("id").alias("listening_id"), date_key("listened_at").alias("date_key"), *keys, *listen_measures()
     )
-    stored_facts = lake.table("star/fact_listening").append_new(facts, "listening_id").read()
-    with_ids = look_up(
-        stored_facts,
-        required(user_keys, "user_key"),
-        required(track_keys, "track_key"),
-        required(genre_keys, "genre_key"),
-        row_id="listening_id",
-    )
-    leading = ["listening_id", "date_key", *keys, "user_id", "track_id", "genre_id"]
-    return with_ids.select(*leading, *with_ids.drop(*leading).columns)
+    lake.table("star/fact_listening").append_new(facts, "listening_id")
 
 
 def refresh_dim_user(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,11 +4,13 @@ from datetime import date, datetime
 
 import pytest
 
+from listenlake.plans.audience.subscriptions import signup_cohort_retention
 from listenlake.plans.monitoring.traffic import request_report, trailing_sales
 from listenlake.plans.warehouse.mart import mart_daily_listens
-from listenlake.plans.warehouse.reports import genre_audience, segment_activity, top_tracks
-from listenlake.sources.series import sales_series
-from tests.support import assert_rows_match, frame, write_exports
+from listenlake.plans.warehouse.reports import device_platform_mix, genre_audience, segment_activity, top_tracks
+from listenlake.plans.warehouse.star_reports import publish_star_reports
+from tests.sales_series import sales_series
+from tests.support import assert_rows_match, frame, stopped_at, tuples, write_exports
 
 # Ten days from 1 May 2024: the listens as user/track, with x if unfinished, and the day's line in the mart.
 DAYS = [
@@ -59,6 +61,33 @@ def test_reports(spark, ten_days):
     assert_rows_match(segment_activity(spark, ten_days).select("country", "total_listens", "completion_pct"), segments)
 
 
+def test_reports_from_the_stored_star_equal_the_direct_ones_after_a_stop(spark, ten_days, lake):
+    with stopped_at("reports/genres"):
+        publish_star_reports(spark, ten_days, lake.root)
+    direct = dict(top_tracks=top_tracks, genres=genre_audience, segments=segment_activity, devices=device_platform_mix)
+    assert not any(lake.table(f"reports/{name}").exists for name in direct)
+
+    publish_star_reports(spark, "no such folder", lake.root, use_stored_star=True)
+
+    days = [(date(2024, 5, day), *line) for day, (_, line) in enumerate(DAYS, 1)]
+    assert_rows_match(lake.read("reports/daily"), days)
+    for name, job in direct.items():
+        assert tuples(lake.read(f"reports/{name}")) == tuples(job(spark, ten_days))
+        assert lake.table(f"reports/{name}").notes == lake.table("reports/daily").notes
+
+
+def test_cohort_retention(spark, tmp_path):
+    joined = [date(2025, 11, 30), date(2025, 11, 1), date(2025, 11, 9), date(2026, 2, 1), None]
+    plays = [(0, 2025, 11), (0, 2025, 11), (1, 2025, 11), (0, 2026, 1), (2, 2025, 10), (2, 2026, 2), (3, 2026, 1)]
+    data = write_exports(
+        tmp_path,
+        users=[dict(id=key, date_joined=day) for key, day in enumerate(joined)],
+        listening_history=[dict(id=i, user_id=p[0], listened_at=datetime(*p[1:], 2)) for i, p in enumerate(plays)],
+    )
+    lines = [(0, 3, 2, 3, 66.7), (1, 3, 0, 0, 0.0), (2, 3, 1, 1, 33.3)]
+    assert_rows_match(signup_cohort_retention(spark, data), [(date(2025, 11, 1), *line) for line in lines])
+
+
 def test_last_month_of_a_million_sales_one_a_minute(spark):
     sales = sales_series(spark, 1_000_000)
     totals = trailing_sales(sales).first()
