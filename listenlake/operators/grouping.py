@@ -11,6 +11,7 @@ from listenlake.operators.merge import union_all
 from listenlake.operators.ordering import row_number, with_ordered
 
 _VALUES_PER_PIECE = 65_536
+_HEADINGS_PER_PAGE = 1024
 
 
 def memberships(keys: list[str], **sets: DataFrame) -> DataFrame:
@@ -45,10 +46,12 @@ def sorted_concat(rows: DataFrame, *, key: str, value: str, separator: str, name
 def report_grid(lines: DataFrame, headings: DataFrame, heading_key: str) -> DataFrame:
     """Every cell of a report that shows each of `lines` under each of `headings`, empty cells too.
 
-    The headings are numbered, each line is repeated once per number, and an equi-join fills them in. So
-    neither side has to fit in memory.
+    This is a cross product, meant for a short list of headings. They are carried as arrays, one per page of
+    about `_HEADINGS_PER_PAGE`, so that no value grows with their number.
     """
-    numbered = with_ordered(headings, order=[heading_key], _slot=row_number())
-    slots = F.sequence(F.lit(1), headings.agg(F.greatest(F.count("*"), F.lit(1))).scalar())
-    cells = lines.withColumn("_slots", slots).select(*lines.columns, F.explode("_slots").alias("_slot"))
-    return look_up(cells, required(numbered, "_slot"), row_id=lines.columns, costly=True).drop("_slot")
+    pages = headings.count() // _HEADINGS_PER_PAGE + 1
+    page = F.pmod(F.hash(heading_key), F.lit(pages)).alias("_page")
+    paged = headings.groupBy(page).agg(F.collect_list(F.struct(*headings.columns)).alias("_headings"))
+    repeated = lines.withColumn("_page", F.explode(F.sequence(F.lit(0), F.lit(pages - 1))))
+    cells = look_up(repeated, required(paged, "_page"), row_id=lines.columns, costly=True)
+    return cells.select(*lines.columns, F.inline("_headings"))

@@ -42,7 +42,7 @@ def track_length_order(spark: SparkSession, data_dir: str) -> DataFrame:
         next_track_id=ordering.lead("track_id"),
     )
     in_album = with_ordered(
-        in_catalogue,
+        stored_if_large(in_catalogue),
         by=["album_id"],
         order=order,
         profile=tracks,

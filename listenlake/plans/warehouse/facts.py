@@ -49,8 +49,8 @@ def fact_table(lake: Lake) -> Table:
 
 
 def clustered(facts: DataFrame) -> DataFrame:
-    """Spread the facts by ranges of their file order: few files per month, and a busy month over many tasks."""
-    return facts.repartitionByRange("month_key", *_FILE_ORDER)
+    """Gather the facts by month. Spark cuts a busy month into even tasks at run time, without a sampling pass."""
+    return facts.hint("rebalance", "month_key")
 
 
 def fact_listening_monthly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
