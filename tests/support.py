@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import configparser
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
@@ -28,6 +29,8 @@ AS_IF_LARGE = {
 
 
 def shared_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -128,6 +131,17 @@ def assert_rows_match(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+def assert_has_promised_shape(name: str, result: DataFrame, rows: pa.Table) -> None:
+    """The columns, types and key that `result_shapes.ini` lists for a job, if it lists any."""
+    shapes = configparser.ConfigParser()
+    shapes.read(Path(__file__).with_name("result_shapes.ini"))
+    if name in shapes:
+        promised = StructType.fromDDL(shapes[name]["columns"])
+        assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in promised]
+        key = shapes[name]["key"].replace(",", " ").split()
+        assert not key or len(set(tuples(rows.select(key)))) == len(rows), f"{key} repeats"
+
+
 def _same_value(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12) or repr(found) == repr(wanted)
