@@ -32,6 +32,8 @@ _FURNITURE_WORDS = frozenset(
     "subscribe toolbar topbar widget".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names such as has-sidebar or tag-cookies say what an element has or is about, not what it is.
+_MODIFIER = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # A dense part apart from the article's heart counts if its density sum is at least this share of the heart's.
@@ -205,5 +207,5 @@ def _suggests_furniture(node: Node, in_article: bool) -> bool:
     if node.tag not in BLOCKS:
         return False
     names = f"{node.attributes.get('class', '')} {node.attributes.get('id', '') * (node.tag not in HEADINGS)}"
-    words = {node.tag, *map(str.lower, _NAME_WORD.findall(names))}
+    words = {node.tag, *map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", names)))}
     return node.tag == "form" or ("header" in words and not in_article) or not words.isdisjoint(_FURNITURE_WORDS)

@@ -34,6 +34,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Python refuses to read numbers with thousands of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 
 
@@ -57,7 +59,7 @@ def parse(page: str) -> list[Node]:
     tree = _Tree()
     for text, markup in _scan(page):
         if text:
-            tree.add("", {}, html.unescape(text))
+            tree.add("", {}, html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)))
         tag = (markup["tag"] or "").lower() if markup else ""
         if tag in ("", "html", "head", "body"):
             continue

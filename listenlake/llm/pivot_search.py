@@ -33,7 +33,7 @@ from listenlake.llm.common.vectors import (
 from listenlake.operators.ordering import top_per_group
 
 _NO_SCORE = -(2**63)
-_LARGEST_SQUARED_NORM = 9.2e18
+_HIGHEST_SCORE = 2**63 - 1
 _EXACT_IN_DOUBLES = 2.0**52
 
 _SAMPLES_PER_PIVOT = 8
@@ -66,8 +66,8 @@ def top_inner_products(
 
     Vectors hold integers (see `quantize`), and shorter ones are padded with zeros. Ties go to the smaller id. A
     candidate with the query's id is skipped, and a query with fewer than `k` candidates gets them all. A row takes
-    no part if its id, its vector or a component is null, or if its squared length wouldn't fit in a score. Every
-    other row counts by itself: a repeated query is answered twice, and a repeated candidate may take two ranks.
+    no part if its id, its vector or a component is null. Every other row counts by itself: a repeated query is
+    answered twice, and a repeated candidate may take two ranks. A score beyond 64 bits counts as ±(2^63 - 1).
 
     Pivots are fitted on at most `sample_size` vectors, which allow an eighth as many, and all rows are indexed.
     That and `tile_rows`, which bounds a task's memory, affect only the speed.
@@ -133,7 +133,7 @@ class PivotIndex:
         by_distance = (own + annuli.longest**2 - gaps**2) / 2
         by_direction = queries @ centres.T + np.sqrt(own) * annuli.outer
         allowance = _ROUNDING_ALLOWANCE * (own + annuli.longest**2 + squared_norms(centres))
-        return gaps, np.minimum(by_distance, by_direction) + allowance
+        return gaps, np.maximum(np.minimum(by_distance, by_direction) + allowance, _NO_SCORE)
 
     def route(self, extents: Annuli, queries: Iterator) -> Iterator[tuple]:
         """The other pivots whose vectors could still reach each query's floor."""
@@ -187,8 +187,7 @@ class PivotIndex:
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     rows = rows.select(F.col(id_column).cast("long"), F.col(vector_column).cast("array<long>")).toDF("id", "vector")
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
-    return rows.where(F.col("id").isNotNull() & (squared_norm <= _LARGEST_SQUARED_NORM))
+    return rows.where(F.col("id").isNotNull() & F.forall("vector", lambda value: value.isNotNull()))
 
 
 def _extents(points: DataFrame) -> Annuli:
@@ -199,6 +198,7 @@ def _extents(points: DataFrame) -> Annuli:
 
 def _inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Exact either way; doubles are much faster where no sum can exceed their precision."""
-    if float(np.abs(queries).sum(axis=1).max()) * float(np.abs(vectors).max()) < _EXACT_IN_DOUBLES:
-        return (queries.astype(float) @ vectors.astype(float).T).astype(np.int64)
-    return queries @ vectors.T
+    a, b = queries.astype(float), vectors.astype(float)
+    if np.abs(a).sum(axis=1).max() * np.abs(b).max() < _EXACT_IN_DOUBLES:
+        return (a @ b.T).astype(np.int64)
+    return (queries.astype(object) @ vectors.astype(object).T).clip(-_HIGHEST_SCORE, _HIGHEST_SCORE).astype(np.int64)

@@ -71,7 +71,8 @@ def test_any_bytes_come_back(codec, content):
 
 def test_odd_rows(spark, codec, expected_ids):
     one_word = "".join(random.Random(9).choices("aeinrst", k=100_000))
-    rows = [*enumerate([*ODD_TEXTS, one_word, "a" * 50_000, " " * 5000 + "x", "<|endoftext|>"]), (3, "one"), (None, "x")]
+    texts = [*ODD_TEXTS, one_word, "a" * 50_000, " " * 5000 + "x", "<|endoftext|>"]
+    rows = [*enumerate(texts), (3, "one"), (None, "x")]
     result = decode_ids(encode_texts(documents(spark, rows), codec), codec)
     expected = [(doc_id, expected_ids(text or ""), (text or "").encode()) for doc_id, text in rows]
     assert collected(result, "doc_id", "ids", "decoded") == in_order(expected)
@@ -82,5 +83,5 @@ def test_query(spark, typical, expected_ids):
     expected = []
     for row in exported_rows(typical, "documents"):
         ids, text = expected_ids(row["text"]), row["text"].encode()
-        expected.append((row["doc_id"], len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(text).hexdigest()))
+        expected.append((row["doc_id"], len(ids) // 4, *[hashlib.sha256(part).hexdigest() for part in (ids, text)]))
     assert sorted(byte_pair_round_trip(spark, typical).collect()) == sorted(expected)

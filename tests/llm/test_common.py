@@ -32,7 +32,8 @@ def test_components_in_memory(links):
 def test_components_of_chains_stars_and_random_links(spark, as_if_large, links_per_task):
     source = random.Random(1)
     links = [(n, n + 1) for n in range(-150, 150)] + [(1200, n) for n in range(1000, 1400)]
-    links += [(source.randrange(2000, 2300), source.randrange(2000, 2300)) for _ in range(200)] + [(2**63 - 1, -(2**63))]
+    links += [(source.randrange(2000, 2300), source.randrange(2000, 2300)) for _ in range(200)]
+    links += [(2**63 - 1, -(2**63))]
     found = connected_components(frame(spark, "x long, y long", links), links_per_task).collect()
     assert sorted(found) == sorted(smallest_reachable(links).items())
 

@@ -20,7 +20,8 @@ NOTICE = "<div>We use small files to remember your visit. By staying you agree.<
 LAYOUTS = {
     "semantic": f"<header>The Daily Tide</header><nav>{LINKS}</nav><main><article><header><h1>News</h1></header>"
     f"{STORY}<footer>Filed under boats</footer></article><aside>{REMARK}</aside></main><footer>{REMARK}</footer>",
-    "unlabelled": f"<div>{LINKS}</div>{NOTICE}<div><div><h1>News</h1>{STORY}</div><div>{LINKS}</div></div><div>2026</div>",
+    "unlabelled": f"<div>{LINKS}</div>{NOTICE}<div><div><h1>News</h1>{STORY}</div><div>{LINKS}</div></div>"
+    "<div>2026</div>",
     "headline apart": f"{LINKS}<div><h1>News</h1><div>{LINKS}</div><div>{STORY}</div></div>{NOTICE}",
     "table": f"<table><tr><td colspan=2>{LINKS}<tr><td>{LINKS}<td><h1>News</h1>{STORY}<tr><td>All rights kept</table>",
     "long comments": f"{LINKS}<div class=post><h1>News</h1>{STORY}</div><div id=readerComments>"
@@ -51,6 +52,8 @@ def test_article_is_found(layout):
         ("<article><p><b>one<br><p>two</div></span><p>three<a href='cut", "one\ntwo\nthree"),
         ("<article>before<p>inside</p>after<ul><li>x<li>y</ul></article>", "before\ninside\nafter\nx\ny"),
         ("<![weird]><?xml x?><p>kept<!-- never closed <p>lost", "kept"),
+        pytest.param("<p>a&#" + "9" * 5000 + ";b", "a\ufffdb", id="overlong reference"),
+        ('<div class="post has-comments tag-cookies"><p>kept</div><div class="post-comments"><p>lost', "kept"),
         (f"<nav>{LINKS}</nav><footer>{REMARK}</footer>", ""),
     ],
 )

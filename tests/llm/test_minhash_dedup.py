@@ -25,7 +25,8 @@ def corpus() -> list[tuple]:
     family = [edited(source, template, 4) for _ in range(50)]
     texts = family + [edited(source, text, 3) for text in family[:25]] + [original] * 30
     texts += [edited(source, original, 1) for _ in range(30)] + [chain[i : i + 100] for i in range(0, 300, 9)]
-    texts += [long, edited(source, long, 300), long[:15_000], ["ONE", "two", "Three"], ["é"], ["É"], ["la"] * 50, ["la"] * 9]
+    texts += [long, edited(source, long, 300), long[:15_000]]
+    texts += [["ONE", "two", "Three"], ["é"], ["É"], ["la"] * 50, ["la"] * 9]
     exact = [f"e{number}" for number in range(103)]
     texts += [exact, exact[:83], exact[::-1], exact[::-1][:82]]
     texts = [" ".join(text) for text in texts] + ODD_TEXTS * 2

@@ -53,7 +53,8 @@ def slow_passage_removal(rows: list[tuple], length: int):
     for doc_id, text in texts:
         starts = range(0 if doc_id is None else len(text) - length + 1)
         covered = set().union(*[range(i, i + length) for i in starts if first[text[i : i + length]] < doc_id])
-        yield doc_id, len(text), len(covered), runs(covered), [w for place, w in enumerate(text) if place not in covered]
+        kept = [word for place, word in enumerate(text) if place not in covered]
+        yield doc_id, len(text), len(covered), runs(covered), kept
 
 
 @given(st.lists(st.tuples(st.sampled_from([0, 1, 2, 255]), st.booleans()), max_size=120), st.integers(1, 130))

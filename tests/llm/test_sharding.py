@@ -54,6 +54,7 @@ def test_no_records(spark):
 def test_query(spark, typical):
     found = document_shards(spark, typical).collect()
     texts = {row["doc_id"]: row["text"].encode() for row in exported_rows(typical, "documents")}
-    assert sorted(row[:4] for row in found) == [(n, len(text) + 1, zlib.crc32(text), "key") for n, text in sorted(texts.items())]
+    expected = [(doc_id, len(text) + 1, zlib.crc32(text), "key") for doc_id, text in sorted(texts.items())]
+    assert sorted(row[:4] for row in found) == expected
     assert {row.shard for row in found} == set(range(16))
     assert all(row.grown_shard in (row.shard, 16) for row in found)

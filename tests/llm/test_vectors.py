@@ -29,7 +29,8 @@ def clustered_rows() -> list[tuple]:
     vectors = (centres[np.maximum(source.integers(-40, 80, 480), 0)] + source.normal(0, 0.14, (480, 20))).tolist()
     vectors += [vectors[0]] * 20 + [[1.0, 2.0], [1.0, 2.0, 0.0], [3e100, 6e100], [1e-100, 2e-100], [], [0.0]] * 2
     rows = [(number, vector, number // 3 % 2) for number, vector in enumerate(vectors + UNUSABLE * 2, start=-7)]
-    return [*rows, rows[30], (rows[40][0], vectors[50], 0), (None, vectors[0], 0), (800, [1.0], None), (801, [1.0], None)]
+    odd_ids = [rows[30], (rows[40][0], vectors[50], 0), (None, vectors[0], 0)]
+    return [*rows, *odd_ids, (800, [1.0], None), (801, [1.0], None)]
 
 
 def inner(a: list, b: list):
@@ -64,10 +65,12 @@ def test_top_matches_are_exact(spark, as_if_large, k, options):
     vectors += [[30, 30, 30]] * 150 + [[], [0], [7], [1, 2, 3, 4], [2**30 + 1, 2**30 + 3], [2**30 + 3, 2**30 + 1]]
     usable = [(number, vector, 0) for number, vector in enumerate(vectors, start=-20)]
     usable += [usable[20], usable[23], (5, [9, -9, 9], None)]
-    rows = embeddings(spark, [*usable, (None, [1], 0), (600, None, 0), (605, [1, None], 0), (610, [2**40], 0)], "long")
+    usable += [(610, [2**40], 0), (615, [2**41], 0), (620, [-(2**61)], 0)]
+    rows = embeddings(spark, [*usable, (None, [1], 0), (600, None, 0), (605, [1, None], 0)], "long")
     expected = []
     for query_id, query, _ in (row for row in usable if row[0] % 5 == 0):
-        best = sorted((-inner(query, vector), vec_id) for vec_id, vector, _ in usable if vec_id != query_id)[:k]
+        scores = [(inner(query, vector), vec_id) for vec_id, vector, _ in usable if vec_id != query_id]
+        best = sorted((-min(max(score, 1 - 2**63), 2**63 - 1), vec_id) for score, vec_id in scores)[:k]
         expected += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(best, start=1)]
     assert sorted(top_inner_products(rows.where("vec_id % 5 = 0"), rows, k, **options).collect()) == sorted(expected)
 
