@@ -19,7 +19,7 @@ from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.llm.common.frames import digest, stored, stored_result
@@ -63,7 +63,7 @@ class Span(NamedTuple):
 
     start: int
     end: int
-    first: int | None = None
+    first: int = 0
 
 
 @dataclass(frozen=True)
@@ -186,8 +186,18 @@ def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _gathered(spans: DataFrame) -> DataFrame:
-    """One row per text. A set, so that its size is bounded by the text's however often the row is repeated."""
-    return spans.groupBy(*_KEY).agg(F.collect_set(F.struct("start", "end", "first")).alias("spans"))
+    """One row per text. Spans are gathered as a set, which the text's length bounds however often it repeats."""
+    gathered = spans.groupBy(*_KEY).agg(F.collect_set(F.struct("start", "end", "first")).alias("spans"))
+    ddl = "key_a long, key_b long, spans array<struct<start: long, end: long, first: long>>"
+    return map_rows(gathered.select(*_KEY, "spans.start", "spans.end", "spans.first"), _merge_by_first, ddl)
+
+
+def _merge_by_first(texts: Iterator) -> Iterator[tuple]:
+    for text in texts:
+        spans = defaultdict(list)
+        for first, *span in zip(text.first.tolist(), text.start.tolist(), text.end.tolist()):
+            spans[first].append(span)
+        yield text.key_a, text.key_b, [(*run, first) for first in spans for run in merge_spans(spans[first])]
 
 
 def _stretches(hashes: np.ndarray, reach: int) -> tuple[np.ndarray, ...]:
