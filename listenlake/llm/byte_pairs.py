@@ -13,18 +13,17 @@ import re
 import struct
 import sys
 from collections.abc import Callable, Iterator, Mapping
-from functools import cache, cached_property, lru_cache
-from itertools import islice
+from functools import cache, cached_property
 from pathlib import Path
 
 import ahocorasick
 import numpy as np
 import regex
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listenlake.llm.common.frames import utf8
+from listenlake.llm.common.frames import unwrapped, utf8, wrapped
 from listenlake.llm.common.tasks import map_values
 
 # The split pattern of GPT-2 and of the vocabularies derived from it.
@@ -58,8 +57,13 @@ class BytePairCodec:
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self._tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
-    def __reduce__(self) -> tuple:
-        return _worker_codec, (tuple(self._ranks.items()), self._pattern.pattern)
+    def round_trip(self, text: bytes) -> tuple[bytes, bytes]:
+        ids = self.encode(text)
+        return ids, self.decode(ids)
+
+    def __getstate__(self) -> dict:
+        """Each worker builds its own automaton and memos."""
+        return {name: getattr(self, name) for name in ("_ranks", "_pattern", "_too_new")}
 
     @cached_property
     def _encoded(self) -> Mapping[str, bytes]:
@@ -76,31 +80,33 @@ class BytePairCodec:
         return [text[match.start() : match.end()] for match in matches]
 
 
-def encode_texts(
-    documents: DataFrame, codec: BytePairCodec, *, text_column: str = "text", ids_column: str = "ids"
-) -> DataFrame:
-    """Add each text's token ids as little-endian unsigned 32-bit integers. Nothing is shuffled.
+def encode_texts(documents: DataFrame, codec: BytePairCodec, *, text_column: str = "text") -> DataFrame:
+    """Add `ids`, each text's token ids as little-endian unsigned 32-bit integers. Nothing is shuffled.
 
     A null or empty text has no ids. There are no special tokens, and bytes that aren't valid UTF-8 are kept.
     """
-    return documents.withColumn(ids_column, map_values(codec.encode, "binary", utf8(text_column)))
+    return documents.withColumn("ids", _applied(codec, BytePairCodec.encode, "binary", text_column))
+
+
+def decode_ids(documents: DataFrame, codec: BytePairCodec, *, ids_column: str = "ids") -> DataFrame:
+    """Add `decoded`, the bytes that each row's ids stand for. Null ids give none; an unknown id is an error."""
+    return documents.withColumn("decoded", _applied(codec, BytePairCodec.decode, "binary", ids_column))
 
 
-def decode_ids(
-    documents: DataFrame, codec: BytePairCodec, *, ids_column: str = "ids", bytes_column: str = "decoded"
-) -> DataFrame:
-    """Add the bytes that each row's ids stand for. Null ids give none; an id outside the vocabulary is an error."""
-    return documents.withColumn(bytes_column, map_values(codec.decode, "binary", F.coalesce(ids_column, F.lit(b""))))
+def encode_and_decode(documents: DataFrame, codec: BytePairCodec, *, text_column: str = "text") -> DataFrame:
+    """`encode_texts` and then `decode_ids`, with one Python worker per task instead of two."""
+    both = _applied(codec, BytePairCodec.round_trip, "struct<ids: binary, decoded: binary>", text_column)
+    return unwrapped(wrapped(documents, both=both), ids=F.col("both.ids"), decoded=F.col("both.decoded"))
 
 
-@lru_cache(maxsize=1)
-def _worker_codec(ranks: tuple[tuple[bytes, int], ...], pattern: str) -> BytePairCodec:
-    """All tasks of a Python worker share one automaton and its memos."""
-    return BytePairCodec(dict(ranks), pattern)
+def _applied(codec: BytePairCodec, method: Callable, ddl: str, column: str) -> Column:
+    """The codec is as large as its vocabulary. As a broadcast value it keeps its memos from task to task."""
+    shared = SparkSession.active().sparkContext.broadcast(codec)
+    return map_values(lambda content: method(shared.value, content), ddl, utf8(column))
 
 
 class _Memo(dict):
-    """The results of a function for short keys. When it is full it keeps the older half, the commoner keys."""
+    """The results of a function for short keys. When it is full it forgets the newest, which are the rarest."""
 
     def __init__(self, function: Callable):
         self._function = function
@@ -109,9 +115,8 @@ class _Memo(dict):
         value = self._function(key)
         if len(key) <= _LONGEST_MEMO_KEY:
             if len(self) >= _MEMO_ENTRIES:
-                older = list(islice(self.items(), _MEMO_ENTRIES // 2))
-                self.clear()
-                self.update(older)
+                for _ in range(_MEMO_ENTRIES // 4):
+                    self.popitem()
             self[key] = value
         return value
 

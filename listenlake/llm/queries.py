@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listenlake.llm.byte_pairs import BytePairCodec, decode_ids, encode_texts
+from listenlake.llm.byte_pairs import BytePairCodec, encode_and_decode
 from listenlake.llm.common.frames import utf8
 from listenlake.llm.embedding_dedup import group_similar_vectors
 from listenlake.llm.html_text import extract_main_text
@@ -96,7 +96,7 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded with a multilingual byte-level vocabulary, and decoded again."""
     codec = BytePairCodec.from_file(_tokenizer_file(tokenizer_dir, "byte_bpe_multi_50k.tiktoken"))
-    return decode_ids(encode_texts(read_input(spark, data_dir, "documents"), codec), codec).select(
+    return encode_and_decode(read_input(spark, data_dir, "documents"), codec).select(
         "doc_id",
         (_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
