@@ -19,7 +19,7 @@ from functools import cached_property
 from itertools import accumulate, count
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -34,6 +34,7 @@ _TEXT = ["id", "text_hash"]
 _BUCKET = ["band", "bucket"]
 _TILE = [*_BUCKET, "tile"]
 
+_TILE_ROWS = 512
 _BYTES_PER_TILE_SIDE = 2**22
 _SHINGLES_AT_ONCE = 512
 
@@ -158,7 +159,7 @@ def group_near_duplicates(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
-    tile_rows: int = 512,
+    tile_rows: int = _TILE_ROWS,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of at least the threshold, and group them.
 
@@ -169,25 +170,31 @@ def group_near_duplicates(
     that share an id are one node, with the links of all their texts, so they share their `component_id` and
     `kept`. `tile_rows` bounds a task's memory and doesn't affect the result.
     """
-    content = utf8(text_column)
-    rows = wrapped(documents, id=F.col(id_column).cast("long"), text_hash=F.xxhash64(content), content=content)
-    described = _describe(rows.select(*_TEXT, "content"), minhash, tile_rows)
-    joined = rows.withColumn("text", F.struct(*_TEXT)).join(described, "text", "left")
-    return unwrapped(joined, n_shingles=F.coalesce("n_shingles", F.lit(0)), **membership("id"))
+    rows = _keyed_by_text(documents, id_column, text_column)
+    joined = rows.join(_describe(rows, utf8(own(text_column)), minhash, tile_rows), "text", "left")
+    return unwrapped(joined, n_shingles=F.coalesce("n_shingles", F.lit(0)), **membership("text.id"))
 
 
 def drop_near_duplicates(
     documents: DataFrame, minhash: MinHash = MinHash(), *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """The rows that `group_near_duplicates` keeps, unchanged. Of those with the same id and text, one stays."""
-    row_id, text = own(id_column), own(text_column)
-    kept = group_near_duplicates(wrapped(documents), minhash, id_column=row_id, text_column=text).where("kept")
-    return unwrapped(kept.dropDuplicates([row_id, text]))
+    rows = _keyed_by_text(documents, id_column, text_column)
+    described = _describe(rows, utf8(own(text_column)), minhash, _TILE_ROWS)
+    duplicates = described.where(F.col("component") != F.col("text.id"))
+    return unwrapped(rows.dropDuplicates(["text"]).join(duplicates, "text", "left_anti"))
+
+
+def _keyed_by_text(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Add `text`, a struct of the id and the text's hash, in which even a null id can be joined on."""
+    key = F.struct(F.col(id_column), F.xxhash64(utf8(text_column))).cast("struct<id: long, text_hash: long>")
+    return wrapped(documents, text=key)
 
 
 @stored_result
-def _describe(texts: DataFrame, minhash: MinHash, tile_rows: int) -> DataFrame:
-    """`n_shingles` and `component` for each distinct `text`, a struct in which a null id can be joined on."""
+def _describe(rows: DataFrame, content: Column, minhash: MinHash, tile_rows: int) -> DataFrame:
+    """`n_shingles` and `component` for each distinct `text`."""
+    texts = rows.select("text.*", content.alias("content"))
     ddl = "id long, text_hash long, n_bytes long, n_shingles long, set_digest binary, signature binary"
     sketches = stored(map_rows(texts, minhash.sketch, ddl))
     named = sketches.where(F.col("id").isNotNull())
