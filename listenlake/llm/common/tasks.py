@@ -42,7 +42,8 @@ def map_values(function: Callable, ddl: str, *arguments: Column) -> Column:
                 yield pa.array(list(map(function, *values)), arrow_type)
 
     fields = [argument.alias(f"argument{number}") for number, argument in enumerate(arguments)]
-    return F.arrow_udf(apply, data_type)(F.struct(*fields))
+    # Spark would copy a deterministic call into every filter on its result, and so run it twice.
+    return F.arrow_udf(apply, data_type).asNondeterministic()(F.struct(*fields))
 
 
 def map_rows(rows: DataFrame, function: Callable[[Iterator], Iterable[tuple]], ddl: str) -> DataFrame:
