@@ -12,19 +12,26 @@ from pyspark.sql import functions as F
 
 from listenlake.session import materialize, transient_steps
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    # Nothing reads the shuffle files behind a stored result again, so they needn't wait for a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches of text are held outside the heap, by both the JVM and Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 _OWN = "own_"
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder, and free the shuffle files behind them without waiting for a GC."""
+    """Write `rows` to the shared folder and read them from there, which survives the loss of any executor."""
     settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
+    before = {key: settings.get(key) for key in _WHILE_STORING}
     try:
+        for key, value in _WHILE_STORING.items():
+            settings.set(key, value)
         return materialize(rows)
     finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
+        for key, value in before.items():
+            settings.set(key, value)
 
 
 def stored_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
