@@ -151,9 +151,9 @@ class Table:
         older = [folder for folder in self._listed if f"{self.path}/{folder}" not in appended]
         return self._add(arrange(self.read(self.base_version)), older, self.version + 1, {})
 
-    def empty(self, ddl: str) -> Table:
+    def empty(self, ddl: str, **notes) -> Table:
         """Make the table one without rows that has the given columns."""
-        return self._publish(StructType.fromDDL(ddl), [])
+        return self._publish(StructType.fromDDL(ddl), [], **notes)
 
     @property
     def _listed(self) -> list[str]:

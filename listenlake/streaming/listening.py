@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from listenlake.functions.dates import date_key, to_micros
+from listenlake.functions.dates import MICROSECOND, to_micros
+from listenlake.functions.numbers import floor_to
 from listenlake.operators.timeseries import merge_sessions, session_pieces
 from listenlake.plans.warehouse.facts import LISTEN_COLUMNS, clustered, fact_table
 from listenlake.plans.warehouse.mart import refresh_mart
 from listenlake.session import materialize
-from listenlake.sources.lake import Lake, Table
+from listenlake.sources.lake import Lake
 from listenlake.streaming.feeds import follow
 from listenlake.streaming.state import compact_if_due, exchange_rows, has_batch
 
 SESSION_GAP = timedelta(minutes=30)
+_SESSION_TABLE = "listening_sessions"
 _SESSIONS = "user_id bigint, started_at timestamp_ntz, expires_at timestamp_ntz, events bigint, expiry_micros bigint"
 
 
@@ -38,26 +40,33 @@ def maintain_daily_mart(
 
 
 def maintain_sessions(
-    lake: Lake, listen_feed: DataFrame, gap: timedelta = SESSION_GAP, every: str | None = None
+    lake: Lake,
+    listen_feed: DataFrame,
+    gap: timedelta = SESSION_GAP,
+    every: str | None = None,
+    partition_span: timedelta = timedelta(days=1),
 ) -> StreamingQuery:
     """Keep each user's sessions, runs of listens at most `gap` apart, current. Read with `listening_sessions`.
 
-    A late listen may extend a stored session or join two. Sessions are stored by their day of expiry. Those
-    that expired before a batch's earliest listen aren't read, and only the days that change are rewritten.
+    A late listen may extend a stored session or join two. Sessions are partitioned by their expiry. Those that
+    expired before a batch's earliest listen aren't read, and only the partitions that change are rewritten.
+    Choose `partition_span` so that a batch touches few; it is fixed when the table is created.
     """
-    sessions = _sessions(lake)
-    if not sessions.exists:
-        sessions.empty(_SESSIONS)
+    if not lake.table(_SESSION_TABLE).exists:
+        lake.table(_SESSION_TABLE).empty(_SESSIONS, span_micros=partition_span // MICROSECOND)
+    span = lake.table(_SESSION_TABLE).notes["span_micros"]
+    partition = floor_to(to_micros(F.col("expires_at")), span)
+    sessions = lake.table(_SESSION_TABLE, partition_by=partition, sort_by=["expiry_micros"])
 
     def absorb(listens: DataFrame, batch_id: int) -> None:
         if has_batch(sessions, batch_id):
             return
         pieces = materialize(session_pieces(listens, key="user_id", time="listened_at", gap=gap))
-        earliest, first_day = pieces.agg(to_micros(F.min("started_at")), date_key(F.min("started_at"))).first()
+        (earliest,) = pieces.agg(to_micros(F.min("started_at"))).first()
         if earliest is None:
             return
         within_reach = (
-            sessions.read_partitions(day for day in sessions.partition_values() if int(day) >= first_day)
+            sessions.read_partitions(start for start in sessions.partition_values() if int(start) + span > earliest)
             .where(F.col("expiry_micros") >= earliest)
             .join(pieces.select("user_id").distinct(), "user_id", "left_semi")
             .withColumn("stored_expiry", F.col("expires_at"))
@@ -78,8 +87,4 @@ def maintain_sessions(
 
 def listening_sessions(lake: Lake) -> DataFrame:
     """(user_id, started_at, expires_at, listens) of every session so far, those still open included."""
-    return _sessions(lake).read().drop("expiry_micros").withColumnRenamed("events", "listens")
-
-
-def _sessions(lake: Lake) -> Table:
-    return lake.table("listening_sessions", partition_by=date_key("expires_at"), sort_by=["expiry_micros"])
+    return lake.read(_SESSION_TABLE).drop("expiry_micros").withColumnRenamed("events", "listens")
