@@ -4,42 +4,26 @@ Every node gets a density: its characters per tag, lowered by the share of them
 children's densities have the largest sum is the heart of the article. The lowest density on the path from the body
 to it is the threshold that other parts of the page must reach to be searched for more of the article.
 
-Density alone can't tell an article from an advert or a reader's comment in plain prose. Text that the markup
-declares to be such page furniture therefore counts as link text, and is never returned.
+Density alone can't tell an article from an advert or a reader's comment in plain prose. Such page furniture (see
+`html_furniture`) therefore counts as link text, and is never returned.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from itertools import groupby
 
 from pyspark.sql import DataFrame
 
 from listenlake.llm.common.frames import utf8
 from listenlake.llm.common.tasks import map_values
-from listenlake.llm.html_tree import BLOCKS, HEADINGS, Node, parse
-
-# Elements and ARIA roles that hold no article text, and words by which classes and ids commonly say the same.
-_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies copyright disclaimer discussion foot footer masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sharing side sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
-)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Names such as has-sidebar or tag-cookies say what an element has or is about, not what it is.
-_MODIFIER = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+from listenlake.llm.html_furniture import MOST_LINK_SHARE, find_furniture
+from listenlake.llm.html_tree import BLOCKS, Page
 
 # A dense part apart from the article's heart counts if its density sum is at least this share of the heart's.
 _LEAST_SHARE_OF_HEART = 0.25
-# A block of the article with more than this share of link text is a list of links, unless it is prose or a heading.
-_MOST_LINK_SHARE = 0.8
+# Even a paragraph is a menu if it has this many links and no word between them.
+_LINKS_IN_A_MENU = 3
 
 
 def extract_main_text(pages: DataFrame, *, html_column: str = "html", text_column: str = "text") -> DataFrame:
@@ -52,7 +36,7 @@ def extract_main_text(pages: DataFrame, *, html_column: str = "html", text_colum
 
 
 def main_text(page: str) -> str:
-    densities = PageDensities(parse(page))
+    densities = PageDensities(Page(page))
     return "\n".join(line for part in densities.article_parts() for line in densities.lines(part))
 
 
@@ -69,36 +53,32 @@ def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, pa
 class PageDensities:
     """The density and the density sum of every node of a page."""
 
-    def __init__(self, nodes: list[Node]):
-        self._nodes = nodes
-        own_chars = [len(" ".join(node.text.split())) for node in nodes]
-        self._chars = self._subtree_totals(own_chars)
-        self._is_furniture = self._find_furniture()
-        links = [node.tag == "a" and "href" in node.attributes for node in nodes]
-        is_noise = self._inherited([link or furniture for link, furniture in zip(links, self._is_furniture)])
-        self._link_chars = self._subtree_totals([chars * noise for chars, noise in zip(own_chars, is_noise)])
+    def __init__(self, page: Page):
+        self._page, self._nodes = page, page.nodes
+        self._is_furniture = find_furniture(page)
+        is_noise = [link or furniture for link, furniture in zip(page.in_link, self._is_furniture)]
+        self._link_chars = page.totals([chars * noise for chars, noise in zip(page.own_chars, is_noise)])
 
         # Emphasis doesn't make prose any less dense, so only blocks and links count as tags.
-        structural = [link or node.tag in BLOCKS for node, link in zip(nodes, links)]
-        tags = [total - own for total, own in zip(self._subtree_totals(structural), structural)]
-        link_tags = [total - own for total, own in zip(self._subtree_totals(links), links)]
-        link_share = self._link_chars[0] / max(self._chars[0], 1)
-        counts = zip(self._chars, tags, self._link_chars, link_tags)
+        links = [node.is_link for node in page.nodes]
+        structural = [link or node.tag in BLOCKS for node, link in zip(page.nodes, links)]
+        tags = [total - own for total, own in zip(page.totals(structural), structural)]
+        link_tags = [total - own for total, own in zip(page.totals(links), links)]
+        link_share = self._link_chars[0] / max(page.chars[0], 1)
+        counts = zip(page.chars, tags, self._link_chars, link_tags)
         self.density = [
             0.0 if noise else composite_density(*count, link_share) for count, noise in zip(counts, is_noise)
         ]
-        self.density_sum = [0.0] * len(nodes)
-        for node, density in zip(nodes[1:], self.density[1:]):
+        self.density_sum = [0.0] * len(page.nodes)
+        for node, density in zip(page.nodes[1:], self.density[1:]):
             self.density_sum[node.parent] += density
 
     def article_parts(self) -> list[int]:
         """The nodes whose subtrees make up the article, in page order and none inside another."""
         densest = self._densest_in_subtrees()
-        path = [densest[0]]
-        while path[-1]:
-            path.append(self._nodes[path[-1]].parent)
+        path = self._path_to_body(max((densest[root] for root in self._roots()), key=self.density_sum.__getitem__))
         heart, threshold = path[0], min(self.density[number] for number in path)
-        scope = next((number for number in path if _is_article(self._nodes[number])), 0)
+        scope = next((number for number in path if self._nodes[number].is_article), 0)
 
         parts, number = {heart, *self._loose_prose(path, scope)}, scope
         least_sum = 0 if scope else _LEAST_SHARE_OF_HEART * self.density_sum[heart]
@@ -124,26 +104,53 @@ class PageDensities:
             blocks_seen += node.tag in BLOCKS
             if node.text and not self._is_furniture[number]:
                 texts.append(((blocks_seen, node.block), number))
-        lines = []
-        for (_, block), group in groupby(texts, lambda text: text[0]):
-            numbers = [number for _, number in group]
-            linked, total = (sum(counts[number] for number in numbers) for counts in (self._link_chars, self._chars))
-            if linked <= _MOST_LINK_SHARE * total or _is_prose(self._nodes[block]):
-                lines.append(" ".join("".join(self._nodes[number].text for number in numbers).split()))
+        blocks = ([number for _, number in group] for _, group in groupby(texts, lambda text: text[0]))
+        lines = [self._page.joined(numbers) for numbers in blocks if not self._is_list_of_links(numbers)]
         return [line for line in lines if line]
 
+    def _is_list_of_links(self, texts: list[int]) -> bool:
+        page = self._page
+        linked = [number for number in texts if page.link_chars[number]]
+        if self._nodes[self._nodes[texts[0]].block].is_prose:
+            between = (self._nodes[number].text for number in texts if not page.in_link[number])
+            return len(linked) >= _LINKS_IN_A_MENU and not any(map(str.isalnum, "".join(between)))
+        return sum(page.chars[n] for n in linked) > MOST_LINK_SHARE * sum(page.chars[n] for n in texts)
+
+    def _roots(self) -> list[int]:
+        """Where to look for the heart: in the declared articles that have a headline and more, or else anywhere."""
+        page, nodes = self._page, self._nodes
+        kept = [chars * (not furniture) for chars, furniture in zip(page.own_chars, self._is_furniture)]
+        prose = page.totals([chars * (nodes[node.block].tag == "p") for node, chars in zip(nodes, kept)])
+        titles = page.totals([self._is_headline(number) for number in range(len(nodes))])
+        stories = [number for number, node in enumerate(nodes) if titles[number] and prose[number] and node.is_article]
+        return stories or [0]
+
+    def _is_headline(self, number: int) -> bool:
+        """A top heading that is all link names the site, or a story on another page."""
+        return self._nodes[number].tag == "h1" and self._link_chars[number] < self._page.chars[number]
+
     def _loose_prose(self, path: list[int], scope: int) -> list[int]:
-        """What belongs with the heart however short it is: the rest of a declared article, or else the headline."""
-        heart = path[0]
+        """What belongs with the heart however short it is: the rest of a declared article, or else the headline.
+
+        A top heading whose own branch of the page is mostly links is the site's name above its menu.
+        """
+        heart, ancestors = path[0], set(path)
         if self._nodes[scope].tag == "article":
             return [scope]
-        headlines = [number for number in range(scope, self._nodes[heart].end) if self._nodes[number].tag == "h1"]
-        if not headlines or self._is_furniture[headlines[-1]]:
+        headline = max(filter(self._is_headline, range(scope, self._nodes[heart].end)), default=heart)
+        if headline >= heart or headline in ancestors:
+            return []
+        branch = min(set(self._path_to_body(headline)) - ancestors)
+        if not scope and 2 * self._page.link_chars[branch] > self._page.chars[branch]:
             return []
-        lead_in = range(headlines[-1], heart)
-        if not any(0 < number < headlines[-1] for number in path):
-            lead_in = lead_in[:1]
-        return [number for number in lead_in if _is_prose(self._nodes[number])]
+        lead_in = range(headline, heart) if self._nodes[branch].parent else [headline]
+        return [number for number in lead_in if self._nodes[number].is_prose]
+
+    def _path_to_body(self, number: int) -> list[int]:
+        path = [number]
+        while path[-1]:
+            path.append(self._nodes[path[-1]].parent)
+        return path
 
     def _densest_in_subtrees(self) -> list[int]:
         """For each node, the block with the largest density sum in its subtree; the outermost of equal ones."""
@@ -154,58 +161,6 @@ class PageDensities:
                 densest[parent] = best
         return densest
 
-    def _find_furniture(self) -> list[bool]:
-        """A form or a suggestive class doesn't count if it wraps the page's main element or its headline and text."""
-        nodes = self._nodes
-        in_article = self._inherited([_is_article(node) for node in nodes])
-        mains = self._subtree_totals([node.tag == "main" for node in nodes])
-        headlines = self._subtree_totals([node.tag == "h1" for node in nodes])
-        flags = []
-        for number, node in enumerate(nodes):
-            share = self._chars[number] / max(self._chars[0], 1)
-            wraps_page = mains[number] or (headlines[number] and (share > 0.5 or _is_article(node)))
-            suggested = not wraps_page and _suggests_furniture(node, in_article[number])
-            flags.append(suggested or _is_declared_furniture(node))
-        return self._inherited(flags)
-
-    def _subtree_totals(self, values: list[int]) -> list[int]:
-        totals = list(values)
-        for number in range(len(totals) - 1, 0, -1):
-            totals[self._nodes[number].parent] += totals[number]
-        return totals
-
-    def _inherited(self, flags: list[bool]) -> list[bool]:
-        for number, node in enumerate(self._nodes):
-            flags[number] = flags[number] or flags[node.parent]
-        return flags
-
 
 def _from_bytes(page: bytes) -> str:
     return main_text(page.decode("utf-8-sig", errors="replace"))
-
-
-def _is_article(node: Node) -> bool:
-    return node.tag in ("article", "main") or node.attributes.get("role") in ("article", "main")
-
-
-def _is_prose(node: Node) -> bool:
-    return node.tag == "p" or node.tag in HEADINGS
-
-
-def _is_declared_furniture(node: Node) -> bool:
-    attributes = node.attributes
-    return (
-        node.tag in _FURNITURE_TAGS
-        or attributes.get("role") in _FURNITURE_ROLES
-        or "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or _HIDDEN_STYLE.search(attributes.get("style", "")) is not None
-    )
-
-
-def _suggests_furniture(node: Node, in_article: bool) -> bool:
-    if node.tag not in BLOCKS:
-        return False
-    names = f"{node.attributes.get('class', '')} {node.attributes.get('id', '') * (node.tag not in HEADINGS)}"
-    words = {node.tag, *map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", names)))}
-    return node.tag == "form" or ("header" in words and not in_article) or not words.isdisjoint(_FURNITURE_WORDS)

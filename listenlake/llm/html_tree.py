@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 # Element categories of the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -53,6 +54,75 @@ class Node:
     end: int
     text: str = ""
 
+    @property
+    def is_article(self) -> bool:
+        return self.tag in ("article", "main") or self.attributes.get("role") in ("article", "main")
+
+    @property
+    def is_link(self) -> bool:
+        return self.tag == "a" and "href" in self.attributes
+
+    @property
+    def is_prose(self) -> bool:
+        return self.tag == "p" or self.tag in HEADINGS
+
+
+class Page:
+    """A page's `nodes` and, in lists beside them, what each one's subtree holds and what it lies in."""
+
+    def __init__(self, markup: str):
+        self.nodes = nodes = parse(markup)
+        self.own_chars = [len(" ".join(node.text.split())) for node in nodes]
+        self.in_link = self.inherited([node.is_link for node in nodes])
+        self.in_article = self.inherited([node.is_article for node in nodes])
+        self.chars = self.totals(self.own_chars)
+        self.link_chars = self.totals([chars * link for chars, link in zip(self.own_chars, self.in_link)])
+        self.headlines = self.totals([node.tag == "h1" for node in nodes])
+
+    def totals(self, values: list[int]) -> list[int]:
+        """For each node, the sum of the values in its subtree."""
+        totals = list(values)
+        for number in range(len(totals) - 1, 0, -1):
+            totals[self.nodes[number].parent] += totals[number]
+        return totals
+
+    def inherited(self, flags: list[bool]) -> list[bool]:
+        """For each node, whether it or one around it has its flag set."""
+        flags = list(flags)
+        for number, node in enumerate(self.nodes):
+            flags[number] = flags[number] or flags[node.parent]
+        return flags
+
+    def joined(self, texts: list[int]) -> str:
+        """Text nodes as one line, with white space collapsed and trimmed."""
+        return " ".join("".join(self.nodes[number].text for number in texts).split())
+
+    def own_text(self, block: int) -> str:
+        """A block's text without that of the blocks inside it."""
+        return self.joined(self.texts[block])
+
+    @cached_property
+    def texts(self) -> dict[int, list[int]]:
+        """The text nodes of each block."""
+        texts = defaultdict(list)
+        for number, node in enumerate(self.nodes):
+            if node.text:
+                texts[node.block].append(number)
+        return texts
+
+    @cached_property
+    def first_texts(self) -> list[int]:
+        """For each node, the first text from it onwards that isn't blank; 0 if there is none."""
+        firsts = [0] * (len(self.nodes) + 1)
+        for number in reversed(range(len(self.nodes))):
+            firsts[number] = number if self.own_chars[number] else firsts[number + 1]
+        return firsts
+
+    @cached_property
+    def times(self) -> list[int]:
+        """For each node, the number of time elements in its subtree."""
+        return self.totals([node.tag == "time" for node in self.nodes])
+
 
 def parse(page: str) -> list[Node]:
     """The page's nodes in document order, the body first. Comments, scripts, styles and the title are left out."""

@@ -16,6 +16,8 @@ STORY = "".join(f"<p>{paragraph}</p>" for paragraph in PROSE)
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}</a>' for number in range(8)) + "</ul>"
 REMARK = "A reader writes at length about something else entirely. " * 9
 NOTICE = "<div>We use small files to remember your visit. By staying you agree.</div>"
+POST = f"<div><h1>News</h1>{STORY}</div>"
+ENTRY = f'<div class="x7"><div><a href="/u">kim</a> 3 days ago</div><p>{REMARK}</p><a href="#">Answer</a></div>'
 
 LAYOUTS = {
     "semantic": f"<header>The Daily Tide</header><nav>{LINKS}</nav><main><article><header><h1>News</h1></header>"
@@ -33,6 +35,26 @@ LAYOUTS = {
     f"<div><p>{PROSE[2]}<p>{PROSE[3]}<p>{PROSE[4]}</div></div>{LINKS}",
     "line breaks": f"{LINKS}<div><h1>News</h1>{'<br><br>'.join(PROSE)}</div>{NOTICE}",
     "teasers": f"<article><h2><a href=/>Other</a></h2><p>Read on.</p></article><div><h1>News</h1>{STORY}</div>{LINKS}",
+    "unlabelled comments that outweigh it": f"{LINKS}<div>{POST}<div>{ENTRY * 14}</div></div>",
+    "unlabelled comments in main": f"{LINKS}<main>{POST}<div>{ENTRY * 3}</div></main>",
+    "timed comments": f"{LINKS}<main>{POST}<ol>" + f"<li><p>kim <time>today</time><p>{REMARK}" * 9,
+    "headed comments": f"<article><h1>News</h1>{STORY}<h2>Comments (2)</h2><h3>kim</h3><p>{REMARK}<p>{REMARK}",
+    "nested articles": f"<article><h1>News</h1>{STORY}<section>" + f"<article><p>{REMARK}</p></article>" * 3,
+    "linked site name": f"<h1><a href='/'>The Daily Tide</a></h1>{LINKS}<div><h2>News</h2>{STORY}</div>",
+    "site name above its menu": f"<div><h1>The Daily Tide</h1>{LINKS}</div><div><h2>News</h2>{STORY}</div>",
+    "header of a post": f"{LINKS}<div><div class=entry-header><h1>News</h1></div><div>{STORY}</div></div>",
+    "two headers": f"<header><h1>Tide</h1>{LINKS}</header><div><header><h1>News</h1></header><div>{STORY}</div></div>",
+    "wrapper named after its sidebar": f"{LINKS}<div class=content-sidebar-wrap><div><h2>News</h2>{STORY}</div>"
+    f"<div class=sidebar>{LINKS}</div></div>",
+    "short article in such a wrapper": f"<div class=sidebar-right><article><h1>News</h1>{STORY}</article></div>"
+    f"<div class=comments>{ENTRY * 30}</div>",
+    "inline advert": f"{LINKS}<div><h1>News</h1>{STORY}<span class=advert>Buy now</span></div>",
+    "field outside a form": f"{LINKS}<div><h1>News</h1>{STORY}<label>Your name <input></label></div>",
+    "flat": f"{LINKS}<h1>News</h1>{STORY}<div>&copy; 2026 The Daily Tide. <a href=/p>Privacy</a></div>",
+    "paragraph of links": f"{LINKS}<div><h1>News</h1>{STORY}<p>" + "<a href=/a>Share</a> | " * 3,
+    "further stories": f"{LINKS}<div><h1>News</h1>{STORY}<div><h3>More stories</h3>{LINKS}</div></div>",
+    "long notice": f"<div><p>{REMARK * 4}</p></div>{LINKS}<article><h1>News</h1>{STORY}</article>",
+    "long notice with a button": f"<div><p>{REMARK * 4}</p><button>Agree</button></div>{LINKS}{POST}",
 }
 
 
@@ -61,6 +83,26 @@ def test_text_of_blocks(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    "part, lines",
+    [
+        ("<section><h2>One</h2><p>a</p></section><section><h2>Two</h2><p>b</p></section>", ["One", "a", "Two", "b"]),
+        ("<ul><li><a href=/a>Boats</a> cost 3<li><a href=/b>Nets</a> cost 2</ul>", ["Boats cost 3", "Nets cost 2"]),
+        ("<h2>Comments on the plan</h2><p>Few came.", ["Comments on the plan", "Few came."]),
+        ("<h2>Comments</h2><p>First!<h2>Outlook</h2><p>Fair.", ["Outlook", "Fair."]),
+        ("<p><a href=/r>The whole report</a></p>", ["The whole report"]),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", ["x = 1 # one"]),
+        ("<p>Copyright is hard to enforce at sea.", ["Copyright is hard to enforce at sea."]),
+    ],
+)
+def test_article_text_that_resembles_furniture_stays(part, lines):
+    assert main_text(f"{LINKS}<div><h1>News</h1>{STORY}{part}</div>").split("\n") == ["News", *PROSE, *lines]
+
+
+def test_posts_are_the_text_of_a_page_that_has_no_other():
+    assert main_text(f"{LINKS}<div><h1>Forum</h1>{ENTRY * 3}</div>").count(REMARK.strip()) == 3
+
+
 def test_density_follows_its_formula():
     base = math.log(100 / 80 * 20 + 0.25 * 100 + math.e)
     assert composite_density(100, 4, 20, 2, 0.25) == pytest.approx(25 * math.log(5 * 2) / math.log(base))
