@@ -20,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from listenlake.llm.common.frames import stored, unwrapped, utf8, wrapped
 from listenlake.llm.common.tasks import in_batches, map_rows
@@ -167,7 +168,7 @@ class _TextEncoder:
 
 
 class _WordEncoder(_TextEncoder):
-    """Sends only unseen words to the tokenizer, many in a call, with an added token for line breaks between them."""
+    """Sends only unseen words to the tokenizer, many in a call, and finds where each one's ids end."""
 
     def __init__(self, definition: str):
         super().__init__(definition)
@@ -189,12 +190,43 @@ class _WordEncoder(_TextEncoder):
         self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
         return self._tokenizer.token_to_id("\n")
 
+    @cached_property
+    def _word_ends(self) -> np.ndarray | None:
+        """Whether each id ends a word, if the vocabulary has such a mark for whatever byte a word ends in."""
+        suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        if not suffix or any(byte + suffix not in vocabulary for byte in ByteLevel.alphabet()):
+            return None
+        return np.bincount(list(vocabulary.values()), [token.endswith(suffix) for token in vocabulary]) > 0
+
     def _learn(self, words: list[bytes]) -> None:
-        separator, width = self._separator, _ID_TYPE.itemsize
-        lines = [b"\n".join(words[i : i + _WORDS_PER_CALL]) + b"\n" for i in range(0, len(words), _WORDS_PER_CALL)]
-        ids = b"".join(super().encode(lines))
-        ends = (np.flatnonzero(np.frombuffer(ids, _ID_TYPE) == separator) * width).tolist()
-        for word, start, end in zip(words, [-width, *ends], ends):
-            word_ids = ids[start + width : end]
+        plain, others = [], []
+        for word in words:
+            (plain if word.decode(errors="replace").isalpha() else others).append(word)
+        self._learn_by_separator(others if self._learn_by_word_ends(plain) else words)
+
+    def _learn_by_word_ends(self, words: list[bytes]) -> bool:
+        """The faster way. Every word has an end, so it works exactly if there are no more ends than words."""
+        if self._word_ends is None:
+            return False
+        ids = self._encode_joined(words, b" ")
+        ends = np.flatnonzero(self._word_ends[ids]) + 1
+        if len(ends) == len(words):
+            self._remember(words, ids, np.append(0, ends), ends)
+        return len(ends) == len(words)
+
+    def _learn_by_separator(self, words: list[bytes]) -> None:
+        separator = self._separator
+        ids = self._encode_joined(words, b"\n")
+        ends = np.flatnonzero(ids == separator)
+        self._remember(words, ids, np.append(0, ends + 1), ends)
+
+    def _encode_joined(self, words: list[bytes], gap: bytes) -> np.ndarray:
+        lines = [gap.join(words[i : i + _WORDS_PER_CALL]) + gap for i in range(0, len(words), _WORDS_PER_CALL)]
+        return np.frombuffer(b"".join(super().encode(lines)), _ID_TYPE)
+
+    def _remember(self, words: list[bytes], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        content, width = ids.tobytes(), _ID_TYPE.itemsize
+        for word, start, end in zip(words, (starts * width).tolist(), (ends * width).tolist()):
+            word_ids = content[start:end]
             self._ids[word].extend(word_ids)
             self._ids[word] = word_ids

@@ -51,6 +51,12 @@ def test_pieces_hold_the_tokenizers_ids(spark, name, word_by_word):
     assert in_order(map(tuple, pieces.collect())) == in_order(slow_pieces(rows, file, 64))
 
 
+@pytest.mark.parametrize("text", ["Plain Wörter ΟΔΟΣ 日本語", "İstanbul lowers to three words", "only, marks. 12"])
+def test_words_are_told_apart_with_and_without_their_end_marks(spark, text):
+    pieces = tokenize_into_pieces(documents(spark, [(1, text)]), tokenizer_file(), end_id=1, word_by_word=True)
+    assert pieces.collect() == list(slow_pieces([(1, text)], tokenizer_file(), 4096))
+
+
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=10))
 def test_combination_is_the_fullest(lengths):
     sums = {0}
