@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 
 from listenlake.llm.html_tree import BLOCKS, HEADINGS, Node, Page
 
@@ -18,13 +19,15 @@ _ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog me
 _ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split())
 _LAYOUT_WORDS = frozenset("side sidebar widget".split())
 _OTHER_WORDS = frozenset(
-    "banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disclaimer discussion foot "
-    "footer masthead menu modal nav navbar navigation newsletter notice pagination popup related replies reply "
-    "share sharing signup social subscribe toolbar topbar".split()
+    "banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disclaimer discussion disqus "
+    "foot footer masthead menu modal nav navbar navigation newsletter notice pagination popup related replies "
+    "reply share sharing signup social subscribe toolbar topbar".split()
 )
 _WORDS = _ADVERT_WORDS | _LAYOUT_WORDS | _OTHER_WORDS
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Endings that are often written without a hyphen, as in adbox or commentlist.
+_CONTAINER_ENDING = re.compile(r"(?:area|bar|box|list|slot|unit)$")
 # Names such as has-sidebar or tag-cookies say what an element has or is about, not what it is.
 _MODIFIER = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -34,6 +37,8 @@ _COMMENTS_HEADING = re.compile(
     r"[\W\d]*(?:(?:reader )?comments?|leave a (?:comment|reply)|commentaires?|kommentare?|comentarios?)[\W\d]*",
     re.IGNORECASE,
 )
+_ATTRIBUTION = re.compile(r"\b(?:wrote|says|a écrit|schrieb|escribió) ?:$")
+_DATE = re.compile(r"\b\d{1,4}([-./])\d\d?\1\d{2,4}\b|\b\d+ \w+ ago\b")
 _COPYRIGHT = re.compile(r"©|copyright\b", re.IGNORECASE)
 
 _BOXES = frozenset("article div li section".split())
@@ -53,7 +58,7 @@ def find_furniture(page: Page) -> list[bool]:
     has_prose = any(chars and not (flag or link) for chars, flag, link in zip(page.own_chars, flags, page.in_link))
     if not has_prose and not any(page.in_article):
         flags = _marked(page, _WORDS - _LAYOUT_WORDS)
-    for shape in (_comment_sections, _comment_entries, _notices, _link_boxes):
+    for shape in (_comment_sections, _entries, _notices, _link_boxes):
         found = list(shape(page, flags))
         for number in found:
             flags[number] = True
@@ -90,13 +95,23 @@ def _is_declared(node: Node) -> bool:
 
 def _is_suggested(node: Node, words: frozenset[str], heads_article: bool) -> bool:
     """Within a line only adverts count, since a span named `comment` is likely to be highlighted source code."""
-    names = f"{node.attributes.get('class', '')} {node.attributes.get('id', '') * (node.tag not in HEADINGS)}"
-    said = {node.tag, *map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", names)))}
-    if node.tag not in BLOCKS:
+    said = {node.tag}
+    if node.attributes or "-" in node.tag:
+        said.update(_name_words(node))
+    if node.tag not in BLOCKS and "-" not in node.tag:
         return not said.isdisjoint(_ADVERT_WORDS)
     return node.tag == "form" or ("header" in said and not heads_article) or not said.isdisjoint(words)
 
 
+def _name_words(node: Node) -> Iterator[str]:
+    """A heading's id and a label of several words repeat the article's own words, and aren't read."""
+    label = node.attributes.get("aria-label", "")
+    names = [node.tag, node.attributes.get("class", ""), node.attributes.get("itemprop", "")]
+    names += [node.attributes.get("id", "") * (node.tag not in HEADINGS), label * (label.count(" ") < 2)]
+    for word in map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", " ".join(names)))):
+        yield from (word, _CONTAINER_ENDING.sub("", word))
+
+
 def _comment_sections(page: Page, flags: list[bool]) -> Iterator[int]:
     """A heading that announces comments, and its later siblings up to the next heading of the same or a higher rank."""
     open_sections = {}
@@ -110,11 +125,13 @@ def _comment_sections(page: Page, flags: list[bool]) -> Iterator[int]:
             yield number
 
 
-def _comment_entries(page: Page, flags: list[bool]) -> Iterator[int]:
-    """After the first prose: articles nested in the headline's, and like boxes that each open with a byline."""
+def _entries(page: Page, flags: list[bool]) -> Iterator[int]:
+    """Comments and teasers after the first prose: articles nested in the headline's, and like boxes with bylines."""
     nodes = page.nodes
     prose = (number for number, node in enumerate(nodes) if node.tag == "p" and page.chars[number])
-    first_prose = next((number for number in prose if not flags[number]), len(nodes))
+    first_prose = next((number for number in prose if not flags[number]), None)
+    if first_prose is None:
+        return
     in_story = page.inherited([node.tag == "article" and held > 0 for node, held in zip(nodes, page.headlines)])
     alike = defaultdict(list)
     for number, node in enumerate(nodes):
@@ -123,17 +140,29 @@ def _comment_entries(page: Page, flags: list[bool]) -> Iterator[int]:
         elif node.tag in _BOXES and page.chars[number]:
             alike[(node.parent, node.tag, *node.attributes.get("class", "").split()[:1])].append(number)
     for boxes in alike.values():
-        if len(boxes) > 1 and boxes[0] > first_prose and all(_opens_with_byline(page, box) for box in boxes):
+        is_apart = boxes[0] >= nodes[nodes[first_prose].parent].end and not in_story[boxes[0]]
+        if len(boxes) > 1 and boxes[0] > first_prose and all(map(partial(_opens_with_byline, page, is_apart), boxes)):
             yield from boxes
 
 
-def _opens_with_byline(page: Page, box: int) -> bool:
-    """A byline is a short block with a time, or with a linked name and a date, and is followed by more text."""
-    line = page.nodes[page.first_texts[box]].block
-    if line <= box or page.headlines[box] or page.chars[line] > min(_LONGEST_BYLINE, page.chars[box] - 1):
+def _opens_with_byline(page: Page, is_apart: bool, box: int) -> bool:
+    """Whether a short first line says who wrote the rest of the box, or when.
+
+    A bare date or a link to another page could also open a section of the article, so these count only in a box
+    that `is_apart` from the article's opening.
+    """
+    block = page.nodes[page.first_texts[box]].block
+    line = page.texts[block]
+    if page.headlines[box] or len(line) > _LONGEST_BYLINE:
+        return False
+    chars = sum(page.chars[number] for number in line)
+    if chars > _LONGEST_BYLINE or chars == page.chars[box]:
         return False
-    is_signed = 0 < page.link_chars[line] < page.chars[line] and any(map(str.isdigit, page.own_text(line)))
-    return page.nodes[line].tag not in HEADINGS and (is_signed or page.times[line] > 0)
+    text, linked = page.joined(line), sum(page.chars[number] for number in line if page.leads_away[number])
+    if is_apart and (linked == chars or _DATE.search(text)):
+        return True
+    is_signed = (0 < linked < chars and any(map(str.isdigit, text))) or _ATTRIBUTION.search(text) is not None
+    return page.nodes[block].tag not in HEADINGS and (is_signed or any(page.in_time[number] for number in line))
 
 
 def _notices(page: Page, flags: list[bool]) -> Iterator[int]:

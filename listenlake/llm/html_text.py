@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from listenlake.llm.common.frames import utf8
 from listenlake.llm.common.tasks import map_values
 from listenlake.llm.html_furniture import MOST_LINK_SHARE, find_furniture
-from listenlake.llm.html_tree import BLOCKS, Page
+from listenlake.llm.html_tree import BLOCKS, HEADINGS, Page
 
 # A dense part apart from the article's heart counts if its density sum is at least this share of the heart's.
 _LEAST_SHARE_OF_HEART = 0.25
@@ -76,7 +76,7 @@ class PageDensities:
     def article_parts(self) -> list[int]:
         """The nodes whose subtrees make up the article, in page order and none inside another."""
         densest = self._densest_in_subtrees()
-        path = self._path_to_body(max((densest[root] for root in self._roots()), key=self.density_sum.__getitem__))
+        path = self._path_to_body(densest[self._root()])
         heart, threshold = path[0], min(self.density[number] for number in path)
         scope = next((number for number in path if self._nodes[number].is_article), 0)
 
@@ -116,32 +116,40 @@ class PageDensities:
             return len(linked) >= _LINKS_IN_A_MENU and not any(map(str.isalnum, "".join(between)))
         return sum(page.chars[n] for n in linked) > MOST_LINK_SHARE * sum(page.chars[n] for n in texts)
 
-    def _roots(self) -> list[int]:
-        """Where to look for the heart: in the declared articles that have a headline and more, or else anywhere."""
+    def _root(self) -> int:
+        """Where to look for the heart: the closest declared article with prose around the top heading, or the body."""
         page, nodes = self._page, self._nodes
+
+        def precedence(number: int) -> tuple:
+            tag = nodes[number].tag
+            return tag, page.link_chars[number] == page.chars[number], tag == "h1" and not page.in_article[number]
+
+        top = min(filter(self._is_heading, range(len(nodes))), key=precedence, default=0)
         kept = [chars * (not furniture) for chars, furniture in zip(page.own_chars, self._is_furniture)]
         prose = page.totals([chars * (nodes[node.block].tag == "p") for node, chars in zip(nodes, kept)])
-        titles = page.totals([self._is_headline(number) for number in range(len(nodes))])
-        stories = [number for number, node in enumerate(nodes) if titles[number] and prose[number] and node.is_article]
-        return stories or [0]
+        return next((number for number in self._path_to_body(top) if nodes[number].is_article and prose[number]), 0)
 
-    def _is_headline(self, number: int) -> bool:
-        """A top heading that is all link names the site, or a story on another page."""
-        return self._nodes[number].tag == "h1" and self._link_chars[number] < self._page.chars[number]
+    def _is_heading(self, number: int) -> bool:
+        """One that links to the front page is the site's name instead."""
+        page = self._page
+        is_shown = self._nodes[number].tag in HEADINGS and page.chars[number] > 0 and not self._is_furniture[number]
+        return is_shown and not (page.link_chars[number] and page.leads_home[page.first_texts[number]])
 
     def _loose_prose(self, path: list[int], scope: int) -> list[int]:
         """What belongs with the heart however short it is: the rest of a declared article, or else the headline.
 
-        A top heading whose own branch of the page is mostly links is the site's name above its menu.
+        A top heading whose own branch of the page is mostly other links is the site's name above its menu.
         """
         heart, ancestors = path[0], set(path)
         if self._nodes[scope].tag == "article":
             return [scope]
-        headline = max(filter(self._is_headline, range(scope, self._nodes[heart].end)), default=heart)
+        headings = filter(self._is_heading, range(scope, self._nodes[heart].end))
+        headline = max((number for number in headings if self._nodes[number].tag == "h1"), default=heart)
         if headline >= heart or headline in ancestors:
             return []
         branch = min(set(self._path_to_body(headline)) - ancestors)
-        if not scope and 2 * self._page.link_chars[branch] > self._page.chars[branch]:
+        other_links = self._page.link_chars[branch] - self._page.link_chars[headline]
+        if not scope and 2 * other_links > self._page.chars[branch]:
             return []
         lead_in = range(headline, heart) if self._nodes[branch].parent else [headline]
         return [number for number in lead_in if self._nodes[number].is_prose]

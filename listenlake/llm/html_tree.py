@@ -37,6 +37,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # Python refuses to read numbers with thousands of digits.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_HOME = re.compile(r"(?:(?:https?:)?//[^/]*)?/?")
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 
 
@@ -119,9 +120,18 @@ class Page:
         return firsts
 
     @cached_property
-    def times(self) -> list[int]:
-        """For each node, the number of time elements in its subtree."""
-        return self.totals([node.tag == "time" for node in self.nodes])
+    def in_time(self) -> list[bool]:
+        return self.inherited([node.tag == "time" for node in self.nodes])
+
+    @cached_property
+    def leads_away(self) -> list[bool]:
+        """For each node, whether it lies in a link to another page."""
+        return self.inherited([node.is_link and not node.attributes["href"].startswith("#") for node in self.nodes])
+
+    @cached_property
+    def leads_home(self) -> list[bool]:
+        """For each node, whether it lies in a link to a site's front page."""
+        return self.inherited([node.is_link and bool(_HOME.fullmatch(node.attributes["href"])) for node in self.nodes])
 
 
 def parse(page: str) -> list[Node]:

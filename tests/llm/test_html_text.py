@@ -5,6 +5,8 @@ import math
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from listenlake.llm.html_text import composite_density, extract_main_text, main_text
 from listenlake.llm.queries import page_main_texts
@@ -55,6 +57,16 @@ LAYOUTS = {
     "further stories": f"{LINKS}<div><h1>News</h1>{STORY}<div><h3>More stories</h3>{LINKS}</div></div>",
     "long notice": f"<div><p>{REMARK * 4}</p></div>{LINKS}<article><h1>News</h1>{STORY}</article>",
     "long notice with a button": f"<div><p>{REMARK * 4}</p><button>Agree</button></div>{LINKS}{POST}",
+    "attributed comments": f"<main>{POST}<div>" + f"<div><b>kim</b> wrote:<p>{REMARK}</p></div>" * 4,
+    "dated comments": f"{POST}<div>" + f"<div><span>kim</span> <span>2024-03-01</span><p>{REMARK}</p></div>" * 9,
+    "comments under linked names": f"{POST}<div>" + f"<div><a href=/u>kim</a><p>{REMARK}</p></div>" * 14,
+    "grid of teasers": f"<main>{POST}<div>" + f"<div><h3><a href=/x>Other</a></h3><p>{REMARK}</p></div>" * 6,
+    "longer article beside it": f"<main><article><h1>News</h1>{STORY}</article><article><p>{REMARK * 6}</article>",
+    "longer prose beside it": f"<article><h2>News</h2>{STORY}</article><div>" + f"<p>{REMARK}" * 9,
+    "headline as permalink": f"{LINKS}<div><h1><a href=/news>News</a></h1><div>{STORY}</div></div>",
+    "other labels": f"<main><h1>News</h1>{STORY}<p itemprop=comment>{REMARK}<p aria-label=Advertisement>{REMARK}",
+    "joined names": f"<main><h1>News</h1>{STORY}<div id=commentlist>{REMARK}</div><div class=adbox>Buy</div>",
+    "custom elements": f"<main><h1>News</h1>{STORY}<cookie-banner>Agree</cookie-banner><amp-ad>Buy</amp-ad>",
 }
 
 
@@ -92,6 +104,9 @@ def test_text_of_blocks(page, text):
         ("<h2>Comments</h2><p>First!<h2>Outlook</h2><p>Fair.", ["Outlook", "Fair."]),
         ("<p><a href=/r>The whole report</a></p>", ["The whole report"]),
         ("<pre>x = 1 <span class=comment># one</span></pre>", ["x = 1 # one"]),
+        ("<div><b>2024-03-01</b><p>Launch.</div>" * 2, ["2024-03-01", "Launch."] * 2),
+        ("<div><h2><a href=/net>A net</a></h2><p>Strong.</div>" * 2, ["A net", "Strong."] * 2),
+        ("<section aria-label='The far side of the bay'><p>Rocks.</section>", ["Rocks."]),
         ("<p>Copyright is hard to enforce at sea.", ["Copyright is hard to enforce at sea."]),
     ],
 )
@@ -103,6 +118,17 @@ def test_posts_are_the_text_of_a_page_that_has_no_other():
     assert main_text(f"{LINKS}<div><h1>Forum</h1>{ENTRY * 3}</div>").count(REMARK.strip()) == 3
 
 
+TAGS = "a article button div h1 h2 header li main p time".split()
+SCRAPS = [*map("<{}>".format, TAGS), *map("</{}>".format, TAGS), "<a href=/x>", "<br>", " ", "Comments", "© 1", "word"]
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from(SCRAPS), min_size=10, max_size=60))
+def test_any_tag_soup_gives_trimmed_lines_without_markup(scraps):
+    text = main_text("".join(scraps))
+    assert "<" not in text and all(line and line == " ".join(line.split()) for line in text.splitlines())
+
+
 def test_density_follows_its_formula():
     base = math.log(100 / 80 * 20 + 0.25 * 100 + math.e)
     assert composite_density(100, 4, 20, 2, 0.25) == pytest.approx(25 * math.log(5 * 2) / math.log(base))
