@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listenlake.functions.dates import months_before, timestamp
+from listenlake.functions.dates import month_key, months_before, timestamp
 from listenlake.functions.numbers import finite
 from listenlake.operators.merge import union_all
+from listenlake.sources.lake import Lake, Table
 
 _STATUS_CLASSES = (2, 4, 5)
 
@@ -45,6 +46,17 @@ def trailing_sales(sales: DataFrame, months: int = 1, dates: DataFrame | None =
     )
 
 
+def sales_ledger(lake: Lake) -> Table:
+    """The stored sales, a partition per month. They arrive in time order, so they are written without a shuffle."""
+    return lake.table("sales_ledger", partition_by=month_key("sale_date"), options={"compression": "zstd"})
+
+
+def trailing_ledger_sales(ledger: Table, months: int = 1) -> DataFrame:
+    """`trailing_sales` of a `sales_ledger`. Only its last `months` + 1 partitions are opened, whatever its age."""
+    keys = sorted(int(value) for value in ledger.partition_values() if value.isdigit())
+    return trailing_sales(ledger.read_partitions(keys[-months - 1 :]), months, ledger.read_partitions(keys[-1:]))
+
+
 def _in_class(status_class: int) -> Column:
     return F.col("status").between(status_class * 100, status_class * 100 + 99)
 

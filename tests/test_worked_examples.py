@@ -5,12 +5,12 @@ from datetime import date, datetime
 import pytest
 
 from listenlake.plans.audience.subscriptions import signup_cohort_retention
-from listenlake.plans.monitoring.traffic import request_report, trailing_sales
+from listenlake.plans.monitoring.traffic import request_report, sales_ledger, trailing_ledger_sales, trailing_sales
 from listenlake.plans.warehouse.mart import mart_daily_listens
 from listenlake.plans.warehouse.reports import device_platform_mix, genre_audience, segment_activity, top_tracks
 from listenlake.plans.warehouse.star_reports import publish_star_reports
 from tests.sales_series import sales_series
-from tests.support import assert_rows_match, frame, stopped_at, tuples, write_exports
+from tests.support import assert_rows_match, frame, rows_scanned, stopped_at, tuples, write_exports
 
 # Ten days from 1 May 2024: the listens as user/track, with x if unfinished, and the day's line in the mart.
 DAYS = [
@@ -104,6 +104,18 @@ def test_sales_skip_values_that_are_not_finite_and_rows_without_a_date(spark):
     assert_rows_match(trailing_sales(sales.where("sale_date IS NULL")), [(None, 0, None, None)])
 
 
+def test_stored_ledger_reads_only_its_last_months(spark, lake):
+    ddl = "sale_date timestamp_ntz, quantity double, price double"
+    ledger = sales_ledger(lake).replace(frame(spark, ddl, [(None, 9.0, 9.0)]))
+    assert_rows_match(trailing_ledger_sales(ledger), [(None, 0, None, None)])
+
+    year = [(datetime(2024, month, day), 1.0, 2.0) for month in range(1, 13) for day in (1, 20)]
+    ledger.append(frame(spark, ddl, year)).append(frame(spark, ddl, [(datetime(2025, 1, 20), 3.0, 1.0)]))
+    assert_rows_match(trailing_ledger_sales(ledger), [(datetime(2024, 12, 20), 2, 4.0, 5.0)])
+    assert rows_scanned(trailing_ledger_sales(ledger)) <= 3
+    assert_rows_match(trailing_ledger_sales(ledger, 3), trailing_sales(ledger.read(), 3))
+
+
 def test_request_report_breaks_ties_by_item_with_null_last(spark):
     nine, ten = datetime(2024, 5, 1, 9), datetime(2024, 5, 1, 10)
     log = frame(
