@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.session import materialize, shuffle_partitions
@@ -62,6 +62,7 @@ def look_up(
     measured first; their rows are spread by a hash of `row_id`, and the table's one row for such a key is
     repeated for each piece. The salt depends on the row alone, so a retried task sends rows the same way.
     Adaptive execution can't be left to do this: it doesn't split a join whose side ends in an aggregation.
+    Two large tables in a row that add columns share one shuffle of `rows` if the second's keys extend the first's.
 
     Measuring reads `rows` a second time. With `costly`, they are stored first instead of computed twice.
     """
@@ -71,12 +72,15 @@ def look_up(
         rows = materialize(rows)
     frequent = _frequent_keys(rows, shuffled) if shuffled else {}
     id_columns = [row_id] if isinstance(row_id, str) else row_id
-    for index, (table, keys, how) in enumerate(lookups):
-        if index in frequent:
-            rows, table = _salted(rows, table, keys, frequent[index], id_columns)
-            keys = [*keys, "_salt"]
-        hinted = table.hint(strategies[index]) if strategies[index] else table
-        rows = rows.join(hinted, list(keys), how).drop("_salt")
+    for step in _steps(lookups, shuffled):
+        joins, pieces = [lookups[index] for index in step], [frequent.get(index, {}) for index in step]
+        if len(step) == 2:
+            rows, *joins = _placed_together(rows, *joins, *pieces, id_columns)
+        elif pieces[0]:
+            rows, *joins = _salted(rows, *joins, *pieces, id_columns)
+        for index, (table, keys, how) in zip(step, joins):
+            rows = rows.join(table.hint(strategies[index]) if strategies[index] else table, list(keys), how)
+        rows = rows.drop("_salt")
     return rows
 
 
@@ -145,13 +149,69 @@ def _frequent_keys(rows: DataFrame, keys: dict[int, Sequence[str]]) -> dict[int,
     return frequent
 
 
+def _steps(lookups: Sequence[Lookup], shuffled: dict[int, Sequence[str]]) -> Iterator[range]:
+    """The numbers of the lookups in order, alone or in twos that can share a shuffle.
+
+    Those that only filter can't, because Spark moves them ahead of it.
+    """
+    adding = {index: set(keys) for index, keys in shuffled.items() if lookups[index].how in ("left", "inner")}
+    index = 0
+    while index < len(lookups):
+        is_extended = index in adding and adding[index] < adding.get(index + 1, set())
+        step = range(index, index + (2 if is_extended else 1))
+        yield step
+        index = step.stop
+
+
 def _salted(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], frequent: dict[int, list[int]], row_id: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    # Equal values of different types hash differently, so both sides hash the type that was measured.
-    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    pieces = F.coalesce(*[F.when(key_hash.isin(hashes), n) for n, hashes in frequent.items()], F.lit(1))
+    rows: DataFrame, lookup: Lookup, frequent: dict[int, list[int]], row_id: Sequence[str]
+) -> tuple[DataFrame, Lookup]:
+    _, pieces = _hash_and_pieces(rows, lookup.keys, frequent)
+    salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*row_id), pieces).cast("int"))
+    return salted_rows, _repeated(lookup, F.sequence(F.lit(0), pieces - 1))
+
+
+def _placed_together(
+    rows: DataFrame,
+    coarse: Lookup,
+    fine: Lookup,
+    frequent_coarse: dict[int, list[int]],
+    frequent_fine: dict[int, list[int]],
+    row_id: Sequence[str],
+) -> tuple[DataFrame, Lookup, Lookup]:
+    """Send every row to a partition that holds its matches in both tables. The salt is that partition's number.
+
+    A frequent coarse key is spread by the fine key, so its many rows in the fine table needn't be repeated. A
+    frequent fine key is spread further by `row_id`. Partitions are named outright, because Spark would shuffle
+    again for a join that has more keys than were hashed.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    coarse_hash, coarse_pieces = _hash_and_pieces(rows, coarse.keys, frequent_coarse)
+    fine_hash, fine_pieces = _hash_and_pieces(rows, fine.keys, frequent_fine)
+
+    def coarse_partition(piece: Column) -> Column:
+        return F.pmod(F.pmod(coarse_hash, partitions) + piece, partitions).cast("int")
+
+    def fine_partition(piece: Column) -> Column:
+        return coarse_partition(F.pmod(F.pmod(fine_hash, coarse_pieces) + piece, coarse_pieces))
+
+    def placed(lookup: Lookup, pieces: Column, partition: Callable[[Column], Column]) -> Lookup:
+        repeated = _repeated(lookup, F.array_distinct(F.transform(F.sequence(F.lit(0), pieces - 1), partition)))
+        return repeated._replace(table=repeated.table.repartitionById(partitions, "_salt"))
+
+    salted_rows = rows.withColumn("_salt", fine_partition(F.pmod(F.xxhash64(*row_id), fine_pieces)))
     return (
-        rows.withColumn("_salt", F.pmod(F.xxhash64(*row_id), pieces).cast("int")),
-        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1))),
+        salted_rows.repartitionById(partitions, "_salt"),
+        placed(coarse, coarse_pieces, coarse_partition),
+        placed(fine, fine_pieces, fine_partition),
     )
+
+
+def _hash_and_pieces(rows: DataFrame, keys: Sequence[str], frequent: dict[int, list[int]]) -> tuple[Column, Column]:
+    # Equal values of different types hash differently, so both sides hash the type that was measured.
+    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    return key_hash, F.coalesce(*[F.when(key_hash.isin(hashes), n) for n, hashes in frequent.items()], F.lit(1))
+
+
+def _repeated(lookup: Lookup, salts: Column) -> Lookup:
+    return Lookup(lookup.table.withColumn("_salt", F.explode(salts)), [*lookup.keys, "_salt"], lookup.how)

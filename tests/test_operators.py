@@ -47,6 +47,17 @@ def test_salted_lookup_equals_a_join_and_is_balanced(spark, skewed, as_if_large,
     assert largest_task_share(joined) < 0.1
 
 
+@pytest.mark.parametrize("lookup, shuffles", [(optional, 3), (required, 3), (present_in, 4), (absent_from, 4)])
+def test_lookups_with_nested_keys_share_a_shuffle_unless_one_filters(spark, skewed, as_if_large, lookup, shuffles):
+    coarse = optional(spark.range(900).selectExpr("int(id) AS key", "-id AS found"), "key")
+    pairs = spark.range(50_000).selectExpr("id DIV 500 AS value", "int(id % 500) AS key", "id AS pair")
+    fine = lookup(pairs, "value", "key")
+    joined = look_up(skewed, coarse, fine)
+    assert_rows_match(joined, skewed.join(coarse.table, "key", "left").join(fine.table, ["value", "key"], fine.how))
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(joined))) == shuffles
+    assert largest_task_share(joined) < 0.1
+
+
 def test_a_lookup_table_is_broadcast_only_within_the_limit(spark, skewed):
     def plan(size):
         return plan_of(look_up(skewed, optional(spark.range(size).toDF("key"), "key")))
