@@ -52,7 +52,13 @@ def assign_shards(records: DataFrame, weights: Sequence[float], *, key_column: s
 
 
 def write_shards(assigned: DataFrame, path: str, *, rows_per_file: int = 100_000) -> None:
-    """Write a new Parquet folder with a subfolder per shard, in which each `part` holds consecutive slots."""
-    parts = assigned.withColumn("part", F.floor(F.col("slot") / rows_per_file))
-    ordered = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
-    ordered.write.parquet(path, partitionBy=["shard", "part"])
+    """Write a new Parquet folder with a subfolder per shard, in which each `part` holds consecutive slots.
+
+    If the records have a column of that name it is kept, and the subfolders' name gains an underscore.
+    """
+    part = "part"
+    while part in map(str.lower, assigned.columns):
+        part += "_"
+    parts = assigned.withColumn(part, F.floor(F.col("slot") / rows_per_file))
+    ordered = parts.repartition("shard", part).sortWithinPartitions("shard", part, "slot")
+    ordered.write.parquet(path, partitionBy=["shard", part])

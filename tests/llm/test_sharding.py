@@ -47,6 +47,12 @@ def test_slots_are_gapless_with_repeated_and_missing_keys(spark, tmp_path):
     assert [row.slot for row in second_file.collect()] == list(range(100, 200))
 
 
+def test_written_shards_keep_a_column_named_part(spark, tmp_path):
+    records = documents(spark, [(1, "text")]).withColumn("Part", F.lit("preface"))
+    write_shards(assign_shards(records, [1]), str(tmp_path / "shards"))
+    assert collected(spark.read.parquet(str(tmp_path / "shards")), "Part", "part_") == [("preface", 0)]
+
+
 def test_no_records(spark):
     assert assign_shards(documents(spark, []), [1, 1]).collect() == []
 
