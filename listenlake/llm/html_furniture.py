@@ -10,8 +10,9 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
-from listenlake.llm.html_tree import BLOCKS, HEADINGS, Node, Page
+from listenlake.llm.html_tree import BLOCKS, HEADINGS, SHORT_LINE, Node, Page
 
 # Elements and ARIA roles that hold no article text, and words by which classes and ids commonly say the same.
 _TAGS = frozenset("aside audio button canvas dialog footer label menu nav object select svg template video".split())
@@ -38,11 +39,11 @@ _COMMENTS_HEADING = re.compile(
     re.IGNORECASE,
 )
 _ATTRIBUTION = re.compile(r"\b(?:wrote|says|a écrit|schrieb|escribió) ?:$")
+_NAME = re.compile(r"(?:\S+ ){0,2}\S*[^\s.:?!]")
 _DATE = re.compile(r"\b\d{1,4}([-./])\d\d?\1\d{2,4}\b|\b\d+ \w+ ago\b")
 _COPYRIGHT = re.compile(r"©|copyright\b", re.IGNORECASE)
 
 _BOXES = frozenset("article div li section".split())
-_LONGEST_BYLINE = 80
 
 # Text with more than this share of links is a list of links.
 MOST_LINK_SHARE = 0.8
@@ -58,7 +59,7 @@ def find_furniture(page: Page) -> list[bool]:
     has_prose = any(chars and not (flag or link) for chars, flag, link in zip(page.own_chars, flags, page.in_link))
     if not has_prose and not any(page.in_article):
         flags = _marked(page, _WORDS - _LAYOUT_WORDS)
-    for shape in (_comment_sections, _entries, _notices, _link_boxes):
+    for shape in (_comment_sections, _entries, _remarks, _notices, _closing_lines, _link_boxes):
         found = list(shape(page, flags))
         for number in found:
             flags[number] = True
@@ -118,19 +119,29 @@ def _comment_sections(page: Page, flags: list[bool]) -> Iterator[int]:
     for number, node in enumerate(page.nodes):
         if node.tag in HEADINGS and node.tag <= open_sections.get(node.parent, node.tag):
             open_sections.pop(node.parent, None)
-            is_short = node.tag != "h1" and page.chars[number] <= _LONGEST_BYLINE
+            is_short = node.tag != "h1" and page.chars[number] <= SHORT_LINE
             if is_short and _COMMENTS_HEADING.fullmatch(page.own_text(number)):
                 open_sections[node.parent] = node.tag
         if node.parent in open_sections:
             yield number
 
 
+def _opening(page: Page, flags: list[bool]) -> tuple[int, int, int]:
+    """The headline, the first paragraph under it or else of the page, and the closest box around both; 0 if none."""
+    shown = [(number, node.tag) for number, node in enumerate(page.nodes) if page.chars[number] and not flags[number]]
+    headline = next((number for number, tag in shown if tag == "h1"), 0)
+    prose = [number for number, tag in shown if tag == "p"] or [0]
+    if prose[-1] < headline:
+        return headline, prose[0], 0
+    first_prose = next(number for number in prose if number >= headline)
+    return headline, first_prose, next(number for number in page.path_to_body(first_prose) if number <= headline)
+
+
 def _entries(page: Page, flags: list[bool]) -> Iterator[int]:
     """Comments and teasers after the first prose: articles nested in the headline's, and like boxes with bylines."""
     nodes = page.nodes
-    prose = (number for number, node in enumerate(nodes) if node.tag == "p" and page.chars[number])
-    first_prose = next((number for number in prose if not flags[number]), None)
-    if first_prose is None:
+    _, first_prose, _ = _opening(page, flags)
+    if not first_prose:
         return
     in_story = page.inherited([node.tag == "article" and held > 0 for node, held in zip(nodes, page.headlines)])
     alike = defaultdict(list)
@@ -138,7 +149,7 @@ def _entries(page: Page, flags: list[bool]) -> Iterator[int]:
         if node.tag == "article" and in_story[node.parent] and number > first_prose and not page.headlines[number]:
             yield number
         elif node.tag in _BOXES and page.chars[number]:
-            alike[(node.parent, node.tag, *node.attributes.get("class", "").split()[:1])].append(number)
+            alike[node.kind].append(number)
     for boxes in alike.values():
         is_apart = boxes[0] >= nodes[nodes[first_prose].parent].end and not in_story[boxes[0]]
         if len(boxes) > 1 and boxes[0] > first_prose and all(map(partial(_opens_with_byline, page, is_apart), boxes)):
@@ -153,10 +164,10 @@ def _opens_with_byline(page: Page, is_apart: bool, box: int) -> bool:
     """
     block = page.nodes[page.first_texts[box]].block
     line = page.texts[block]
-    if page.headlines[box] or len(line) > _LONGEST_BYLINE:
+    if page.headlines[box] or len(line) > SHORT_LINE:
         return False
     chars = sum(page.chars[number] for number in line)
-    if chars > _LONGEST_BYLINE or chars == page.chars[box]:
+    if chars > SHORT_LINE or chars == page.chars[box]:
         return False
     text, linked = page.joined(line), sum(page.chars[number] for number in line if page.leads_away[number])
     if is_apart and (linked == chars or _DATE.search(text)):
@@ -165,16 +176,61 @@ def _opens_with_byline(page: Page, is_apart: bool, box: int) -> bool:
     return page.nodes[block].tag not in HEADINGS and (is_signed or any(page.in_time[number] for number in line))
 
 
+def _remarks(page: Page, flags: list[bool]) -> Iterator[int]:
+    """Comments without a telling byline: boxes of a name and one paragraph, in a section after the article's opening.
+
+    An opening of one paragraph may only introduce such boxes. Then a link or a form must also invite a reply.
+    """
+    nodes = page.nodes
+    *_, opening = _opening(page, flags)
+    article = next((number for number in page.path_to_body(opening) if nodes[number].tag == "article"), opening)
+    later = range(nodes[article].end, len(nodes))
+    with_form = {nodes[number].parent for number in later if nodes[number].tag == "form"}
+    boxes = [number for number in later if nodes[number].tag in _BOXES and nodes[number].parent in later]
+    is_complete = bool(boxes) and page.paragraphs(flags)[opening] > 1
+    for box in boxes:
+        parts = [child for child in page.children(box) if page.chars[child]]
+        invites_reply = len(parts) > 2 or nodes[box].parent in with_form
+        if len(parts) > 1 and (is_complete or invites_reply) and _is_signed_paragraph(page, *parts):
+            yield box
+
+
+def _is_signed_paragraph(page: Page, name: int, paragraph: int, *links: int) -> bool:
+    """Whether a box's parts are a few words that are no heading, label or question, a paragraph, and only links."""
+    nodes = page.nodes
+    if nodes[paragraph].tag != "p" or max(page.chars[name], nodes[name].end - name) > SHORT_LINE:
+        return False
+    is_name = _NAME.fullmatch(page.joined(range(name, nodes[name].end))) is not None
+    is_plain_line = nodes[nodes[page.first_texts[name]].block].tag in _BOXES
+    return is_name and is_plain_line and all(page.link_chars[link] == page.chars[link] for link in links)
+
+
 def _notices(page: Page, flags: list[bool]) -> Iterator[int]:
-    """Outside a declared article: a box with a button above the headline, and a copyright line that ends the page."""
+    """Outside a declared article and above the headline: boxes with a button, and those with a lone paragraph."""
     nodes = page.nodes
-    headline = next((number for number, node in enumerate(nodes) if node.tag == "h1" and not flags[number]), 0)
+    headline, _, opening = _opening(page, flags)
     for node in nodes[:headline]:
         if node.tag == "button" and nodes[node.block].end <= headline and not page.in_article[node.block]:
             yield node.block
-    last = next((nodes[number].block for number in reversed(range(len(nodes))) if page.own_chars[number]), 0)
-    if nodes[last].tag == "div" and not page.in_article[last] and _COPYRIGHT.match(page.own_text(last)):
-        yield from page.texts[last]
+    paragraphs, articles = page.paragraphs(flags), page.totals(page.in_article)
+    for inner, outer in pairwise(page.path_to_body(opening)):
+        yield from (box for box in page.children(outer) if box < inner and paragraphs[box] == 1 and not articles[box])
+
+
+def _closing_lines(page: Page, flags: list[bool]) -> Iterator[int]:
+    """What ends a page outside a declared article: copyright lines, and boxes of one paragraph and a button."""
+    nodes = page.nodes
+    *_, opening = _opening(page, flags)
+    plain = [chars * (not (flag or link)) for chars, flag, link in zip(page.own_chars, flags, page.in_link)]
+    blocks = dict.fromkeys(node.block for node, chars in zip(reversed(nodes), reversed(plain)) if chars)
+    plain, with_button = page.totals(plain), {node.block for node in nodes if node.tag == "button"}
+    for block in blocks:
+        box = block if block in with_button else nodes[block].parent
+        is_own_box = nodes[block].tag in ("div", "p") and box >= nodes[opening].end and plain[box] == plain[block]
+        is_copyright = (is_own_box or nodes[block].tag == "div") and _COPYRIGHT.match(page.own_text(block))
+        if page.in_article[block] or not (is_copyright or (is_own_box and box in with_button)):
+            return
+        yield from page.texts[block]
 
 
 def _link_boxes(page: Page, flags: list[bool]) -> Iterator[int]:

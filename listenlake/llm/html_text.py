@@ -11,7 +11,9 @@ Density alone can't tell an article from an advert or a reader's comment in plai
 from __future__ import annotations
 
 import math
-from itertools import groupby
+from collections import Counter
+from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 from pyspark.sql import DataFrame
 
@@ -25,6 +27,9 @@ _LEAST_SHARE_OF_HEART = 0.25
 # Even a paragraph is a menu if it has this many links and no word between them.
 _LINKS_IN_A_MENU = 3
 
+# Elements that hold running text, as opposed to laying out the page.
+_RUNNING_TEXT = HEADINGS | frozenset("blockquote dl figure ol p pre table ul".split())
+
 
 def extract_main_text(pages: DataFrame, *, html_column: str = "html", text_column: str = "text") -> DataFrame:
     """Add each page's article as `text_column`, one line per block, with white space collapsed and trimmed.
@@ -76,14 +81,17 @@ class PageDensities:
     def article_parts(self) -> list[int]:
         """The nodes whose subtrees make up the article, in page order and none inside another."""
         densest = self._densest_in_subtrees()
-        path = self._path_to_body(densest[self._root()])
+        path = self._page.path_to_body(densest[self._root()])
         heart, threshold = path[0], min(self.density[number] for number in path)
         scope = next((number for number in path if self._nodes[number].is_article), 0)
+        if self._nodes[scope].tag == "article":
+            return [scope]
 
-        parts, number = {heart, *self._loose_prose(path, scope)}, scope
+        headline = self._headline(path, scope)
+        parts, strays, number = {heart, *self._loose_text(path, headline)}, set(self._strays(path, headline)), scope
         least_sum = 0 if scope else _LEAST_SHARE_OF_HEART * self.density_sum[heart]
         while number < self._nodes[scope].end:
-            if self.density[number] < threshold:
+            if self.density[number] < threshold or number in strays:
                 number = self._nodes[number].end
                 continue
             if self.density_sum[densest[number]] > least_sum:
@@ -127,7 +135,7 @@ class PageDensities:
         top = min(filter(self._is_heading, range(len(nodes))), key=precedence, default=0)
         kept = [chars * (not furniture) for chars, furniture in zip(page.own_chars, self._is_furniture)]
         prose = page.totals([chars * (nodes[node.block].tag == "p") for node, chars in zip(nodes, kept)])
-        return next((number for number in self._path_to_body(top) if nodes[number].is_article and prose[number]), 0)
+        return next((number for number in page.path_to_body(top) if nodes[number].is_article and prose[number]), 0)
 
     def _is_heading(self, number: int) -> bool:
         """One that links to the front page is the site's name instead."""
@@ -135,30 +143,63 @@ class PageDensities:
         is_shown = self._nodes[number].tag in HEADINGS and page.chars[number] > 0 and not self._is_furniture[number]
         return is_shown and not (page.link_chars[number] and page.leads_home[page.first_texts[number]])
 
-    def _loose_prose(self, path: list[int], scope: int) -> list[int]:
-        """What belongs with the heart however short it is: the rest of a declared article, or else the headline.
+    def _headline(self, path: list[int], scope: int) -> int:
+        """The last top heading in or before the heart, or 0.
 
-        A top heading whose own branch of the page is mostly other links is the site's name above its menu.
+        One whose own branch of the page is mostly other links is the site's name above its menu.
         """
-        heart, ancestors = path[0], set(path)
-        if self._nodes[scope].tag == "article":
-            return [scope]
+        page, heart = self._page, path[0]
         headings = filter(self._is_heading, range(scope, self._nodes[heart].end))
-        headline = max((number for number in headings if self._nodes[number].tag == "h1"), default=heart)
-        if headline >= heart or headline in ancestors:
-            return []
-        branch = min(set(self._path_to_body(headline)) - ancestors)
-        other_links = self._page.link_chars[branch] - self._page.link_chars[headline]
-        if not scope and 2 * other_links > self._page.chars[branch]:
-            return []
-        lead_in = range(headline, heart) if self._nodes[branch].parent else [headline]
-        return [number for number in lead_in if self._nodes[number].is_prose]
-
-    def _path_to_body(self, number: int) -> list[int]:
-        path = [number]
-        while path[-1]:
-            path.append(self._nodes[path[-1]].parent)
-        return path
+        headline = max((number for number in headings if self._nodes[number].tag == "h1"), default=0)
+        if scope or headline >= heart or headline in path:
+            return headline
+        branch = min(set(page.path_to_body(headline)) - set(path))
+        return 0 if 2 * (page.link_chars[branch] - page.link_chars[headline]) > page.chars[branch] else headline
+
+    def _loose_text(self, path: list[int], headline: int) -> Iterator[int]:
+        """What belongs with the heart however short it is.
+
+        That is the headline with the running text under it and, within a box that holds both headline and heart,
+        all running text and boxes like the heart's. A heart that is a single paragraph takes its neighbours along.
+        """
+        nodes, heart, story = self._nodes, path[0], next(number for number in path if number <= headline)
+        box = story or nodes[headline].parent
+        lead_in = range(headline, min(nodes[box].end, heart)) if box else [headline]
+        yield from (number for number in lead_in if self._is_running_text(number, heart))
+        for inner, branch in self._branches(path):
+            in_story = 0 < story <= nodes[branch].parent or (inner == heart and nodes[heart].is_prose)
+            continues = self._is_running_text(branch, heart) or self._is_sequel(branch, inner)
+            if in_story and continues and branch > headline:
+                yield branch
+
+    def _strays(self, path: list[int], headline: int) -> Iterator[int]:
+        """What is left out however dense: earlier text and lone paragraphs, outside the box of headline and heart."""
+        page, nodes, story = self._page, self._nodes, next(number for number in path if number <= headline)
+        first = next((n for n in range(headline) if nodes[n].tag == "h1" and self._is_heading(n)), headline)
+        outside = [(inner, branch) for inner, branch in self._branches(path) if inner <= story]
+        paragraphs, of_kind = page.paragraphs(self._is_furniture), Counter()
+        for _, branch in outside:
+            of_kind[nodes[branch].kind] += paragraphs[branch]
+        for inner, branch in outside:
+            continues = of_kind[nodes[branch].kind] > 1 or nodes[branch].is_prose or self._is_sequel(branch, inner)
+            if not (page.headlines[branch] or page.in_article[branch] or (continues and branch > first)):
+                yield branch
+
+    def _branches(self, path: list[int]) -> Iterator[tuple[int, int]]:
+        """Each node on the path with each of its siblings."""
+        for inner, outer in pairwise(path):
+            yield from ((inner, child) for child in self._page.children(outer) if child != inner)
+
+    def _is_running_text(self, number: int, heart: int) -> bool:
+        """A table or list around the heart lays out the page instead."""
+        return self._nodes[number].tag in _RUNNING_TEXT and not number <= heart < self._nodes[number].end
+
+    def _is_sequel(self, box: int, sibling: int) -> bool:
+        """Whether a box is of its sibling's kind, opens with running text and isn't mostly links."""
+        page, nodes = self._page, self._nodes
+        first = next((child for child in page.children(box) if page.chars[child]), box)
+        is_alike = nodes[box].kind == nodes[sibling].kind and "id" not in nodes[box].attributes
+        return is_alike and nodes[first].tag in _RUNNING_TEXT and 3 * page.link_chars[box] < page.chars[box]
 
     def _densest_in_subtrees(self) -> list[int]:
         """For each node, the block with the largest density sum in its subtree; the outermost of equal ones."""

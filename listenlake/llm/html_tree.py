@@ -5,7 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,6 +19,9 @@ BLOCKS = HEADINGS | frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title".split()
 
+# A byline, a label or a caption has at most this many characters.
+SHORT_LINE = 80
+
 # The open elements that a start tag ends, besides the paragraph that any block ends.
 _ENDED_BY = {
     "li": {"li"},
@@ -67,6 +70,11 @@ class Node:
     def is_prose(self) -> bool:
         return self.tag == "p" or self.tag in HEADINGS
 
+    @property
+    def kind(self) -> tuple:
+        """What the siblings that one template made have in common."""
+        return self.parent, self.tag, *self.attributes.get("class", "").split()[:1]
+
 
 class Page:
     """A page's `nodes` and, in lists beside them, what each one's subtree holds and what it lies in."""
@@ -94,7 +102,27 @@ class Page:
             flags[number] = flags[number] or flags[node.parent]
         return flags
 
-    def joined(self, texts: list[int]) -> str:
+    def path_to_body(self, number: int) -> list[int]:
+        path = [number]
+        while path[-1]:
+            path.append(self.nodes[path[-1]].parent)
+        return path
+
+    def children(self, number: int) -> Iterator[int]:
+        child = number + 1
+        while child < self.nodes[number].end:
+            yield child
+            child = self.nodes[child].end
+
+    def paragraphs(self, ignored: list[bool]) -> list[int]:
+        """For each node, how many blocks in its subtree have more than a short line of text that isn't a link."""
+        plain = [0] * len(self.nodes)
+        for node, chars, link, skip in zip(self.nodes, self.own_chars, self.in_link, ignored):
+            if chars and not (link or skip):
+                plain[node.block] += chars
+        return self.totals([chars > SHORT_LINE for chars in plain])
+
+    def joined(self, texts: Iterable[int]) -> str:
         """Text nodes as one line, with white space collapsed and trimmed."""
         return " ".join("".join(self.nodes[number].text for number in texts).split())
 

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from listenlake.llm.html_text import composite_density, extract_main_text, main_text
 from listenlake.llm.queries import page_main_texts
 from tests.llm.samples import collected, with_clashing_columns
+from tests.llm.sites import Site
 from tests.support import exported_rows, frame
 
 PROSE = [f"Paragraph {number} tells of the harbour, its boats and the weather. " * 3 + "End." for number in range(5)]
@@ -67,6 +68,13 @@ LAYOUTS = {
     "other labels": f"<main><h1>News</h1>{STORY}<p itemprop=comment>{REMARK}<p aria-label=Advertisement>{REMARK}",
     "joined names": f"<main><h1>News</h1>{STORY}<div id=commentlist>{REMARK}</div><div class=adbox>Buy</div>",
     "custom elements": f"<main><h1>News</h1>{STORY}<cookie-banner>Agree</cookie-banner><amp-ad>Buy</amp-ad>",
+    "long notice above an undeclared article": f"<div><p>{REMARK * 4}</p></div>{LINKS}{POST}",
+    "lone paragraph beside it": f"{LINKS}{POST}<div class=x1><h3>About</h3><p>{REMARK}</p></div>",
+    "closing notice and copyright": f"{POST}<div><p>&copy; {REMARK}</div><div><p>{REMARK}</p><button>Agree</button>",
+    "comments under bare names": f"{POST}<div>" + f"<div><b>kim</b><p>{REMARK}</p></div>" * 9,
+    "one comment": f"{POST}<div><div><div>kim</div><p>{REMARK * 4}</p><a href=#>Answer</a></div></div>",
+    "a box for each paragraph": f"{LINKS}<div><div class=x1><h1>News</h1><p>{PROSE[0]}</div>"
+    + "".join(f"<div class=x2><p>{paragraph}</div>" for paragraph in PROSE[1:]),
 }
 
 
@@ -114,11 +122,38 @@ def test_article_text_that_resembles_furniture_stays(part, lines):
     assert main_text(f"{LINKS}<div><h1>News</h1>{STORY}{part}</div>").split("\n") == ["News", *PROSE, *lines]
 
 
+@pytest.mark.parametrize(
+    "sequel, lines",
+    [
+        ("<div><p>The end.</div>", ["The end."]),
+        ("<div><ul><li>Nets<li>Ropes</ul></div>", ["Nets", "Ropes"]),
+        ("<blockquote>Fair winds.</blockquote>", ["Fair winds."]),
+    ],
+)
+def test_a_short_last_part_in_its_own_container_stays(sequel, lines):
+    page = f"{LINKS}<div><h1>News</h1><div>{STORY}</div>{sequel}</div>{NOTICE}"
+    assert main_text(page).split("\n") == ["News", *PROSE, *lines]
+
+
+@pytest.mark.parametrize("label", ["Why now?", "Step one:", "How the boats came home"])
+def test_labelled_sections_after_the_opening_are_no_comments(label):
+    page = f"{LINKS}<div>{POST}<div>" + f"<div><b>{label}</b><p>{REMARK}</p></div>" * 3
+    assert main_text(page).split("\n") == ["News", *PROSE, *[label, REMARK.strip()] * 3]
+
+
+@pytest.mark.parametrize("style, least_exact", [("semantic", 1), ("named", 0.95), ("unnamed", 0.85)])
+def test_random_sites_keep_their_article_and_mostly_nothing_else(style, least_exact):
+    sites = [Site(style, seed) for seed in range(10_000, 10_500)]
+    results = [(main_text(site.markup).split("\n"), site.lines) for site in sites]
+    assert sum(found == lines for found, lines in results) >= least_exact * len(sites)
+    assert sum(set(found) >= set(lines) for found, lines in results) >= 0.99 * len(sites)
+
+
 def test_posts_are_the_text_of_a_page_that_has_no_other():
     assert main_text(f"{LINKS}<div><h1>Forum</h1>{ENTRY * 3}</div>").count(REMARK.strip()) == 3
 
 
-TAGS = "a article button div h1 h2 header li main p time".split()
+TAGS = "a article b button div form h1 h2 header li main p table time ul".split()
 SCRAPS = [*map("<{}>".format, TAGS), *map("</{}>".format, TAGS), "<a href=/x>", "<br>", " ", "Comments", "© 1", "word"]
 
 
