Parse each document once when building an attribute index

Symptom: indexed_attribute_search spent most of its CPU turning JSON into postings, and did so twice for every row.
Evidence: The range shuffle computes its input once to pick bounds and once to write; on 2M listens each pass took 22 s of JVM CPU.
Fix: current_sorted can store costly rows first, so both passes read finished postings; the copy goes once the index is written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1160 -> 705 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.49 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 4565 -> 2818 s, shuffle 1.95 -> 1.95 GB, spill 0.82 -> 0.84 GB, read 1.32 -> 2.82 GB, longest task 52 -> 42 s, peak JVM execution memory of a task 1376 -> 1342 MB; with hot keys, at 1 GB of input CPU 1076 -> 734 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.49 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -93,7 +93,7 @@ def attribute_index(lake: Lake, source: Lake, table: str) -> DataFrame:
         lists.append(F.array(posting(F.lit(indexed.country), F.col(indexed.country))))
     stamp, every = source.stamp(table), F.flatten(F.array_compact(F.array(*lists)))
     postings = source.read(table).select(F.inline(every), F.col("id").alias("row_id")).dropna()
-    return current_sorted(lake, f"attribute_index/{table}", postings, postings.columns, stamp).read()
+    return current_sorted(lake, f"attribute_index/{table}", postings, postings.columns, stamp, costly=True).read()
 
 
 def find_rows(

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.functions.dates import MICROSECOND, timestamp
+from listenlake.session import materialize, transient_steps
 from listenlake.sources.lake import Lake, Table
 
 
@@ -109,10 +110,19 @@ def write_sorted(
     return lake.table(name, sort_by=order, options=options).replace(rows.repartitionByRange(*order), **notes)
 
 
-def current_sorted(lake: Lake, name: str, rows: DataFrame, order: Sequence[str], source: str) -> Table:
-    """The stored table if it was made from the input whose `Lake.stamp` is `source`, else `rows` written anew."""
+def current_sorted(
+    lake: Lake, name: str, rows: DataFrame, order: Sequence[str], source: str, *, costly: bool = False
+) -> Table:
+    """The stored table if it was made from the input whose `Lake.stamp` is `source`, else `rows` written anew.
+
+    Picking the files' ranges reads `rows` a second time. With `costly`, they are stored first instead of computed
+    twice.
+    """
     table = lake.table(name)
-    return table if table.notes.get("source") == source else write_sorted(lake, name, rows, order, source=source)
+    if table.notes.get("source") == source:
+        return table
+    with transient_steps():
+        return write_sorted(lake, name, materialize(rows) if costly else rows, order, source=source)
 
 
 def stored_layout(table: Table) -> Layout:

@@ -4,6 +4,7 @@ import math
 import random
 import shutil
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,10 +15,12 @@ from listenlake.plans.search.attribute_index import attribute_index, find_rows,
 from listenlake.plans.search.comment_index import maintain_comment_index, search_comment_index
 from listenlake.plans.search.listen_layout import clustered_listen_lookups, clustered_listens
 from listenlake.plans.search.text import search_comments, search_tracks
+from listenlake.sources import layouts
 from listenlake.sources.lake import Lake
 from tests.support import (
     assert_rows_match,
     exported_rows,
+    plan_of,
     rows_scanned,
     settings,
     stopped_at,
@@ -57,6 +60,21 @@ def test_json_values_match_by_type_and_numbers_by_value(spark, lake, tmp_path):
     assert_rows_match(indexed_attribute_search(spark, data, lake.root, searches=searches), [("1", 99)])
 
 
+def test_documents_are_parsed_before_the_index_is_sorted_and_only_if_it_is_outdated(spark, lake, tmp_path):
+    contexts = [(1, '{"on": true}'), (1, '{"on": true}'), (None, '{"on": true}'), (2, None), (3, ""), (4, "{}")]
+    listens = [dict(id=key, context=context) for key, context in contexts]
+    source = Lake(spark, write_exports(tmp_path, listening_history=listens))
+    with (
+        mock.patch.object(layouts, "write_sorted", wraps=layouts.write_sorted) as write_sorted,
+        mock.patch.object(layouts, "materialize", wraps=layouts.materialize) as materialize,
+    ):
+        for _ in range(2):
+            index = attribute_index(lake, source, "listening_history")
+            assert_rows_match(index, [("context.on", "boolean:true", 1)] * 2)
+    assert materialize.call_count == write_sorted.call_count == 1
+    assert "from_json" not in plan_of(write_sorted.call_args.args[2])
+
+
 def test_attribute_searches_read_only_their_values(spark, lake, tmp_path):
     users = [dict(id=i, country=f"c{i % 40}", favorite_genres=[i % 31, i % 37, None]) for i in range(6000)]
     with settings(spark, MANY_FILES):
