Split flat JSON objects instead of marking and parsing them

Symptom: indexed_attribute_search still spent over half its CPU reading the members of small, flat documents.
Evidence: The stage that parses 2M listen contexts took 28 of 51 s of JVM CPU; the marking regex and from_json were its largest parts.
Fix: json_members splits an object of plain scalars at its commas once a pattern has validated it; every other text is parsed as before, after paying for that pattern.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1160 -> 705 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.49 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 4565 -> 2818 s, shuffle 1.95 -> 1.95 GB, spill 0.82 -> 0.84 GB, read 1.32 -> 2.82 GB, longest task 52 -> 42 s, peak JVM execution memory of a task 1376 -> 1342 MB; with hot keys, at 1 GB of input CPU 1076 -> 734 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.49 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -4,6 +4,9 @@
 boolean, rewrites numbers and ignores whatever follows the document. So before it runs, every string gets
 a mark in front and every number becomes a string with the mark behind, and the document is put in a list
 ahead of a closing item that is only reached if nothing trails it.
+
+That is a lot of work for the small, flat objects that attribute columns hold, so `json_members` splits those
+at their commas instead.
 """
 
 from __future__ import annotations
@@ -21,7 +24,13 @@ from listenlake.functions.predicates import is_true
 
 # The string and number tokens of JSON.
 _STRING = r'(?<!\\)"((?:[^"\\]++|\\.)*+)"'
-_NUMBER = r"(?<=[\s:,\[])(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+_NUMERAL = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_NUMBER = rf"(?<=[\s:,\[])({_NUMERAL})(?=\s*+[,\]}}])"
+
+# A valid one-line object of scalars, whose strings are short and hold no comma, escape or undecodable byte.
+_PLAIN_STRING = r'"[^",\\\x00-\x1f\x{fffd}]{0,1000}+"'
+_PLAIN_MEMBER = f" *+{_PLAIN_STRING}: *+(?:{_PLAIN_STRING}|true|false|null|{_NUMERAL})"
+_FLAT_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:,{_PLAIN_MEMBER})*+\}}\z"
 
 _MARK = "~"
 _CLOSING = '{"end":true}'
@@ -52,7 +61,7 @@ def json_members(text: Column) -> Column:
     `type` is string, integer, number, boolean, nested or null. `text` is the decoded string, or the number
     or boolean as it was written. Of repeated keys the last counts.
     """
-    return _once(_parse(text, _OBJECT), _members)
+    return F.coalesce(_flat_members(text), _once(_parse(text, _OBJECT), _members))
 
 
 def json_objects(text: Column) -> Column:
@@ -105,6 +114,33 @@ def _member(entry: Column) -> Column:
     return F.struct(F.substr(entry["key"], F.lit(2)).alias("key"), kind.alias("type"), text.alias("text"))
 
 
+def _flat_members(text: Column) -> Column:
+    """The members of a flat object without repeated keys; null for any other text."""
+
+    def unless_repeated(members: Column) -> Column:
+        return F.when(F.size(F.array_distinct(members["key"])) == F.size(members), members)
+
+    written = F.split(F.substring(text, 2, F.length(text) - 2), ",")
+    return F.when(text.rlike(_FLAT_OBJECT), _once(F.transform(written, _flat_member), unless_repeated))
+
+
+def _flat_member(written: Column) -> Column:
+    key = F.substring_index(F.substring_index(written, '"', 2), '"', -1)
+    quoted = F.substring_index(F.substring_index(written, '"', -2), '"', 1)
+    bare = F.ltrim(F.substring_index(written, ":", -1))
+
+    def member(kind: str, text: Column) -> Column:
+        return F.struct(key.alias("key"), F.lit(kind).alias("type"), text.alias("text"))
+
+    return (
+        F.when(written.endswith('"'), member("string", quoted))
+        .when(written.endswith("true") | written.endswith("false"), member("boolean", bare))
+        .when(written.endswith("null"), member("null", F.lit(None).cast("string")))
+        .when(bare.rlike("[.eE]"), member("number", bare))
+        .otherwise(member("integer", bare))
+    )
+
+
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, evaluating the value once however often it is mentioned."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

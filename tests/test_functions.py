@@ -4,6 +4,7 @@ import json
 import random
 from datetime import datetime, timedelta
 from itertools import product
+from unittest import mock
 
 from pyspark.sql import functions as F
 
@@ -74,6 +75,23 @@ def test_json_members_of_sound_and_damaged_documents(spark):
         assert found == python_members(text), text
 
 
+def test_flat_objects_are_split_and_all_other_texts_are_parsed(spark):
+    scalars = ["", " ~a: b~ ", "{true}", "null", "é😀", True, False, None, 0, -120, 1.5, 1e40]
+    objects = [{key: first, "z": last} for key, first, last in product(["", " k: {"], scalars, scalars)]
+    flat = [json.dumps(o, ensure_ascii=False, separators=gaps) for o in objects for gaps in [(",", ":"), (", ", ": ")]]
+    others = ['{"a": 1, "a": 2}', '{"a": "x, y"}', '{"a": "\\u0041"}', '{"a": [1]}', '{"a" : 1 }', '{"a": 1}\n', "{}"]
+    others += ['{"a": 1,}', '{"a": 1}}', '{"a": 1.}', '{"a": True}', '{"a": 1', ""]
+    texts = [*flat, *others]
+
+    def members_of_texts_and_null():
+        found = evaluate(spark, "string", [*texts, None], json_members(given()))
+        return [row and sorted((k, kind, None if kind == "nested" else v) for k, kind, v in row) for row in found]
+
+    assert members_of_texts_and_null() == [*map(python_members, texts), None]
+    with mock.patch("listenlake.functions.json._parse", return_value=F.lit(None).cast("map<string,string>")):
+        assert members_of_texts_and_null() == [*map(python_members, flat), *[None] * len(others), None]
+
+
 def test_json_containment_is_typed(spark):
     texts = ['{"a": 1, "b": "x"}', '{"a": "1", "b": "x"}', '{"a": 1.0, "b": "x"}', '{"a": 1}', "1", None]
     assert evaluate(spark, "string", texts, json_contains(given(), {"a": 1, "b": "x"})) == [True] + [False] * 5
