Spell the attribute index's values with cheaper expressions

Symptom: indexed_attribute_search paid heavily for each posting's value, most of all for numbers.
Evidence: Values were spelled in an interpreted lambda that ran several regexes on every integer; 200,000 comments took 3 s of JVM CPU and 2M listens 18 s.
Fix: The spelling is a compiled projection over the exploded members, in which integers need no regex. The stored postings are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1160 -> 705 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.49 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 4565 -> 2818 s, shuffle 1.95 -> 1.95 GB, spill 0.82 -> 0.84 GB, read 1.32 -> 2.82 GB, longest task 52 -> 42 s, peak JVM execution memory of a task 1376 -> 1342 MB; with hot keys, at 1 GB of input CPU 1076 -> 734 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.49 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -74,25 +74,29 @@ def attribute_index(lake: Lake, source: Lake, table: str) -> DataFrame:
     """
     indexed = _INDEXED[table]
 
-    def posting(attribute: Column, value: Column) -> Column:
-        return F.struct(attribute.alias("attribute"), value.cast("string").alias("value"))
-
-    def member_posting(member: Column) -> Column:
-        kind, text = member["type"], member["text"]
-        value = (
-            F.when(kind.isin("integer", "number"), F.concat(F.lit("number:"), _canonical_number(text)))
-            .when(kind.isin("string", "boolean"), F.concat(kind, F.lit(":"), text))
-            .otherwise(kind)
-        )
-        return posting(F.concat(F.lit(f"{indexed.document}."), member["key"]), value)
-
-    lists = [F.transform(json_members(F.col(indexed.document)), member_posting)]
+    def as_member(column: str, value: Column) -> Column:
+        return F.struct(F.lit(column).alias("key"), F.lit("column").alias("type"), value.cast("string").alias("text"))
+
+    lists = [json_members(F.col(indexed.document))]
     if indexed.items:
-        lists.append(F.transform(F.array_distinct(indexed.items), lambda item: posting(F.lit(indexed.items), item)))
+        lists.append(F.transform(F.array_distinct(indexed.items), lambda item: as_member(indexed.items, item)))
     if indexed.country:
-        lists.append(F.array(posting(F.lit(indexed.country), F.col(indexed.country))))
+        lists.append(F.array(as_member(indexed.country, F.col(indexed.country))))
     stamp, every = source.stamp(table), F.flatten(F.array_compact(F.array(*lists)))
-    postings = source.read(table).select(F.inline(every), F.col("id").alias("row_id")).dropna()
+    members = source.read(table).select(F.inline(every), F.col("id").alias("row_id"))
+
+    # Spelled from exploded rows, because Spark interprets the expressions in a lambda instead of compiling them.
+    key, kind, text = F.col("key"), F.col("type"), F.col("text")
+    attribute = F.when(kind == "column", key).otherwise(F.concat(F.lit(f"{indexed.document}."), key))
+    value = (
+        F.when(kind == "column", text)
+        .when(kind.isin("string", "boolean"), F.concat(kind, F.lit(":"), text))
+        .when(kind == "integer", F.concat(F.lit("number:"), _canonical_integer(text)))
+        .when(kind == "number", F.concat(F.lit("number:"), _canonical_number(text)))
+        .otherwise(kind)
+    )
+    present = members.where(F.col("row_id").isNotNull() & (text.isNotNull() | (kind == "null")))
+    postings = present.select(attribute.alias("attribute"), value.alias("value"), "row_id")
     return current_sorted(lake, f"attribute_index/{table}", postings, postings.columns, stamp, costly=True).read()
 
 
@@ -135,6 +139,13 @@ def _canonical_number(written: Column) -> Column:
     return F.when(digits == "", "0").otherwise(F.coalesce(spelled, written))
 
 
+def _canonical_integer(written: Column) -> Column:
+    """`_canonical_number` of a number without fraction or exponent, which needs no pattern to take it apart."""
+    digits = F.rtrim(written, F.lit("0"))
+    spelled = F.concat(digits, F.lit("e"), F.length(written) - F.length(digits))
+    return F.when(written.isin("0", "-0"), "0").otherwise(spelled)
+
+
 def _json_value(value: object) -> str:
     """A scalar as the index spells it."""
     if value is None:

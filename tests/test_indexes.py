@@ -75,6 +75,20 @@ def test_documents_are_parsed_before_the_index_is_sorted_and_only_if_it_is_outda
     assert "from_json" not in plan_of(write_sorted.call_args.args[2])
 
 
+def test_postings_of_every_kind_of_value_are_spelled_outside_lambdas(spark, lake, tmp_path):
+    numbers = {"-1200": "-12e2", "-1200.0": "-12e2", "105": "105e0", "-0": "0", "0": "0", "1" + "0" * 30: "1e30"}
+    spelled = {written: f"number:{canonical}" for written, canonical in numbers.items()}
+    spelled |= {'""': "string:", "false": "boolean:false", "null": "null", "[1]": "nested"}
+    users = [dict(id=key, preferences=f'{{"country": {written}}}') for key, written in enumerate(spelled)]
+    users += [dict(id=key, country="", favorite_genres=[10, None, 10]) for key in (99, None)]
+    with mock.patch.object(layouts, "materialize", wraps=layouts.materialize) as materialize:
+        index = attribute_index(lake, Lake(spark, write_exports(tmp_path, users=users)), "users")
+    expected = [("preferences.country", value, key) for key, value in enumerate(spelled.values())]
+    assert_rows_match(index, [*expected, ("country", "", 99), ("favorite_genres", "10", 99)])
+    spelling = [line for line in plan_of(materialize.call_args.args[0]).splitlines() if "number:" in line]
+    assert len(spelling) == 1 and "lambda" not in spelling[0]
+
+
 def test_attribute_searches_read_only_their_values(spark, lake, tmp_path):
     users = [dict(id=i, country=f"c{i % 40}", favorite_genres=[i % 31, i % 37, None]) for i in range(6000)]
     with settings(spark, MANY_FILES):
