Gather a user's heard album places in one shuffle

Symptom: unheard_album_tracks shuffled 2.3 times the bytes of its input.
Evidence: Each listen was doubled and then grouped twice, by place and by album; those two shuffles wrote 44 and 52 MB of 140.
Fix: One aggregation collects the set of heard places per user and album and finds the first gap. Albums over 1,024 tracks are cut into sections, so sets stay bounded.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 308 -> 291 s, shuffle 1.15 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.23 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 537 -> 288 MB; at 6 GB of input CPU 1326 -> 1071 s, shuffle 9.47 -> 4.69 GB, spill 1.88 -> 0.00 GB, read 2.89 -> 2.59 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 1174 -> 537 MB; with hot keys, at 1 GB of input CPU 281 -> 308 s, shuffle 0.88 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.24 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 423 -> 256 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake.functions.numbers import safe_divide
@@ -16,6 +16,9 @@ from listenlake.operators.timeseries import centered_mean
 from listenlake.session import materialize
 from listenlake.sources.lake import read_table, read_tables
 
+# At most this many places of an album are gathered in one set.
+_SECTION_PLACES = 1024
+
 
 def most_active_users(users: DataFrame, activity: DataFrame, count_name: str, k: int) -> DataFrame:
     """The `k` known users with the most rows in `activity`; ties go to the smaller id."""
@@ -93,7 +96,8 @@ def unheard_album_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each album that a user has started but not finished: tracks heard, tracks left, and the next one.
 
     Users are never paired with all tracks of an album. The first unheard place is the first place or
-    follows a heard one, so each listen only proposes the place after its own.
+    follows a heard one, so each listen only proposes the place after its own. In a finished album that
+    place is past the end and finds no track.
     """
     listens, tracks = read_tables(spark, data_dir, "listening_history", "tracks")
     places = materialize(
@@ -105,22 +109,42 @@ def unheard_album_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
             album_size=ordering.group_size(),
         )
     )
-    started = ("user_id", "album_id", "album_size")
-    heard, place = F.col("heard"), F.col("place")
-    progress = (
-        look_up(listens.where(F.col("user_id").isNotNull()), required(places, "track_id"))
-        .withColumn("ahead", F.explode(F.lit([0, 1])))
-        .groupBy(*started, (place + F.col("ahead")).alias("place"))
-        .agg((F.min("ahead") == 0).alias("heard"))
-        .groupBy(*started)
-        .agg(
-            F.count_if(heard).alias("heard_tracks"),
-            F.when(F.min(place) > 1, 1).otherwise(F.min(F.when(~heard, place))).alias("place"),
+    progress = _album_progress(look_up(listens.where(F.col("user_id").isNotNull()), required(places, "track_id")))
+    by_place = places.withColumnRenamed("track_id", "next_track_id")
+    unheard_tracks = (F.col("album_size") - F.col("heard_tracks")).alias("unheard_tracks")
+    return look_up(progress, required(by_place, "album_id", "place"), row_id="user_id").select(
+        "user_id", "album_id", "heard_tracks", unheard_tracks, "next_track_id"
+    )
+
+
+def _album_progress(played: DataFrame) -> DataFrame:
+    """For each user and album, the number of `heard_tracks` and the first `place` that is not among them.
+
+    One shuffle gathers the set of heard places. So that no set grows with its album, a very long album is cut into
+    sections, and only the summaries of those are shuffled again.
+    """
+
+    def first_gap(proposed: Column, heard: Column) -> Column:
+        return F.array_min(F.array_except(proposed, heard)).alias("gap")
+
+    section = F.when(F.col("album_size") > _SECTION_PLACES, F.floor(F.col("place") / _SECTION_PLACES))
+    heard = F.collect_set("place")
+    summaries = materialize(
+        played.groupBy("album_id", section.alias("section"), "user_id").agg(
+            F.size(heard).cast("bigint").alias("heard_tracks"),
+            F.array_min(heard).alias("first_heard"),
+            first_gap(F.transform(heard, lambda place: place + 1), heard),
         )
-        .withColumn("unheard_tracks", F.col("album_size") - F.col("heard_tracks"))
-        .where(F.col("unheard_tracks") > 0)
     )
-    by_place = places.select("album_id", "place", F.col("track_id").alias("next_track_id"))
-    return look_up(progress, required(by_place, "album_id", "place"), row_id="user_id", costly=True).select(
-        "user_id", "album_id", "heard_tracks", "unheard_tracks", "next_track_id"
+    whole = summaries.where(F.col("section").isNull()).drop("section")
+    rejoined = (
+        summaries.where(F.col("section").isNotNull())
+        .groupBy("album_id", "user_id")
+        .agg(
+            F.sum("heard_tracks").alias("heard_tracks"),
+            F.min("first_heard").alias("first_heard"),
+            first_gap(F.collect_list("gap"), F.collect_list("first_heard")),
+        )
     )
+    first_unheard = F.when(F.col("first_heard") > 1, 1).otherwise(F.col("gap"))
+    return whole.unionByName(rejoined).select("album_id", "user_id", "heard_tracks", first_unheard.alias("place"))
