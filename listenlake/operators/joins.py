@@ -18,6 +18,11 @@ _PIECES_PER_PARTITION = 4
 _PROFILED_SHARE = 0.01
 _MIN_SIGHTINGS = 4
 
+# Popular keys are broadcast, so their number is bounded. Joining their rows apart takes more scans, which only a
+# fair share of the rows repays.
+_MAX_POPULAR_KEYS = 100_000
+_MIN_POPULAR_SHARE = 0.15
+
 
 class Lookup(NamedTuple):
     """A table with at most one row per key, its key columns and the join type."""
@@ -84,6 +89,28 @@ def look_up(
     return rows
 
 
+def look_up_by_popularity(rows: DataFrame, *lookups: Lookup, row_id: str | Sequence[str] = "id") -> DataFrame:
+    """`look_up`, except that rows with a popular key of the last table skip the shuffle for that table.
+
+    Those rows are joined apart from the others, to just their part of the table. That part is kept small enough to
+    broadcast, however large the table grows. Other tables with these keys are divided in the same way, so that none
+    of their rows is shuffled for both parts. `rows` are read several times and should be cheap to compute.
+    """
+    *others, last = lookups
+    popular = None if fits_broadcast(last.table) else _popular_part(last, rows)
+    if popular is None:
+        return look_up(rows, *lookups, row_id=row_id)
+
+    def joined(selection: str, last_table: DataFrame) -> DataFrame:
+        def part(whole: DataFrame) -> DataFrame:
+            return whole.join(F.broadcast(popular.select(*last.keys)), list(last.keys), selection)
+
+        divided = [Lookup(part(table) if {*last.keys} <= {*keys} else table, keys, how) for table, keys, how in others]
+        return look_up(part(rows), *divided, last._replace(table=last_table), row_id=row_id)
+
+    return joined("left_semi", popular).unionByName(joined("left_anti", last.table))
+
+
 def with_children(
     parents: DataFrame, children: DataFrame, key: str, *, row_id: str | Sequence[str], orphans: bool = False
 ) -> DataFrame:
@@ -127,6 +154,25 @@ def _join_strategy(table: DataFrame) -> str | None:
     return "shuffle_hash" if size <= limit * shuffle_partitions(spark) else None
 
 
+def _popular_part(lookup: Lookup, rows: DataFrame) -> DataFrame | None:
+    """The table's rows that a sample of `rows` asks for most; None if they would serve too few.
+
+    They are stored, so that every task divides its rows by the same keys, and so that their true size is checked.
+    """
+    table, keys, _ = lookup
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    most = min(limit // table._jdf.schema().defaultSize(), _MAX_POPULAR_KEYS)
+    if most < 1:
+        return None
+    counts = rows.sample(_PROFILED_SHARE, seed=0).groupBy(*keys).agg(F.count("*").alias("_seen"))
+    # A key is a candidate only because it was seen, so its first sighting says nothing about its share.
+    share = (F.col("_seen") - 1) / counts.agg(F.sum("_seen")).scalar()
+    commonest = counts.orderBy(F.desc("_seen"), *keys).limit(most).select(*keys, share.alias("_share"))
+    popular = materialize(table.join(F.broadcast(commonest), list(keys)))
+    served = popular.agg(F.sum("_share")).first()[0] or 0
+    return popular.drop("_share") if served >= _MIN_POPULAR_SHARE else None
+
+
 def _frequent_keys(rows: DataFrame, keys: dict[int, Sequence[str]]) -> dict[int, dict[int, list[int]]]:
     """For each lookup, the hashes of the keys that need splitting, by their number of pieces.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from listenlake.functions.numbers import safe_divide
 from listenlake.functions.predicates import is_true, range_length
 from listenlake.operators import ordering
-from listenlake.operators.joins import keyed, look_up, optional, required, with_count
+from listenlake.operators.joins import keyed, look_up, look_up_by_popularity, optional, required, with_count
 from listenlake.operators.ordering import nulls_last, top, with_ordered
 from listenlake.operators.timeseries import centered_mean
 from listenlake.session import materialize
@@ -58,7 +58,7 @@ def listens_with_track_and_like(spark: SparkSession, data_dir: str) -> DataFrame
         spark, data_dir, "listening_history", "tracks", "users", "track_likes"
     )
     liked_pairs = likes.select("user_id", "track_id", F.lit(True).alias("liked")).distinct()
-    enriched = look_up(
+    enriched = look_up_by_popularity(
         listens,
         optional(keyed(users, "user_id", "username"), "user_id"),
         optional(liked_pairs, "user_id", "track_id"),

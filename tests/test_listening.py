@@ -2,13 +2,19 @@
 
 import random
 import re
+from collections import Counter
+from itertools import product
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from listenlake.plans.audience import listening
-from listenlake.plans.audience.listening import unheard_album_tracks
-from tests.support import assert_rows_match, plan_of, write_exports
+from listenlake.plans.audience.listening import listens_with_track_and_like, unheard_album_tracks
+from tests.support import assert_rows_match, plan_of, settings, write_exports
+
+# Too little for a table of some thousand names, but enough for a small part of one.
+SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "4k", "spark.sql.adaptive.enabled": "false"}
 
 
 def activity(pairs):
@@ -19,6 +25,59 @@ def catalogue(albums):
     return [dict(id=track, album_id=album) for album, tracks in albums.items() for track in tracks]
 
 
+def rows_shuffled(plan):
+    children, written = plan.children(), plan.metrics().get("shuffleRecordsWritten")
+    below = sum(rows_shuffled(children.apply(index)) for index in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def service(folder, plays, likes=(), more_users=(), more_tracks=()):
+    return write_exports(
+        folder,
+        listening_history=activity(plays),
+        track_likes=activity(likes),
+        users=[dict(id=key, username=f"user {key}") for key in [*range(2000), *more_users]],
+        tracks=[*(dict(id=key, title=f"track {key}") for key in range(2000)), *more_tracks],
+    )
+
+
+def test_listens_of_popular_tracks_are_shuffled_once_and_spread_over_tasks(spark, tmp_path):
+    plays = [(7, 1)] * 8000 + [(i % 1999, i % 20) for i in range(24_000)] + [(i % 1999, i % 2000) for i in range(8000)]
+    with settings(spark, SMALL_BROADCASTS):
+        enriched = listens_with_track_and_like(spark, service(tmp_path, plays))
+        tasks = enriched.withColumn("task", F.spark_partition_id())
+        rows_of_task = Counter(row.task for row in tasks.collect())
+    assert rows_of_task.total() == len(plays)
+    assert max(rows_of_task.values()) < len(plays) / 5
+    assert len(plays) < rows_shuffled(tasks._jdf.queryExecution().executedPlan()) < 1.5 * len(plays)
+
+
+def test_popular_and_rare_tracks_with_null_unknown_and_repeated_ids(spark, tmp_path):
+    titles = {1: ["track 1"], 2: ["track 2", "again"], 3000: [None], 4000: [None], None: [None]}
+    rare_titles = {8: ["track 8"], 9: ["track 9", "again"], 4001: [None]}
+    names = {4: ["user 4"], 5: ["user 5"] * 2, 9999: [None], None: [None]}
+    plays = [*product(names, titles)] * 300 + [*product(names, rare_titles)]
+    likes = [(4, 1), (4, 1), (5, 9), (5, 9), (9999, 2), (4, 4000), (None, 1), (4, None), (None, None)]
+    more_tracks = [dict(id=2, title="again"), dict(id=9, title="again"), dict(id=3000), dict(title="no id")]
+    expected = [
+        (key, user, track, name, title, (user, track) in likes and None not in (user, track))
+        for key, (user, track) in enumerate(plays)
+        for name, title in product(names[user], (titles | rare_titles)[track])
+    ]
+    with settings(spark, SMALL_BROADCASTS):
+        enriched = listens_with_track_and_like(spark, service(tmp_path, plays, likes, [5, None], more_tracks))
+        assert_rows_match(enriched, expected)
+        assert "Union" in plan_of(enriched)
+
+
+@pytest.mark.parametrize("count", [0, 2000])
+def test_listens_without_popular_tracks_are_not_divided(spark, tmp_path, count):
+    with settings(spark, SMALL_BROADCASTS):
+        enriched = listens_with_track_and_like(spark, service(tmp_path, [(1, key) for key in range(count)]))
+        assert_rows_match(enriched, [(key, 1, key, "user 1", f"track {key}", False) for key in range(count)])
+        assert "Union" not in plan_of(enriched)
+
+
 @pytest.mark.parametrize("section_places", [3, 1024])
 def test_album_progress_for_every_choice_of_heard_tracks(spark, as_if_large, tmp_path, section_places):
     albums = {size: sorted(random.Random(size).sample(range(size * 100, size * 100 + 99), size)) for size in (1, 3, 7)}
