@@ -59,7 +59,11 @@ def keyed(table: DataFrame, key: str, *columns: str, **renamed: str) -> DataFram
 
 
 def look_up(
-    rows: DataFrame, *lookups: Lookup, row_id: str | Sequence[str] = "id", costly: bool = False
+    rows: DataFrame,
+    *lookups: Lookup,
+    row_id: str | Sequence[str] = "id",
+    costly: bool = False,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to each lookup table on columns of `rows` that have the same names there.
 
@@ -70,12 +74,13 @@ def look_up(
     Two large tables in a row that add columns share one shuffle of `rows` if the second's keys extend the first's.
 
     Measuring reads `rows` a second time. With `costly`, they are stored first instead of computed twice.
+    A `sample` of their keys that was taken earlier spares that reading.
     """
     strategies = [_join_strategy(lookup.table) for lookup in lookups]
     shuffled = {index: lookup.keys for index, lookup in enumerate(lookups) if strategies[index] != "broadcast"}
     if shuffled and costly:
         rows = materialize(rows)
-    frequent = _frequent_keys(rows, shuffled) if shuffled else {}
+    frequent = _frequent_keys(_sample(rows) if sample is None else sample, shuffled) if shuffled else {}
     id_columns = [row_id] if isinstance(row_id, str) else row_id
     for step in _steps(lookups, shuffled):
         joins, pieces = [lookups[index] for index in step], [frequent.get(index, {}) for index in step]
@@ -94,19 +99,22 @@ def look_up_by_popularity(rows: DataFrame, *lookups: Lookup, row_id: str | Seque
 
     Those rows are joined apart from the others, to just their part of the table. That part is kept small enough to
     broadcast, however large the table grows. Other tables with these keys are divided in the same way, so that none
-    of their rows is shuffled for both parts. `rows` are read several times and should be cheap to compute.
+    of their rows is shuffled for both parts. `rows` are read three times and should be cheap to compute.
     """
     *others, last = lookups
-    popular = None if fits_broadcast(last.table) else _popular_part(last, rows)
-    if popular is None:
+    if fits_broadcast(last.table):
         return look_up(rows, *lookups, row_id=row_id)
+    sample = materialize(_sample(rows).select(sorted({key for lookup in lookups for key in lookup.keys})))
+    popular = _popular_part(last, sample)
+    if popular is None:
+        return look_up(rows, *lookups, row_id=row_id, sample=sample)
 
     def joined(selection: str, last_table: DataFrame) -> DataFrame:
         def part(whole: DataFrame) -> DataFrame:
             return whole.join(F.broadcast(popular.select(*last.keys)), list(last.keys), selection)
 
         divided = [Lookup(part(table) if {*last.keys} <= {*keys} else table, keys, how) for table, keys, how in others]
-        return look_up(part(rows), *divided, last._replace(table=last_table), row_id=row_id)
+        return look_up(part(rows), *divided, last._replace(table=last_table), row_id=row_id, sample=sample)
 
     return joined("left_semi", popular).unionByName(joined("left_anti", last.table))
 
@@ -154,8 +162,12 @@ def _join_strategy(table: DataFrame) -> str | None:
     return "shuffle_hash" if size <= limit * shuffle_partitions(spark) else None
 
 
-def _popular_part(lookup: Lookup, rows: DataFrame) -> DataFrame | None:
-    """The table's rows that a sample of `rows` asks for most; None if they would serve too few.
+def _sample(rows: DataFrame) -> DataFrame:
+    return rows.sample(_PROFILED_SHARE, seed=0)
+
+
+def _popular_part(lookup: Lookup, sample: DataFrame) -> DataFrame | None:
+    """The table's rows that the sampled rows ask for most; None if they would serve too few.
 
     They are stored, so that every task divides its rows by the same keys, and so that their true size is checked.
     """
@@ -164,7 +176,7 @@ def _popular_part(lookup: Lookup, rows: DataFrame) -> DataFrame | None:
     most = min(limit // table._jdf.schema().defaultSize(), _MAX_POPULAR_KEYS)
     if most < 1:
         return None
-    counts = rows.sample(_PROFILED_SHARE, seed=0).groupBy(*keys).agg(F.count("*").alias("_seen"))
+    counts = sample.groupBy(*keys).agg(F.count("*").alias("_seen"))
     # A key is a candidate only because it was seen, so its first sighting says nothing about its share.
     share = (F.col("_seen") - 1) / counts.agg(F.sum("_seen")).scalar()
     commonest = counts.orderBy(F.desc("_seen"), *keys).limit(most).select(*keys, share.alias("_share"))
@@ -173,16 +185,15 @@ def _popular_part(lookup: Lookup, rows: DataFrame) -> DataFrame | None:
     return popular.drop("_share") if served >= _MIN_POPULAR_SHARE else None
 
 
-def _frequent_keys(rows: DataFrame, keys: dict[int, Sequence[str]]) -> dict[int, dict[int, list[int]]]:
+def _frequent_keys(sample: DataFrame, keys: dict[int, Sequence[str]]) -> dict[int, dict[int, list[int]]]:
     """For each lookup, the hashes of the keys that need splitting, by their number of pieces.
 
     Such a key holds more than 1/`pieces` of the rows, so a lookup has fewer than `pieces` of them.
     """
-    pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    pieces = _PIECES_PER_PARTITION * shuffle_partitions(sample.sparkSession)
     hashes = [F.struct(F.lit(i).alias("lookup"), F.xxhash64(*keys[i]).alias("key_hash")) for i in keys]
     counts = (
-        rows.sample(_PROFILED_SHARE, seed=0)
-        .select(F.inline(F.array(*hashes)))
+        sample.select(F.inline(F.array(*hashes)))
         .groupBy("lookup", "key_hash")
         .agg(F.count("*").alias("seen"))
     )

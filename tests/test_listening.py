@@ -52,6 +52,17 @@ def test_listens_of_popular_tracks_are_shuffled_once_and_spread_over_tasks(spark
     assert len(plays) < rows_shuffled(tasks._jdf.queryExecution().executedPlan()) < 1.5 * len(plays)
 
 
+def test_one_sample_of_the_listens_finds_popular_tracks_and_frequent_keys(spark, tmp_path):
+    frames = type(spark.range(0))
+    data = service(tmp_path, [(key, 1) for key in range(2000)])
+    with (
+        settings(spark, SMALL_BROADCASTS),
+        mock.patch.object(frames, "sample", autospec=True, side_effect=frames.sample) as sample,
+    ):
+        assert "Union" in plan_of(listens_with_track_and_like(spark, data))
+    assert sample.call_count == 1
+
+
 def test_popular_and_rare_tracks_with_null_unknown_and_repeated_ids(spark, tmp_path):
     titles = {1: ["track 1"], 2: ["track 2", "again"], 3000: [None], 4000: [None], None: [None]}
     rare_titles = {8: ["track 8"], 9: ["track 9", "again"], 4001: [None]}
