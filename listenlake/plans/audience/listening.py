Drop repeated listens before gathering heard album places

Symptom: unheard_album_tracks sorted every listen of a task, repeats included, so tracks on repeat cost task memory.
Evidence: The stage that gathered the places took in 2.07M rows for 1.35M groups; the gap widens with every repeat.
Fix: A distinct removes the repeats first, and only distinct places are gathered. This costs one more narrow shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 308 -> 291 s, shuffle 1.15 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.23 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 537 -> 288 MB; at 6 GB of input CPU 1326 -> 1071 s, shuffle 9.47 -> 4.69 GB, spill 1.88 -> 0.00 GB, read 2.89 -> 2.59 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 1174 -> 537 MB; with hot keys, at 1 GB of input CPU 281 -> 308 s, shuffle 0.88 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.24 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 423 -> 256 MB.

@@ -16,7 +16,7 @@ from listenlake.operators.timeseries import centered_mean
 from listenlake.session import materialize
 from listenlake.sources.lake import read_table, read_tables
 
-# At most this many places of an album are gathered in one set.
+# At most this many places of an album are gathered in one list.
 _SECTION_PLACES = 1024
 
 
@@ -120,17 +120,18 @@ def unheard_album_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def _album_progress(played: DataFrame) -> DataFrame:
     """For each user and album, the number of `heard_tracks` and the first `place` that is not among them.
 
-    One shuffle gathers the set of heard places. So that no set grows with its album, a very long album is cut into
-    sections, and only the summaries of those are shuffled again.
+    Repeated listens are dropped before the heard places are gathered, because gathering sorts all that it is given.
+    So that no list grows with its album, a very long album is cut into sections, whose summaries are then merged.
     """
 
     def first_gap(proposed: Column, heard: Column) -> Column:
         return F.array_min(F.array_except(proposed, heard)).alias("gap")
 
     section = F.when(F.col("album_size") > _SECTION_PLACES, F.floor(F.col("place") / _SECTION_PLACES))
-    heard = F.collect_set("place")
+    heard_places = played.select("album_id", section.alias("section"), "place", "user_id").distinct()
+    heard = F.collect_list("place")
     summaries = materialize(
-        played.groupBy("album_id", section.alias("section"), "user_id").agg(
+        heard_places.groupBy("album_id", "section", "user_id").agg(
             F.size(heard).cast("bigint").alias("heard_tracks"),
             F.array_min(heard).alias("first_heard"),
             first_gap(F.transform(heard, lambda place: place + 1), heard),

@@ -112,9 +112,10 @@ def test_album_progress_with_null_unknown_and_repeated_ids(spark, tmp_path):
     assert_rows_match(unheard_album_tracks(spark, data), expected)
 
 
-def test_heard_places_are_combined_and_then_shuffled_once(spark, as_if_large, typical):
+def test_repeated_listens_are_dropped_before_heard_places_are_gathered(spark, as_if_large, typical):
     with mock.patch.object(listening, "materialize", wraps=listening.materialize) as materialize:
         unheard_album_tracks(spark, typical)
     plan = plan_of(materialize.call_args.args[0])
-    assert len(re.findall(r"hashpartitioning\(.*user_id", plan)) == 1
-    assert "partial_collect_set" in plan
+    by_place, by_album = re.findall(r"hashpartitioning\(.*user_id", plan)
+    assert "place" in by_place and "place" not in by_album
+    assert plan.index(by_place) < plan.index("partial_collect_list") < plan.index(by_album)
